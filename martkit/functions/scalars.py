@@ -92,9 +92,17 @@ def seconds_to_hours(col: Column | str) -> Column:
     return F.round(seconds / F.lit(Decimal("3600")), 2).cast("decimal(20,2)")
 
 
+YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
+
 def try_parse_date(text: Column | str) -> Column:
-    """Year-month-day text with or without zero padding; NULL when it does not parse."""
-    return F.try_to_date(_c(text), "yyyy-M-d")
+    """Year-month-day text with or without zero padding ('2023-5-7', '2023-05-07').
+
+    NULL when the text has another shape (surrounding spaces, 'MM/DD/YYYY', 'n/a') or names
+    an impossible day ('2023-02-30').
+    """
+    c = _c(text)
+    return F.when(c.rlike(YMD_SHAPE), F.try_to_date(c, "yyyy-M-d"))
 
 
 def format_date_yyyymm(date: Column | str) -> Column:
