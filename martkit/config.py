@@ -16,6 +16,16 @@ DEFAULT_AS_OF = _dt.datetime(2024, 2, 1, 0, 0, 0)
 TABLE_ROOT_CONF = "martkit.table.root"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Reports are defined on UTC calendar days and months; pin the session zone to UTC.
+
+    Spark resolves the zone of date and time expressions when a DataFrame is built, so jobs
+    call this before building their plans.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def as_of_literal(as_of: _dt.datetime | str | None) -> str:
     """Render a clock value as a UTC timestamp literal understood by ``F.to_timestamp``."""
     if as_of is None:

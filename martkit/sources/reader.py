@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.config import use_utc
 from martkit.sources.schemas import SOURCES
 
 
@@ -41,6 +42,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "source") -> DataFr
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """Read one landed source table (``<source_dir>/<name>.parquet``) in full."""
+    use_utc(spark)
     schema = schema if schema is not None else SOURCES[name]
     raw = spark.read.parquet(source_path(source_dir, name))
     return conform(raw, schema, name)

@@ -72,3 +72,10 @@ def assert_same_rows(df, sql: str, source_dir: str) -> None:
     if a != b:
         diffs = [(x, y) for x, y in zip(a, b) if x != y][:3]
         raise AssertionError(f"rows differ, first differences: {diffs}")
+
+
+def source_frame(spark, schema, rows: list[dict]):
+    """A DataFrame with a declared source schema; columns a row omits are NULL."""
+    names = [f.name for f in schema.fields]
+    data = [tuple(row.get(n) for n in names) for row in rows]
+    return spark.createDataFrame(data, schema)

@@ -1,0 +1,29 @@
+"""Every report with a reference statement returns the statement's rows, on the regular
+test tables and on the small copy with nulls, repeated rows and repeated keys."""
+
+import os
+
+import pytest
+
+from martkit.jobs import core
+from martkit.plans.reference import reference_names, reference_sql
+from tests.support import assert_same_rows
+
+JOB_MODULES = [core]
+
+
+def _job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    return None
+
+
+NAMES = [n for n in reference_names() if _job(n) is not None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference(spark, data_root, name, scale):
+    source_dir = os.path.join(data_root, scale)
+    assert_same_rows(_job(name)(spark, source_dir), reference_sql(name), source_dir)
