@@ -26,9 +26,12 @@ from martkit.plans.summaries import (
 
 def customer_360(stg_accounts: DataFrame, feedback_summary: DataFrame | None = None,
                  session_summary: DataFrame | None = None, stg_feedback: DataFrame | None = None,
-                 stg_sessions: DataFrame | None = None) -> DataFrame:
+                 stg_sessions: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per staged account row, joined to its feedback and session summaries.
 
+    ``carry`` names further account columns to append (e.g. ``owner_id`` for portfolio
+    reports).
+
     Summaries are matched on exact account id; unmatched summaries vanish, and missing
     counts become 0.  The summaries are aggregated before the joins, so the joins never
     fan out; both grow with the customer count, so the planner decides at run time
@@ -68,6 +71,7 @@ def customer_360(stg_accounts: DataFrame, feedback_summary: DataFrame | None = N
         F.coalesce(F.col("s.has_multiple_sessions"), F.lit(False)).alias("has_multiple_sessions"),
         score.alias("customer_health_score"),
         L.health_tier(score).alias("health_tier"),
+        *[F.col(f"a.{c}").alias(c) for c in carry],
     )
 
 
