@@ -92,7 +92,7 @@ def feedback_incremental_load(spark: SparkSession, feedback: DataFrame, root: st
     path = feedback_state_path(root)
     apply_increments(spark, feedback, path, f"{root}/incremental/feedback/marks",
                      keys=["_row"], order=[SYNCED_AT], max_batches=max_batches)
-    state = read_state(spark, path, feedback.schema.add(BUCKET, T.IntegerType()))
+    state = read_state(spark, path, T.StructType(list(feedback.schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
     return STG.stg_feedback(state)
 
 
@@ -105,7 +105,7 @@ def sessions_upsert(spark: SparkSession, sessions: DataFrame, root: str,
     apply_increments(spark, sessions, path, f"{root}/incremental/sessions/marks",
                      keys=["_id"], order=[SYNCED_AT], prepare=lambda df: df.select(*keep),
                      max_batches=max_batches)
-    schema = sessions.select(*keep).schema.add(BUCKET, T.IntegerType())
+    schema = T.StructType(list(sessions.select(*keep).schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
     state = read_state(spark, path, schema).where(not_flagged(DELETED))
     return state.select(F.col("_id").alias("session_id"), "user_id",
                         F.lit("[REDACTED]").alias("jwt_masked"), F.col(SYNCED_AT).alias("synced_at"))

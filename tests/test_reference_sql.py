@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from martkit.jobs import builds, core, reports
+from martkit.jobs import builds, core, reports, streams
 from martkit.plans.reference import reference_names, reference_sql
 from tests.support import assert_same_rows
 
-JOB_MODULES = [core, reports, builds]
+JOB_MODULES = [core, reports, builds, streams]
 
 
 def _job(name):
