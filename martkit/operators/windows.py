@@ -77,29 +77,29 @@ def global_lag_and_running(df: DataFrame, date_col: str, tie_col: str,
     ``<running_prefix><col>``, the sum over every row whose date is at or before the row's
     date; rows of one date share a total and NULL-date rows carry the grand total.
 
-    Plan: the row-level lag is a window partitioned by date; the last row of each date and
-    the per-date sums form a rollup with one row per distinct date, which is the only part
-    that is put in date order as a whole; it is joined back on the date.
+    Plan: the row-level lag, the date's last values and the date's sums are one window
+    partitioned by date; its first row per date forms a rollup with one row per distinct
+    date, the only part put in date order as a whole, which is joined back on the date.
     """
     date, tie = F.col(date_col), F.col(tie_col)
     within = Window.partitionBy(date_col).orderBy(tie.asc_nulls_last())
+    whole_date = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = df.select(
         "*",
         F.row_number().over(within).alias("_pos"),
         *[F.lag(F.col(c)).over(within).alias(f"_lag_{c}") for c in lag_cols],
+        # Values of the date's last row (NULL ties sort last) and the date's sums.
+        *[F.last(F.col(c)).over(whole_date).alias(f"_last_{c}") for c in lag_cols],
+        *[F.sum(F.col(c)).over(whole_date).alias(f"_sum_{c}") for c in running_cols],
     )
 
-    # Per-date rollup: the values of the date's last row (NULL tie sorts last) and sums.
-    last_key = F.struct(tie.isNull(), tie)
-    per_date = df.groupBy(date_col).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in lag_cols]), last_key).alias("_last"),
-        *[F.sum(F.col(c)).alias(f"_sum_{c}") for c in running_cols],
-    )
+    # Per-date rollup (one row per distinct date), taken from the same windowed rows so that
+    # both branches share one exchange; only this rollup is put in global date order.
     order = Window.orderBy(date.asc_nulls_last())
     cumulative = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_date = per_date.select(
+    per_date = rows.where(F.col("_pos") == 1).select(
         F.col(date_col).alias("_d"),
-        F.lag("_last").over(order).alias("_prev_last"),
+        *[F.lag(f"_last_{c}").over(order).alias(f"_prev_{c}") for c in lag_cols],
         *[F.sum(f"_sum_{c}").over(cumulative).alias(f"_cum_{c}") for c in running_cols],
     )
 
@@ -107,7 +107,7 @@ def global_lag_and_running(df: DataFrame, date_col: str, tie_col: str,
     first_of_date = F.col("_pos") == 1
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        *[F.when(first_of_date, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{lag_prefix}{c}")
+        *[F.when(first_of_date, F.col(f"_prev_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{lag_prefix}{c}")
           for c in lag_cols],
         *[F.col(f"_cum_{c}").alias(f"{running_prefix}{c}") for c in running_cols],
     )
