@@ -7,6 +7,8 @@ staged DataFrames; the summaries fold into the same plan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.plans import checks as Q
@@ -16,6 +18,8 @@ from martkit.plans import summaries as SUM
 from martkit.sources.reader import read_source
 from martkit.sources.schemas import SYNCED_SOURCES
 
+_log = logging.getLogger("martkit.jobs")
+
 
 # Staging -----------------------------------------------------------------------------
 
@@ -119,3 +123,21 @@ def orphan_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def financial_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.financial_line_rejects(read_source(spark, source_dir, "financial_lines"))
+
+
+def drop_stale_relations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The drop plan for the orphaned relations, one statement per relation by its type,
+    each logged as a dry run.  Pass the statements to
+    :func:`martkit.plans.checks.drop_relations` with an executor to apply them."""
+    statements = Q.drop_statements(orphan_relations(spark, source_dir))
+    Q.drop_relations(statements, execute=None, log=_log.info)
+    return statements
+
+
+def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check each landed source against its declared schema before a build: one finding per
+    declared column (ok, castable, missing or incompatible).  Reads Parquet metadata only."""
+    from martkit.sources.reader import source_path
+    from martkit.sources.schemas import SOURCES
+    landed = {name: spark.read.parquet(source_path(source_dir, name)).schema for name in SOURCES}
+    return spark.createDataFrame(Q.validate_source_schemas(landed), Q.VALIDATION_SCHEMA)

@@ -42,6 +42,12 @@ def not_flagged(flag: Column | str) -> Column:
     return ~_c(flag).eqNullSafe(True)
 
 
+def mask_column(df: DataFrame, col: str, as_name: str, value: str = "[REDACTED]") -> DataFrame:
+    """Replace a secret column by a constant on every row, NULL rows included.  The secret
+    is dropped without being read, so column pruning keeps it out of the scan."""
+    return df.select(*[F.col(c) for c in df.columns if c != col], F.lit(value).alias(as_name))
+
+
 def drop_soft_deleted(df: DataFrame, flag: str = "_loader_deleted") -> DataFrame:
     return df.where(not_flagged(flag))
 
