@@ -4,12 +4,10 @@ loaders.  They take ``(spark, source_dir)``; tables go under ``root`` or, by def
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.config import as_of_literal, shared_root
+from martkit.config import as_of_literal
 from martkit.plans import builds as B
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
@@ -17,19 +15,8 @@ from martkit.plans import staging as STG
 from martkit.plans import summaries as SUM
 from martkit.sources.reader import read_source
 from martkit.sources.schemas import SYNCED_SOURCES
-from martkit.sources.tables import TableStore
 from martkit.jobs import core
-
-
-def default_root(spark: SparkSession, source_dir: str) -> str:
-    """Stored state of jobs over one source folder lives in its own folder, so loaders over
-    different landings never share a high-water mark."""
-    slug = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/martkit/{slug}"
-
-
-def table_store(spark: SparkSession, source_dir: str, root: str | None = None) -> TableStore:
-    return TableStore(spark, f"{root or default_root(spark, source_dir)}/tables")
+from martkit.jobs.storage import default_root, table_store
 
 
 def _sources(spark, source_dir):
@@ -94,8 +81,8 @@ def resume_build(spark: SparkSession, source_dir: str, as_of=None, build_id: str
 
 def run_declared_tests(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
     """The four declared column tests, stored as a table and returned."""
-    results = B.declared_tests(core.product_feedback(spark, source_dir),
-                               core.engineering_health(spark, source_dir))
+    results = B.declared_tests(core.product_feedback_plan(spark, source_dir),
+                               core.engineering_health_plan(spark, source_dir))
     store = table_store(spark, source_dir, root)
     store.write("declared_test_results", results)
     return store.read("declared_test_results")

@@ -7,10 +7,10 @@ staged DataFrames; the summaries fold into the same plan.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.jobs.storage import log, publish, publish_checks
+from martkit.plans import builds as B
 from martkit.plans import checks as Q
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
@@ -18,91 +18,139 @@ from martkit.plans import summaries as SUM
 from martkit.sources.reader import read_source
 from martkit.sources.schemas import SYNCED_SOURCES
 
-_log = logging.getLogger("martkit.jobs")
 
 
-# Staging -----------------------------------------------------------------------------
+# Lazy plans ----------------------------------------------------------------------------
+# Building blocks for the other jobs: nothing is stored and nothing runs until an action.
 
-def stage_accounts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Live CRM accounts, renamed, padded and aged at the clock."""
+def staged_accounts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return STG.stg_accounts(read_source(spark, source_dir, "accounts"), as_of)
 
 
-def stage_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live feedback with rating category and cleaned comment."""
+def staged_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
     return STG.stg_feedback(read_source(spark, source_dir, "feedback"))
 
 
-def stage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live sessions with the token replaced by a constant (the token is never read)."""
+def staged_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return STG.stg_sessions(read_source(spark, source_dir, "sessions"))
 
 
-def stage_issues(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Live tickets with priority label, resolution age and hours."""
+def staged_issues(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return STG.stg_issues(read_source(spark, source_dir, "issues"), as_of)
 
 
-def stage_financials(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live financial lines with revenue, parsed dates, profit and margin."""
+def staged_financials(spark: SparkSession, source_dir: str) -> DataFrame:
     return STG.stg_financials(read_source(spark, source_dir, "financial_lines"))
 
 
-# Summaries ---------------------------------------------------------------------------
+def customer_360_plan(spark: SparkSession, source_dir: str, as_of=None, carry=()) -> DataFrame:
+    return M.customer_360(staged_accounts(spark, source_dir, as_of),
+                          stg_feedback=staged_feedback(spark, source_dir),
+                          stg_sessions=staged_sessions(spark, source_dir), carry=carry)
+
+
+def product_feedback_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.product_feedback(staged_feedback(spark, source_dir))
+
+
+def financial_overview_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.financial_overview(staged_financials(spark, source_dir))
+
+
+def engineering_health_plan(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return M.engineering_health(stg_issues=staged_issues(spark, source_dir, as_of))
+
+
+# Staging jobs: each replaces its staged table in full and returns the stored table ------
+
+def stage_accounts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Live CRM accounts, renamed, padded and aged at the clock; stored as stg_accounts."""
+    return publish(spark, source_dir, "stg_accounts", staged_accounts(spark, source_dir, as_of), as_of)
+
+
+def stage_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live feedback with rating category and cleaned comment; stored as stg_feedback."""
+    return publish(spark, source_dir, "stg_feedback", staged_feedback(spark, source_dir))
+
+
+def stage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live sessions with the token replaced by a constant (the token is never read);
+    stored as stg_sessions."""
+    return publish(spark, source_dir, "stg_sessions", staged_sessions(spark, source_dir))
+
+
+def stage_issues(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Live tickets with priority label, resolution age and hours; stored as stg_issues."""
+    return publish(spark, source_dir, "stg_issues", staged_issues(spark, source_dir, as_of), as_of)
+
+
+def stage_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live financial lines with revenue, parsed dates, profit and margin; stored as
+    stg_financials."""
+    return publish(spark, source_dir, "stg_financials", staged_financials(spark, source_dir))
+
+
+# Summaries (kept in memory, never stored) ------------------------------------------------
 
 def customer_feedback_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SUM.customer_feedback_summary(stage_feedback(spark, source_dir))
+    return SUM.customer_feedback_summary(staged_feedback(spark, source_dir))
 
 
 def user_session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SUM.user_session_summary(stage_sessions(spark, source_dir))
+    return SUM.user_session_summary(staged_sessions(spark, source_dir))
 
 
 def assignee_issue_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return SUM.assignee_issue_summary(stage_issues(spark, source_dir, as_of))
+    return SUM.assignee_issue_summary(staged_issues(spark, source_dir, as_of))
 
 
-# Marts -------------------------------------------------------------------------------
+# Marts: each replaces its table in full and returns the stored table ----------------------
 
 def customer_360(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return M.customer_360(stage_accounts(spark, source_dir, as_of),
-                          stg_feedback=stage_feedback(spark, source_dir),
-                          stg_sessions=stage_sessions(spark, source_dir))
+    return publish(spark, source_dir, "customer_360", customer_360_plan(spark, source_dir, as_of), as_of)
 
 
 def product_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.product_feedback(stage_feedback(spark, source_dir))
+    """The product mart, stored, with its declared product_id tests stored beside it (a
+    duplicate or NULL product id is reported as a failed test)."""
+    stored = publish(spark, source_dir, "product_feedback", product_feedback_plan(spark, source_dir))
+    publish_checks(spark, source_dir, "product_feedback", B.declared_tests(stored, None))
+    return stored
 
 
 def financial_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.financial_overview(stage_financials(spark, source_dir))
+    return publish(spark, source_dir, "financial_overview", financial_overview_plan(spark, source_dir))
 
 
 def revenue_vs_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.revenue_vs_sentiment(financial_overview(spark, source_dir), stage_feedback(spark, source_dir))
+    plan = M.revenue_vs_sentiment(financial_overview_plan(spark, source_dir), staged_feedback(spark, source_dir))
+    return publish(spark, source_dir, "revenue_vs_sentiment", plan)
 
 
 def engineering_health(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return M.engineering_health(stg_issues=stage_issues(spark, source_dir, as_of))
+    """The engineering mart, stored, with the declared open_issues tests stored beside it."""
+    stored = publish(spark, source_dir, "engineering_health", engineering_health_plan(spark, source_dir, as_of), as_of)
+    publish_checks(spark, source_dir, "engineering_health", B.declared_tests(None, stored))
+    return stored.orderBy(stored["resolution_rate_pct"].desc_nulls_last(), stored["assignee"].asc())
 
 
 # Declared checks and source reports ----------------------------------------------------
 
 def check_unique_product_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_unique(product_feedback(spark, source_dir), "product_id")
+    return Q.check_unique(product_feedback_plan(spark, source_dir), "product_id")
 
 
 def check_not_null_product_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_not_null(product_feedback(spark, source_dir), "product_id",
+    return Q.check_not_null(product_feedback_plan(spark, source_dir), "product_id",
                             ["product_id", "total_reviews"])
 
 
 def check_unique_open_issues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_unique(engineering_health(spark, source_dir), "open_issues")
+    return Q.check_unique(engineering_health_plan(spark, source_dir), "open_issues")
 
 
 def check_not_null_open_issues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_not_null(engineering_health(spark, source_dir), "open_issues",
+    return Q.check_not_null(engineering_health_plan(spark, source_dir), "open_issues",
                             ["assignee", "open_issues"])
 
 
@@ -122,7 +170,10 @@ def orphan_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financial_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.financial_line_rejects(read_source(spark, source_dir, "financial_lines"))
+    """Financial lines staging drops or keeps undated, stored as a quarantine table beside
+    the staged financial lines."""
+    rejects = Q.financial_line_rejects(read_source(spark, source_dir, "financial_lines"))
+    return publish(spark, source_dir, "stg_financials_rejects", rejects)
 
 
 def drop_stale_relations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +181,7 @@ def drop_stale_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     each logged as a dry run.  Pass the statements to
     :func:`martkit.plans.checks.drop_relations` with an executor to apply them."""
     statements = Q.drop_statements(orphan_relations(spark, source_dir))
-    Q.drop_relations(statements, execute=None, log=_log.info)
+    Q.drop_relations(statements, execute=None, log=log.info)
     return statements
 
 

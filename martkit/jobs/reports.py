@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs import core
+from martkit.jobs.storage import default_root, table_store
 from martkit.plans import activity as ACT
 from martkit.plans import current as CUR
 from martkit.plans import marts as M
@@ -22,16 +23,25 @@ def _synced(spark, source_dir):
 
 # Versions of synced records ----------------------------------------------------------------
 
-def accounts_current(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return CUR.accounts_current(read_source(spark, source_dir, "accounts"), as_of)
+def accounts_current(spark: SparkSession, source_dir: str, as_of=None, root=None) -> DataFrame:
+    """Merge newly synced account versions into the current-accounts table keyed by id and
+    return the live current accounts."""
+    return CUR.stored_accounts_current(spark, read_source(spark, source_dir, "accounts"),
+                                       root or default_root(spark, source_dir), as_of)
 
 
-def accounts_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return CUR.accounts_history(read_source(spark, source_dir, "accounts"))
+def accounts_history(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
+    """Append new account versions to the history table and return it with validity
+    intervals."""
+    return CUR.stored_accounts_history(spark, read_source(spark, source_dir, "accounts"),
+                                       root or default_root(spark, source_dir))
 
 
-def issues_current(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return CUR.issues_current(read_source(spark, source_dir, "issues"), as_of)
+def issues_current(spark: SparkSession, source_dir: str, as_of=None, root=None) -> DataFrame:
+    """Merge newly synced ticket versions into the current-issues table keyed by id and
+    return the live current tickets, staged."""
+    return CUR.stored_issues_current(spark, read_source(spark, source_dir, "issues"),
+                                     root or default_root(spark, source_dir), as_of)
 
 
 def financial_lines_latest_upload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,16 +52,15 @@ def duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return CUR.duplicate_source_keys(_synced(spark, source_dir))
 
 
-def dedupe_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return CUR.dedupe_exact_copies(_synced(spark, source_dir))
+def dedupe_exact_copies(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
+    """Store a deduplicated copy of each synced source and report the copies removed."""
+    return CUR.write_deduplicated(table_store(spark, source_dir, root), _synced(spark, source_dir))
 
 
 # Customers ---------------------------------------------------------------------------------
 
 def _c360(spark, source_dir, as_of=None, carry=()):
-    return M.customer_360(core.stage_accounts(spark, source_dir, as_of),
-                          stg_feedback=core.stage_feedback(spark, source_dir),
-                          stg_sessions=core.stage_sessions(spark, source_dir), carry=carry)
+    return core.customer_360_plan(spark, source_dir, as_of, carry)
 
 
 def owner_portfolio_health(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -67,15 +76,15 @@ def engagement_vs_rating(spark: SparkSession, source_dir: str, as_of=None) -> Da
 
 
 def unmatched_customer_refs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.unmatched_customer_refs(core.stage_accounts(spark, source_dir),
-                                     core.stage_feedback(spark, source_dir),
-                                     core.stage_sessions(spark, source_dir))
+    return R.unmatched_customer_refs(core.staged_accounts(spark, source_dir),
+                                     core.staged_feedback(spark, source_dir),
+                                     core.staged_sessions(spark, source_dir))
 
 
 def account_hierarchy_rollup(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     current = STG.stg_accounts(CUR.latest_accounts(read_source(spark, source_dir, "accounts")), as_of)
-    c360 = M.customer_360(current, stg_feedback=core.stage_feedback(spark, source_dir),
-                          stg_sessions=core.stage_sessions(spark, source_dir), carry=("parent_account_id",))
+    c360 = M.customer_360(current, stg_feedback=core.staged_feedback(spark, source_dir),
+                          stg_sessions=core.staged_sessions(spark, source_dir), carry=("parent_account_id",))
     return R.account_hierarchy_rollup(c360)
 
 
@@ -94,11 +103,11 @@ def approx_heavy_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ACT.session_cohort_retention(core.stage_sessions(spark, source_dir))
+    return ACT.session_cohort_retention(core.staged_sessions(spark, source_dir))
 
 
 def top_session_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    staged = core.stage_sessions(spark, source_dir)
+    staged = core.staged_sessions(spark, source_dir)
     return ACT.top_session_users(staged, SUM.user_session_summary(staged))
 
 
@@ -109,11 +118,11 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 # Finance -----------------------------------------------------------------------------------
 
 def financial_trend_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.financial_trend_by_file(core.stage_financials(spark, source_dir))
+    return R.financial_trend_by_file(core.staged_financials(spark, source_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.monthly_revenue_growth(core.stage_financials(spark, source_dir))
+    return R.monthly_revenue_growth(core.staged_financials(spark, source_dir))
 
 
 def financial_upload_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,15 +132,15 @@ def financial_upload_reconciliation(spark: SparkSession, source_dir: str) -> Dat
 # Product -----------------------------------------------------------------------------------
 
 def product_monthly_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.product_monthly_rating_trend(core.stage_feedback(spark, source_dir))
+    return R.product_monthly_rating_trend(core.staged_feedback(spark, source_dir))
 
 
 def negative_comment_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.negative_comment_terms(core.stage_feedback(spark, source_dir))
+    return R.negative_comment_terms(core.staged_feedback(spark, source_dir))
 
 
 def approx_distinct_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.approx_distinct_reviewers(core.stage_feedback(spark, source_dir))
+    return R.approx_distinct_reviewers(core.staged_feedback(spark, source_dir))
 
 
 def feedback_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,11 +154,11 @@ def _issues_current_full(spark, source_dir, as_of=None):
 
 
 def priority_mix_by_project(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return R.priority_mix_by_project(core.stage_issues(spark, source_dir, as_of))
+    return R.priority_mix_by_project(core.staged_issues(spark, source_dir, as_of))
 
 
 def project_engineering_health(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return R.project_engineering_health(core.stage_issues(spark, source_dir, as_of))
+    return R.project_engineering_health(core.staged_issues(spark, source_dir, as_of))
 
 
 def overdue_issues_by_assignee(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -173,7 +182,7 @@ def issue_tree_rollup(spark: SparkSession, source_dir: str, as_of=None) -> DataF
 
 
 def approx_median_days_to_resolve(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return R.approx_median_days_to_resolve(core.stage_issues(spark, source_dir, as_of))
+    return R.approx_median_days_to_resolve(core.staged_issues(spark, source_dir, as_of))
 
 
 def approx_resolution_quantiles(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.jobs.builds import default_root
+from martkit.jobs.storage import default_root
 from martkit.operators.merge import read_state
 from martkit.streaming import streams as ST
 

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions import scalars as S
 from martkit.operators.cleaning import not_flagged
 from martkit.operators.versions import copy_counts, drop_exact_copies, duplicate_keys, latest_version, validity_intervals
+from martkit.operators.merge import BUCKET, read_state
 from martkit.plans import staging as STG
+from martkit.plans.incremental import apply_increments
 from martkit.sources.schemas import DELETED, SOURCE_KEYS, SYNCED_AT
 
 ACCOUNTS_CURRENT_COLUMNS = [
@@ -113,3 +117,60 @@ def dedupe_exact_copies(sources: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("*", (F.col("rows_in") - F.col("rows_out")).alias("copies_removed"))
+
+
+# Stored current state and history ------------------------------------------------------------
+
+def merged_current(spark, raw: DataFrame, root: str, name: str, keys, order) -> DataFrame:
+    """Merge the raw rows synced since the last run into a current-state table keyed by
+    ``keys`` (latest version per key, deleted versions kept as tombstones) and return the
+    stored latest versions."""
+    path = f"{root}/current/{name}/state"
+    apply_increments(spark, raw, path, f"{root}/current/{name}/marks", keys=keys, order=order)
+    schema = T.StructType(list(raw.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    return read_state(spark, path, schema).drop(BUCKET)
+
+
+def stored_accounts_current(spark, accounts: DataFrame, root: str, as_of=None) -> DataFrame:
+    latest = merged_current(spark, accounts, root, "accounts", ["id"], [SYNCED_AT, "last_modified_date"])
+    return STG.stg_accounts(latest, as_of).select(*ACCOUNTS_CURRENT_COLUMNS)
+
+
+def stored_issues_current(spark, issues: DataFrame, root: str, as_of=None) -> DataFrame:
+    latest = merged_current(spark, issues, root, "issues", ["id"], [SYNCED_AT, "updated"])
+    return STG.stg_issues(latest, as_of).select(*ISSUES_CURRENT_COLUMNS)
+
+
+def stored_accounts_history(spark, accounts: DataFrame, root: str) -> DataFrame:
+    """Append the account versions not yet in the history table (distinct whole rows; a
+    re-run on the same input adds nothing), then give every version its validity interval:
+    a newer version closes the previous one."""
+    path = f"{root}/history/accounts/versions"
+    versions = drop_exact_copies(accounts)
+    try:
+        existing = spark.read.schema(accounts.schema).parquet(path)
+        cond = None
+        for c in accounts.columns:
+            term = versions[c].eqNullSafe(existing[c])
+            cond = term if cond is None else cond & term
+        new = versions.join(existing, cond, "left_anti")
+    except AnalysisException:
+        new = versions
+    new.checkpoint().write.mode("append").parquet(path)
+    return accounts_history(spark.read.schema(accounts.schema).parquet(path))
+
+
+def write_deduplicated(store, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Store a deduplicated copy of each source (one row per set of exact copies) and report
+    rows in, rows out and copies removed per source."""
+    parts = []
+    for name, df in sources.items():
+        store.write(f"{name}_deduplicated", drop_exact_copies(df))
+        out = store.read(f"{name}_deduplicated")
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_in")).select(
+            F.lit(name).alias("source_name"), "rows_in",
+            out.agg(F.count(F.lit(1))).scalar().alias("rows_out")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.select("*", (F.col("rows_in") - F.col("rows_out")).alias("copies_removed"))

@@ -41,7 +41,7 @@ def test_approx_daily_active_users_error(spark, sf):
 
 
 def test_approx_distinct_reviewers_error(spark, sf):
-    staged = core.stage_feedback(spark, sf).where(F.col("feedback_date").isNotNull())
+    staged = core.staged_feedback(spark, sf).where(F.col("feedback_date").isNotNull())
     exact = {(r.product_id, r.month): (r.reviews, r.n) for r in staged.groupBy(
         "product_id", F.date_format("feedback_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count_distinct("customer_id").alias("n")).collect()}
@@ -56,7 +56,7 @@ def test_approx_distinct_reviewers_error(spark, sf):
 
 
 def test_approx_median_rank_error(spark, sf):
-    staged = core.stage_issues(spark, sf).where("is_resolved")
+    staged = core.staged_issues(spark, sf).where("is_resolved")
     groups = {}
     for r in staged.select("assignee", "days_to_resolve").collect():
         groups.setdefault(r.assignee, []).append(r.days_to_resolve)

@@ -41,7 +41,7 @@ def test_streams_with_restart_match_batch(spark, data_root, tmp_path):
     for name in ("sessions", "issues", "feedback"):
         land(data_root, landing, name, 4, [2, 0])
     sf = os.path.join(data_root, "sf0.01")
-    assert rows(JS.stream_stage_sessions(spark, landing, root)) == rows(core.stage_sessions(spark, sf))
+    assert rows(JS.stream_stage_sessions(spark, landing, root)) == rows(core.staged_sessions(spark, sf))
     assert rows(JS.stream_user_session_summary(spark, landing, root)) == rows(core.user_session_summary(spark, sf))
     assert rows(JS.stream_issue_current_state(spark, landing, root=root)) == rows(reports.issues_current(spark, sf))
     counts = {r.product_id: r for r in JS.stream_product_feedback_counts(spark, landing, root).collect()}
@@ -59,4 +59,4 @@ def test_stream_files_per_batch(spark, data_root, tmp_path):
     os.makedirs(landing)
     land(data_root, landing, "sessions", 5, [4, 0, 2, 1, 3])
     out = ST.stage_sessions_stream(spark, landing, str(tmp_path / "state"), files_per_batch=1)
-    assert rows(spark.read.parquet(out)) == rows(core.stage_sessions(spark, os.path.join(data_root, "sf0.01")))
+    assert rows(spark.read.parquet(out)) == rows(core.staged_sessions(spark, os.path.join(data_root, "sf0.01")))

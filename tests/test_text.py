@@ -19,7 +19,7 @@ def words(text):
 
 def test_negative_comment_terms_match_python(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
-    staged = core.stage_feedback(spark, sf).where("rating_category = 'Negative' and has_comment")
+    staged = core.staged_feedback(spark, sf).where("rating_category = 'Negative' and has_comment")
     per_product = {}
     for r in staged.select("product_id", "comment").collect():
         per_product.setdefault(r.product_id, Counter()).update(words(r.comment))
