@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs.storage import log, publish, publish_checks
+from martkit.operators.windows import sort_ascending, sort_descending
 from martkit.plans import builds as B
 from martkit.plans import checks as Q
 from martkit.plans import marts as M
@@ -119,19 +120,21 @@ def product_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financial_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, source_dir, "financial_overview", financial_overview_plan(spark, source_dir))
+    """The overview, stored, returned in report order (a stored table keeps no order)."""
+    stored = publish(spark, source_dir, "financial_overview", financial_overview_plan(spark, source_dir))
+    return sort_ascending(stored, "report_date", "source_file")
 
 
 def revenue_vs_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = M.revenue_vs_sentiment(financial_overview_plan(spark, source_dir), staged_feedback(spark, source_dir))
-    return publish(spark, source_dir, "revenue_vs_sentiment", plan)
+    return sort_ascending(publish(spark, source_dir, "revenue_vs_sentiment", plan), "fiscal_month")
 
 
 def engineering_health(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The engineering mart, stored, with the declared open_issues tests stored beside it."""
     stored = publish(spark, source_dir, "engineering_health", engineering_health_plan(spark, source_dir, as_of), as_of)
     publish_checks(spark, source_dir, "engineering_health", B.declared_tests(None, stored))
-    return stored.orderBy(stored["resolution_rate_pct"].desc_nulls_last(), stored["assignee"].asc())
+    return sort_descending(stored, "resolution_rate_pct", "assignee")
 
 
 # Declared checks and source reports ----------------------------------------------------

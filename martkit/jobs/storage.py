@@ -31,15 +31,15 @@ def publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame, as_o
             root: str | None = None) -> DataFrame:
     """Replace table ``name`` in full with ``df`` and return the stored table."""
     store = table_store(spark, source_dir, root)
-    store.write(name, df, as_of=as_of_literal(as_of))
-    return store.read(name)
+    path, _ = store.write_version(name, df, as_of=as_of_literal(as_of), count=False)
+    return spark.read.parquet(path)
 
 
 def publish_checks(spark: SparkSession, source_dir: str, name: str, checks: DataFrame,
                    root: str | None = None) -> None:
     """Store the results of a mart's declared tests beside it and log the failed ones."""
     store = table_store(spark, source_dir, root)
-    store.write(f"{name}_tests", checks)
-    for row in store.read(f"{name}_tests").where(~F.col("passed")).toLocalIterator():
+    path, _ = store.write_version(f"{name}_tests", checks, count=False)
+    for row in spark.read.parquet(path).where(~F.col("passed")).toLocalIterator():
         log.warning("declared test failed: %s.%s %s (%s rows)", row["model"], row["column_name"],
                     row["test"], row["failures"])

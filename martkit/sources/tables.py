@@ -55,19 +55,29 @@ class TableStore:
     def write(self, name: str, df: DataFrame, build_id: str | None = None,
               as_of: str | None = None, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as a new version of table ``name`` and publish it; return its rows."""
+        return self.write_version(name, df, build_id, as_of, partition_by)[1]
+
+    def write_version(self, name: str, df: DataFrame, build_id: str | None = None,
+                      as_of: str | None = None, partition_by: list[str] | None = None,
+                      count: bool = True) -> tuple[str, int | None]:
+        """Write and publish a new version; return its path and row count.
+
+        The row count is read from the Parquet footers of the new files, so it costs no
+        pass over the data; ``count=False`` skips it (the log then records NULL).
+        """
         build_id = build_id or uuid.uuid4().hex
         path = f"{self.root}/{name}/{build_id}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.parquet(path).count() if count else None
         entry = self.spark.createDataFrame(
             [(name, build_id, as_of, path, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
             LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return rows
+        return path, rows
 
     def path_of(self, name: str) -> str:
         rows = self.current().where(F.col("table_name") == name).select("path").collect()
