@@ -68,7 +68,8 @@ def resume_build(spark: SparkSession, source_dir: str, as_of=None, build_id: str
     store = table_store(spark, source_dir, root)
     everything = B.STAGED + B.MARTS
     if build_id is None:
-        counts = (store.log().where(F.col("table_name").isin(list(everything)))
+        counts = (store.log().where(F.col("table_name").isin(list(everything))
+                                    & F.col("build_id").startswith(B.BUILD_PREFIX))
                   .groupBy("build_id").agg(F.count_distinct("table_name").alias("n"),
                                            F.max("written_at").alias("t"))
                   .where(F.col("n") < len(everything)).orderBy(F.col("t").desc()).limit(1).collect())

@@ -18,9 +18,13 @@ from martkit.sources.tables import TableStore
 log = logging.getLogger("martkit.jobs")
 
 
+# Version of the layout of stored state; state written under another layout is not read.
+STATE_FORMAT = "v2"
+
+
 def default_root(spark: SparkSession, source_dir: str) -> str:
     slug = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/martkit/{slug}"
+    return f"{shared_root(spark)}/martkit/{STATE_FORMAT}/{slug}"
 
 
 def table_store(spark: SparkSession, source_dir: str, root: str | None = None) -> TableStore:

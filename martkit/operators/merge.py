@@ -1,36 +1,69 @@
 """Keyed upserts into a stored table: keep the latest version of every key, tombstones
 included, and rewrite only the buckets a batch touches.
 
-The table is partitioned by a hash bucket of the key.  Merging a batch reads the touched
-buckets only (partition pruning), picks the latest version per key over old and new rows
+The table is split into hash buckets of the key.  Each bucket's current data is one folder,
+named in an append-only manifest (``<path>/_manifest``).  Merging a batch reads the current
+folders of the touched buckets only, picks the latest version per key over old and new rows
 (an aggregation, so a hot key is combined per task before the shuffle), materialises the
-result with ``checkpoint()`` so the read and the overwrite never overlap, and replaces just
-those buckets (dynamic partition overwrite).  Applying the same batch twice gives the same
-table, which is what makes a restart after a failure safe.
+result with ``checkpoint()``, writes it as new bucket folders and then appends their names to
+the manifest.  Nothing is overwritten or deleted: until the manifest append, readers keep
+seeing the previous folders, and applying the same batch twice gives the same table, which
+makes a restart after a failure safe.  Superseded folders are left for retention.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.operators.versions import latest_version
 
 BUCKET = "_bucket"
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
+def _data_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != BUCKET])
+
+
+def current_folders(spark: SparkSession, path: str, buckets: list[int] | None = None) -> list[str]:
+    """Folders holding the current data of the table (of the given buckets only)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/_manifest")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return []
+    if buckets is not None:
+        manifest = manifest.where(F.col("bucket").isin(buckets))
+    latest = Window.partitionBy("bucket").orderBy(F.col("written_at").desc(), F.col("folder").desc())
+    rows = (manifest.select("folder", F.row_number().over(latest).alias("n"))
+            .where(F.col("n") == 1).select("folder").collect())
+    return [r["folder"] for r in rows]
+
+
+def read_state(spark: SparkSession, path: str, schema: T.StructType,
+               buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of the table at ``path`` (empty when nothing was merged yet).
+    The bucket column is not part of the result."""
+    data_schema = _data_schema(schema)
+    folders = current_folders(spark, path, buckets)
+    if not folders:
+        return spark.createDataFrame([], data_schema)
+    return spark.read.schema(data_schema).parquet(*folders)
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -41,8 +74,11 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    existing = read_state(spark, path, staged.schema).where(F.col(BUCKET).isin(touched))
-    merged = latest_version(existing.unionByName(staged), list(keys) + [BUCKET], list(order))
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    existing = read_state(spark, path, batch.schema, touched).select(
+        "*", bucket_of(keys, buckets).alias(BUCKET))
+    merged = latest_version(existing.unionByName(staged), list(keys) + [BUCKET], list(order)).checkpoint()
+    version = f"{path}/data/{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    entries = [(b, f"{version}/{BUCKET}={b}", now) for b in touched]
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")

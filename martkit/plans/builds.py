@@ -49,6 +49,9 @@ def _mart_jobs(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+# Build ids start with this prefix, which tells builds apart from single-table publications.
+BUILD_PREFIX = "build-"
+
 LISTING = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
@@ -66,7 +69,7 @@ def run_build(store: TableStore, sources: Mapping[str, DataFrame], tables, as_of
     With ``skip_completed`` the tables already published by ``build_id`` are kept, so a
     stopped build is finished rather than redone.  Returns the build id.
     """
-    build_id = build_id or uuid.uuid4().hex
+    build_id = build_id or f"{BUILD_PREFIX}{uuid.uuid4().hex}"
     clock = as_of_literal(as_of)
     done = store.completed(build_id) if skip_completed else {}
     for name in STAGED:

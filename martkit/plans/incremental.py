@@ -22,7 +22,7 @@ from martkit.operators.merge import BUCKET, merge_latest, read_state
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
 from martkit.sources.schemas import DELETED, SYNCED_AT
-from martkit.sources.tables import write_partitioned
+from martkit.sources.tables import TableStore, write_partitioned
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampType()),
                             T.StructField("applied_at", T.TimestampType())])
@@ -133,7 +133,7 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
     kept.  The refresh time recorded is the latest sync time seen, so it is a property of the
     data, not of the wall clock.
     """
-    table = f"{root}/incremental/customer_360/table"
+    store = TableStore(spark, f"{root}/incremental/customer_360")
     marks = HighWaterMark(spark, f"{root}/incremental/customer_360/marks")
     since = marks.current()
     latest = (accounts.select(SYNCED_AT).unionByName(feedback.select(SYNCED_AT))
@@ -141,7 +141,7 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
     stg_acc, stg_fb, stg_ss = STG.stg_accounts(accounts, as_of), STG.stg_feedback(feedback), STG.stg_sessions(sessions)
     if since is None:
         fresh = M.customer_360(stg_acc, stg_feedback=stg_fb, stg_sessions=stg_ss).select(*REFRESH_COLUMNS)
-        fresh.write.mode("overwrite").parquet(table)
+        store.write("customer_360", fresh)
     elif latest is not None and latest > since:
         ids = touched_accounts(accounts, feedback, sessions, since)
         recomputed = M.customer_360(
@@ -149,11 +149,11 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
             stg_feedback=stg_fb.join(ids.withColumnRenamed("account_id", "customer_id"), "customer_id", "left_semi"),
             stg_sessions=stg_ss.join(ids.withColumnRenamed("account_id", "user_id"), "user_id", "left_semi"),
         ).select(*REFRESH_COLUMNS)
-        kept = spark.read.parquet(table).join(ids, "account_id", "left_anti")
-        kept.unionByName(recomputed).checkpoint().write.mode("overwrite").parquet(table)
+        kept = store.read("customer_360").join(ids, "account_id", "left_anti")
+        store.write("customer_360", kept.unionByName(recomputed))
     if latest is not None and (since is None or latest > since):
         marks.advance(latest)
-    return spark.read.parquet(table)
+    return store.read("customer_360")
 
 
 def partitioned_staging(spark: SparkSession, stg_feedback: DataFrame, stg_sessions: DataFrame,
@@ -167,8 +167,11 @@ def partitioned_staging(spark: SparkSession, stg_feedback: DataFrame, stg_sessio
         path = f"{root}/partitioned/{name}"
         monthly = df.select("*", F.date_format(date_col, "yyyy-MM").alias("month"))
         write_partitioned(monthly, path, "month")
-        stored = (read_state(spark, path, monthly.schema)
-                  .groupBy(F.col("month").cast("string").alias("month"))
+        try:
+            written = spark.read.schema(monthly.schema).parquet(path)
+        except AnalysisException:
+            written = spark.createDataFrame([], monthly.schema)
+        stored = (written.groupBy(F.col("month").cast("string").alias("month"))
                   .agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(name).alias("table_name"), "month", "row_count"))
         out = stored if out is None else out.unionByName(stored)

@@ -23,18 +23,21 @@ def spark(tmp_path_factory):
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests store tables in a fresh folder of their own when the session names none.
+    # Lineage cuts go to a fresh folder of the tests' own when the session names none.
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = str(tmp_path_factory.mktemp("checkpoints"))
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
+    # Stored tables and loader state of this test session live in a fresh folder.
+    session.conf.set("martkit.table.root", str(tmp_path_factory.mktemp("tables")))
     yield session
 
 
 @pytest.fixture()
 def store_root(spark, tmp_path):
     """A fresh table root for one test, set on the session as the shared folder."""
+    before = spark.conf.get("martkit.table.root")
     root = str(tmp_path / "tables")
     spark.conf.set("martkit.table.root", root)
     yield root
-    spark.conf.unset("martkit.table.root")
+    spark.conf.set("martkit.table.root", before)

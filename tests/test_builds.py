@@ -38,10 +38,10 @@ def test_resume_finishes_a_stopped_build_with_its_clock(spark, data_root, store_
     store = TableStore(spark, f"{store_root}/tables")
     sources = {n: read_source(spark, sf, n) for n in SC.SYNCED_SOURCES}
     # A run that stopped after two staged tables, with its own clock.
-    B.run_build(store, sources, ("stg_accounts", "stg_issues"), "2024-01-15 00:00:00", build_id="stopped")
+    B.run_build(store, sources, ("stg_accounts", "stg_issues"), "2024-01-15 00:00:00", build_id=B.BUILD_PREFIX + "stopped")
     out = {r.table_name: r.row_count for r in JB.resume_build(spark, sf, root=store_root).collect()}
     assert len(out) == 10
-    assert set(store.completed("stopped")) == set(B.STAGED + B.MARTS)
+    assert set(store.completed(B.BUILD_PREFIX + "stopped")) == set(B.STAGED + B.MARTS)
     reference = M.customer_360(STG.stg_accounts(sources["accounts"], "2024-01-15 00:00:00"),
                                stg_feedback=STG.stg_feedback(sources["feedback"]),
                                stg_sessions=STG.stg_sessions(sources["sessions"]))
@@ -84,8 +84,8 @@ def test_sessions_upsert_never_stores_the_token(spark, tmp_path):
     ])
     out = INC.sessions_upsert(spark, ss, str(tmp_path))
     assert [(r.session_id, r.jwt_masked) for r in out.collect()] == [("b", "[REDACTED]")]
-    stored = spark.read.parquet(str(tmp_path / "incremental/sessions/state"))
-    assert "jwt" not in stored.columns
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "incremental/sessions/state/data"))
+    assert "jwt" not in stored.columns and stored.count() > 0
 
 
 def test_customer_360_refresh_equals_a_rebuild(spark, data_root, tmp_path):
