@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +37,12 @@ def as_of_literal(as_of: _dt.datetime | str | None) -> str:
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and lineage cuts.
 
-    Reads ``martkit.table.root`` first, then ``spark.checkpoint.dir``.  Both name storage
-    every executor can reach; a machine-local temporary folder is never chosen here.
+    Reads ``martkit.table.root`` first, then ``spark.checkpoint.dir``, then the session's
+    warehouse folder (``spark.sql.warehouse.dir``, which a cluster places on shared storage).
+    A machine-local temporary folder is never chosen here.
     """
-    root = spark.conf.get(TABLE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get(TABLE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not root:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or martkit.table.root) "
@@ -50,6 +51,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/martkit/{purpose}/{uuid.uuid4().hex}"
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: when the context has no checkpoint folder,
+    use ``spark.checkpoint.dir`` or, if that is unset too, a folder under the shared root."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_root(spark)}/checkpoints"
+        sc.setCheckpointDir(folder)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.config import ensure_checkpoint_dir
+
 
 def resolve_roots(nodes: DataFrame, node_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
     """For each distinct node: ``root`` (its top-level ancestor) and ``depth`` (links to it).
@@ -21,11 +23,7 @@ def resolve_roots(nodes: DataFrame, node_col: str, parent_col: str, max_rounds:
     A parent link counts only when the parent is itself a node.  Nodes on a loop get a NULL
     root.  ``nodes`` must hold one row per node id (NULL ids are ignored).
     """
-    spark = nodes.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(nodes.sparkSession)
     base = nodes.select(F.col(node_col).alias("node"), F.col(parent_col).alias("parent")) \
         .where(F.col("node").isNotNull())
     ids = base.select(F.col("node").alias("pid"))

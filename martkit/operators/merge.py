@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.config import ensure_checkpoint_dir
 from martkit.operators.versions import latest_version
 
 BUCKET = "_bucket"
@@ -70,6 +71,7 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
                  order: Sequence[str], buckets: int = 16) -> None:
     """Upsert ``batch`` into the bucketed table at ``path``, keeping per key the row with the
     greatest ``order`` values (ties broken deterministically by the other columns)."""
+    ensure_checkpoint_dir(spark)
     staged = batch.select("*", bucket_of(keys, buckets).alias(BUCKET))
     touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
     if not touched:

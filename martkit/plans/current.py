@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.config import ensure_checkpoint_dir
 from martkit.functions import scalars as S
 from martkit.operators.cleaning import not_flagged
 from martkit.operators.versions import copy_counts, drop_exact_copies, duplicate_keys, latest_version, validity_intervals
@@ -156,6 +157,7 @@ def stored_accounts_history(spark, accounts: DataFrame, root: str) -> DataFrame:
         new = versions.join(existing, cond, "left_anti")
     except AnalysisException:
         new = versions
+    ensure_checkpoint_dir(spark)
     new.checkpoint().write.mode("append").parquet(path)
     return accounts_history(spark.read.schema(accounts.schema).parquet(path))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.config import ensure_checkpoint_dir
 from martkit.functions.scalars import object_id_time
 from martkit.operators.cleaning import not_flagged
 from martkit.operators.merge import BUCKET, merge_latest, read_state
@@ -127,6 +128,8 @@ def product_feedback_counts_stream(spark: SparkSession, source_dir: str, root: s
         T.StructField("rating", T.IntegerType()), T.StructField(SYNCED_AT, T.TimestampType()),
         T.StructField("_earliest", T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
+    ensure_checkpoint_dir(spark)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         before = read_state(spark, rows_table, row_schema).join(batch.select("_row").distinct(), "_row", "left_semi")

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: comparing Spark results with reference rows."""
+"""Helpers shared by the tests: comparing Spark results with expected rows."""
 
 from __future__ import annotations
 
@@ -63,12 +63,12 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df, sql: str, source_dir: str) -> None:
-    """The Spark DataFrame and the reference statement return the same bag of rows."""
+    """The Spark DataFrame and the expected-result statement return the same bag of rows."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, source_dir)
     assert s_cols == d_cols, f"columns differ:\n{s_cols}\n{d_cols}"
     a, b = normalise(s_rows), normalise(d_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} expected {len(b)}"
     if a != b:
         diffs = [(x, y) for x, y in zip(a, b) if x != y][:3]
         raise AssertionError(f"rows differ, first differences: {diffs}")

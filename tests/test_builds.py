@@ -42,10 +42,10 @@ def test_resume_finishes_a_stopped_build_with_its_clock(spark, data_root, store_
     out = {r.table_name: r.row_count for r in JB.resume_build(spark, sf, root=store_root).collect()}
     assert len(out) == 10
     assert set(store.completed(B.BUILD_PREFIX + "stopped")) == set(B.STAGED + B.MARTS)
-    reference = M.customer_360(STG.stg_accounts(sources["accounts"], "2024-01-15 00:00:00"),
+    rebuilt = M.customer_360(STG.stg_accounts(sources["accounts"], "2024-01-15 00:00:00"),
                                stg_feedback=STG.stg_feedback(sources["feedback"]),
                                stg_sessions=STG.stg_sessions(sources["sessions"]))
-    assert rows(store.read("customer_360")) == rows(reference)
+    assert rows(store.read("customer_360")) == rows(rebuilt)
 
 
 T0 = dt.datetime(2024, 1, 1)

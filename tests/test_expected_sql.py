@@ -1,4 +1,4 @@
-"""Every report with a reference statement returns the statement's rows, on the regular
+"""Every report with a expected-result statement returns the statement's rows, on the regular
 test tables and on the small copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 
 from martkit.jobs import builds, core, reports, streams
-from martkit.plans.reference import reference_names, reference_sql
+from martkit.plans.expected import expected_names, expected_sql
 from tests.support import assert_same_rows
 
 JOB_MODULES = [core, reports, builds, streams]
@@ -19,11 +19,11 @@ def _job(name):
     return None
 
 
-NAMES = [n for n in reference_names() if _job(n) is not None]
+NAMES = [n for n in expected_names() if _job(n) is not None]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, data_root, name, scale):
+def test_matches_expected_sql(spark, data_root, name, scale):
     source_dir = os.path.join(data_root, scale)
-    assert_same_rows(_job(name)(spark, source_dir), reference_sql(name), source_dir)
+    assert_same_rows(_job(name)(spark, source_dir), expected_sql(name), source_dir)

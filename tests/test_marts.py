@@ -186,3 +186,17 @@ def test_staged_sessions_never_carry_the_token(spark):
     out = STG.stg_sessions(ss).collect()
     assert [r.jwt_masked for r in out] == ["[REDACTED]", "[REDACTED]"]
     assert "jwt" not in STG.stg_sessions(ss).columns
+
+
+def test_published_marts_come_back_in_report_order(spark, data_root):
+    import os
+    from martkit.jobs import core
+    sf = os.path.join(data_root, "sf0.01")
+    overview = core.financial_overview(spark, sf).collect()
+    keys = [(r.report_date is None, r.report_date or dt.date.min, r.source_file is None, r.source_file or "")
+            for r in overview]
+    assert keys == sorted(keys)
+    rates = [r.resolution_rate_pct for r in core.engineering_health(spark, sf).collect()]
+    assert rates == sorted(rates, reverse=True)
+    months = [r.fiscal_month for r in core.revenue_vs_sentiment(spark, sf).collect()]
+    assert months == sorted(months)
