@@ -22,29 +22,41 @@ def session_days(sessions: DataFrame) -> DataFrame:
     ).where(F.col("day").isNotNull())
 
 
+def trailing_distinct_users(pairs: DataFrame, days: DataFrame, width: int, name: str) -> DataFrame:
+    """Exact distinct users over each day and the ``width - 1`` days before it.
+
+    A user active on day ``a`` is counted on days ``a .. a + width - 1``.  Taking the user's
+    previous active day ``p`` (a window over that user's active days, at most one row per
+    calendar day), the days newly covered by ``a`` are ``max(a, p + width) .. a + width - 1``;
+    those intervals never overlap for one user, so the count on a day is the number of
+    intervals covering it: +1 where an interval starts, -1 after it ends, summed in day
+    order over one row per day (every day of ``days`` gets a row).  Nothing is multiplied
+    by ``width``.
+    """
+    w = Window.partitionBy("user_id").orderBy("day")
+    prev = F.lag("day").over(w)
+    start = F.when(prev.isNull(), F.col("day")).otherwise(F.greatest(F.col("day"), F.date_add(prev, width)))
+    spans = pairs.select(start.alias("s"), F.date_add(F.col("day"), width).alias("e"))
+    events = (spans.select(F.col("s").alias("day"), F.lit(1).alias("d"))
+              .unionByName(spans.select(F.col("e").alias("day"), F.lit(-1).alias("d")))
+              .unionByName(days.select("day", F.lit(0).alias("d")))
+              .groupBy("day").agg(F.sum("d").alias("d")))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.select("day", F.sum("d").over(running).cast("bigint").alias(name))
+
+
 def daily_active_users(sessions: DataFrame) -> DataFrame:
     """Exact distinct sessions and users per day, and distinct users over the trailing 7 and
-    30 days.
-
-    Distinct (day, user) pairs are computed once; each pair is then credited to the 7 (or
-    30) days whose trailing window contains it, and the credits are counted distinct per
-    target day.  The fan-out per pair is a constant, so the work stays proportional to the
-    number of active (user, day) pairs, fully distributed.
-    """
+    30 days (see :func:`trailing_distinct_users`)."""
     rows = session_days(sessions)
     daily = rows.groupBy("day").agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("dau"),
     )
     pairs = rows.where(F.col("user_id").isNotNull()).select("day", "user_id").distinct()
-
-    def trailing(width: int, name: str) -> DataFrame:
-        credited = pairs.select(
-            F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), width - 1))).alias("day"), "user_id")
-        return credited.groupBy("day").agg(F.count_distinct("user_id").alias(name))
-
-    out = (daily.join(trailing(7, "wau"), "day", "left")
-           .join(trailing(30, "mau"), "day", "left"))
+    days = daily.select("day")
+    out = (daily.join(trailing_distinct_users(pairs, days, 7, "wau"), "day", "left")
+           .join(trailing_distinct_users(pairs, days, 30, "mau"), "day", "left"))
     return out.select("day", "sessions", "dau",
                       F.coalesce("wau", F.lit(0)).cast("bigint").alias("wau"),
                       F.coalesce("mau", F.lit(0)).cast("bigint").alias("mau"))

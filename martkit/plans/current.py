@@ -147,16 +147,24 @@ def stored_accounts_history(spark, accounts: DataFrame, root: str) -> DataFrame:
     re-run on the same input adds nothing), then give every version its validity interval:
     a newer version closes the previous one."""
     path = f"{root}/history/accounts/versions"
-    versions = drop_exact_copies(accounts)
     try:
         existing = spark.read.schema(accounts.schema).parquet(path)
+        seen = existing.agg(F.max(SYNCED_AT)).first()[0]
+    except AnalysisException:
+        existing, seen = None, None
+    if seen is None:
+        new = drop_exact_copies(accounts)
+    else:
+        # Only rows synced at or after the latest stored version can be new; only those are
+        # compared, in full, with the stored versions of the same sync times.
+        later = F.col(SYNCED_AT) >= F.lit(seen)
+        candidates = drop_exact_copies(accounts.where(later))
+        recent = existing.where(later)
         cond = None
         for c in accounts.columns:
-            term = versions[c].eqNullSafe(existing[c])
+            term = candidates[c].eqNullSafe(recent[c])
             cond = term if cond is None else cond & term
-        new = versions.join(existing, cond, "left_anti")
-    except AnalysisException:
-        new = versions
+        new = candidates.join(recent, cond, "left_anti")
     ensure_checkpoint_dir(spark)
     new.checkpoint().write.mode("append").parquet(path)
     return accounts_history(spark.read.schema(accounts.schema).parquet(path))
