@@ -3,7 +3,6 @@ uninterrupted run ends."""
 
 import datetime as dt
 import os
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
