@@ -51,3 +51,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
     """Lazily read several sources; nothing is scanned until an action runs."""
     return {name: read_source(spark, source_dir, name) for name in names}
+
+
+def scan_source(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Read one landed table at ``location`` (a Parquet file or folder) in full, conformed
+    to ``schema``."""
+    use_utc(spark)
+    return conform(spark.read.parquet(location), schema, location)

@@ -127,3 +127,21 @@ def test_drop_plan_and_schema_validation(spark):
     landed = T.StructType([T.StructField("_id", T.StringType()), T.StructField("user_id", T.LongType())])
     found = {r[1]: r[4] for r in Q.validate_source_schema("sessions", landed)}
     assert found["_id"] == "ok" and found["user_id"] == "castable" and found["jwt"] == "missing"
+
+
+def test_source_and_sink_entry_points(spark, data_root, tmp_path):
+    import os
+    from martkit.sources.reader import SourceSchemaError, scan_source
+    from martkit.sources.schemas import SESSIONS
+    from martkit.sources.tables import TableStore, scan_model, write_table
+    sessions = scan_source(spark, os.path.join(data_root, "sf0.001", "sessions.parquet"), SESSIONS)
+    assert sessions.columns == [f.name for f in SESSIONS.fields]
+    bad = T.StructType(list(SESSIONS.fields) + [T.StructField("not_there", T.StringType())])
+    try:
+        scan_source(spark, os.path.join(data_root, "sf0.001", "sessions.parquet"), bad)
+        raise AssertionError("a missing column must fail")
+    except SourceSchemaError:
+        pass
+    store = TableStore(spark, str(tmp_path / "store"))
+    rows = write_table(sessions.select("_id"), "ids", store, schema=" analytics ")
+    assert rows == sessions.count() and scan_model(store, "ids", "analytics").count() == rows
