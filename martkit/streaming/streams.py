@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from martkit.config import ensure_checkpoint_dir
 from martkit.functions.scalars import object_id_time
 from martkit.operators.cleaning import not_flagged
-from martkit.operators.merge import BUCKET, merge_latest, read_state
+from martkit.operators.merge import BUCKET, bucket_of, merge_latest, read_state
+from martkit.operators.versions import latest_version
 from martkit.plans import staging as STG
 from martkit.plans.current import ISSUES_CURRENT_COLUMNS
 from martkit.sources.schemas import DELETED, SOURCES, SYNCED_AT
@@ -113,9 +114,12 @@ def product_feedback_counts_stream(spark: SparkSession, source_dir: str, root: s
     """Running per-product review counts from the feedback stream, each loader row number
     counted once: of its live versions, the one synced first.
 
-    Each micro-batch is merged into a per-row table that keeps the earliest version; the
-    products whose counted rows may have changed (those of the batch and those the touched
-    rows held before) are then recounted from that table and upserted into the counts.
+    Per micro-batch, only the buckets of the per-row table that the batch touches are read:
+    the counted versions of the batch's row numbers before and after the batch give a
+    per-product delta (+1 for a newly counted version, -1 for one it replaces), which is
+    added to the counts; then the batch is merged into the per-row table.  The counts carry
+    the id of the batch that last changed them, so a batch replayed after a failure is not
+    counted twice, and the per-row merge is idempotent.
     """
     rows_table = f"{root}/streams/product_feedback_counts/rows"
     counts_table = f"{root}/streams/product_feedback_counts/table"
@@ -126,29 +130,38 @@ def product_feedback_counts_stream(spark: SparkSession, source_dir: str, root: s
     row_schema = T.StructType([
         T.StructField("_row", T.LongType()), T.StructField("product_id", T.StringType()),
         T.StructField("rating", T.IntegerType()), T.StructField(SYNCED_AT, T.TimestampType()),
-        T.StructField("_earliest", T.LongType()), T.StructField(BUCKET, T.IntegerType())])
+        T.StructField("_earliest", T.LongType())])
+    measures = ("reviews", "rated", "rating_sum", "positive")
+
+    def contribution(rows: DataFrame, sign: int) -> DataFrame:
+        r = F.col("rating")
+        return rows.select("product_id", F.lit(sign).alias("reviews"),
+                           F.when(r.isNotNull(), sign).otherwise(0).alias("rated"),
+                           (F.coalesce(r, F.lit(0)) * sign).alias("rating_sum"),
+                           F.when(r >= 4, sign).otherwise(0).alias("positive"))
 
     ensure_checkpoint_dir(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        before = read_state(spark, rows_table, row_schema).join(batch.select("_row").distinct(), "_row", "left_semi")
-        touched = before.select("product_id").unionByName(batch.select("product_id")).distinct()
-        touched = touched.checkpoint()
-        merge_latest(spark, rows_table, batch, ["_row"], ["_earliest"])
-        rows = read_state(spark, rows_table, row_schema)
-        counted = (rows.join(touched, rows["product_id"].eqNullSafe(touched["product_id"]), "left_semi")
-                   .groupBy("product_id").agg(
-                       F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
-                       F.coalesce(F.sum("rating"), F.lit(0)).cast("bigint").alias("rating_sum"),
-                       F.count_if(F.col("rating") >= 4).alias("positive")))
-        # A touched product left without counted rows is stored with zeros and hidden on read.
-        t = touched.select(F.col("product_id").alias("t_product"))
-        recount = t.join(counted, t["t_product"].eqNullSafe(counted["product_id"]), "left").select(
-            F.col("t_product").alias("product_id"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("reviews", "rated", "rating_sum", "positive")],
-            F.lit(batch_id).cast("long").alias("_version"))
-        merge_latest(spark, counts_table, recount, ["product_id"], ["_version"])
+        touched = [r[BUCKET] for r in batch.select(bucket_of(["_row"], 16).alias(BUCKET)).distinct().collect()]
+        if touched:
+            counts = read_state(spark, counts_table, COUNTS_SCHEMA)
+            applied = counts.agg(F.max("_version")).first()[0]
+            if applied is None or applied < batch_id:
+                keys = batch.select("_row").distinct()
+                before = read_state(spark, rows_table, row_schema, touched).join(keys, "_row", "left_semi")
+                after = latest_version(before.unionByName(batch), ["_row"], ["_earliest"])
+                delta = (contribution(after, 1).unionByName(contribution(before, -1))
+                         .groupBy("product_id").agg(*[F.sum(m).alias(m) for m in measures]))
+                old = counts.select(F.col("product_id").alias("o_product"), *[F.col(m).alias(f"o_{m}") for m in measures])
+                joined = delta.join(old, delta["product_id"].eqNullSafe(old["o_product"]), "left")
+                updated = joined.select(
+                    "product_id",
+                    *[(F.coalesce(F.col(f"o_{m}"), F.lit(0)) + F.col(m)).cast("bigint").alias(m) for m in measures],
+                    F.lit(batch_id).cast("long").alias("_version")).checkpoint()
+                merge_latest(spark, counts_table, updated, ["product_id"], ["_version"])
+            merge_latest(spark, rows_table, batch, ["_row"], ["_earliest"])
         batch.unpersist()
 
     _run(live.writeStream.foreachBatch(apply)

@@ -60,3 +60,35 @@ def test_stream_files_per_batch(spark, data_root, tmp_path):
     land(data_root, landing, "sessions", 5, [4, 0, 2, 1, 3])
     out = ST.stage_sessions_stream(spark, landing, str(tmp_path / "state"), files_per_batch=1)
     assert rows(spark.read.parquet(out)) == rows(core.staged_sessions(spark, os.path.join(data_root, "sf0.01")))
+
+
+def test_product_counts_move_when_an_earlier_version_arrives_late(spark, tmp_path):
+    import datetime as dt
+    from martkit.sources.schemas import FEEDBACK
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    root = str(tmp_path / "state")
+
+    def land(name, rows):
+        import pyarrow as pa
+        table = pa.Table.from_pylist([{f.name: r.get(f.name) for f in FEEDBACK.fields} for r in rows],
+                                     schema=pa.schema([("_row", pa.int64()), ("feedback_id", pa.string()),
+                                                       ("customer_id", pa.string()), ("product_id", pa.string()),
+                                                       ("rating", pa.int32()), ("comment", pa.string()),
+                                                       ("feedback_date", pa.date32()),
+                                                       ("_loader_synced", pa.timestamp("us", tz="UTC")),
+                                                       ("_loader_deleted", pa.bool_())]))
+        pq.write_table(table, os.path.join(landing, f"feedback-{name}.parquet"))
+
+    t = dt.datetime(2024, 1, 10)
+    land("1", [dict(_row=1, product_id="A", rating=5, _loader_synced=t),
+               dict(_row=2, product_id="A", rating=2, _loader_synced=t)])
+    first = {r.product_id: r.reviews for r in JS.stream_product_feedback_counts(spark, landing, root).collect()}
+    assert first == {"A": 2}
+    # Row 1 was synced earlier under product B; it lands later and takes over the count.
+    land("2", [dict(_row=1, product_id="B", rating=4, _loader_synced=t - dt.timedelta(days=3)),
+               dict(_row=3, product_id=None, rating=None, _loader_synced=t),
+               dict(_row=2, product_id="C", rating=1, _loader_synced=t + dt.timedelta(days=1))])
+    out = {r.product_id: (r.reviews, r.rated, r.rating_sum, r.positive)
+           for r in JS.stream_product_feedback_counts(spark, landing, root).collect()}
+    assert out == {"A": (1, 1, 2, 0), "B": (1, 1, 4, 1), None: (1, 0, 0, 0)}
