@@ -135,6 +135,7 @@ def test_customer_health(spark):
     fb = source_frame(spark, SC.FEEDBACK, [
         dict(_row=i, customer_id=c, rating=r, _loader_synced=T0) for i, (c, r) in enumerate(fb_rows)])
     sess = [("A1", 3), ("A3", 10), ("A4", 15)]
+    # The tokens below are made up for the test.
     ss = source_frame(spark, SC.SESSIONS, [
         dict(_id=f"{u}{k}", user_id=u, jwt="made-up-token-for-the-test", _loader_synced=T0)
         for u, n in sess for k in range(n)])
@@ -178,6 +179,7 @@ def test_orphan_relations_not_in_semantics(spark):
 
 
 def test_staged_sessions_never_carry_the_token(spark):
+    # The token is made up for the test.
     ss = source_frame(spark, SC.SESSIONS, [
         dict(_id="1", user_id="u", jwt="made-up-secret-token-0123456789", _loader_synced=T0),
         dict(_id="2", user_id="u", jwt=None, _loader_synced=T0, _loader_deleted=False),
