@@ -48,3 +48,11 @@ def test_published_mart_is_stored_with_its_tests(spark, sf, store_root):
     store = table_store(spark, sf)
     results = {(r.test, r.passed) for r in store.read("product_feedback_tests").collect()}
     assert results == {("unique", True), ("not_null", False)}
+
+
+@pytest.mark.parametrize("name", ["customer_360_plan", "product_feedback_plan", "customer_feedback_summary",
+                                  "user_session_summary", "assignee_issue_summary"])
+def test_no_single_task_or_pairing_steps(spark, sf, name):
+    plan = plan_text(getattr(core, name)(spark, sf))
+    for step in ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert step not in plan, step
