@@ -120,8 +120,16 @@ def product_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financial_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The overview, stored, returned in report order (a stored table keeps no order)."""
-    stored = publish(spark, source_dir, "financial_overview", financial_overview_plan(spark, source_dir))
+    """The overview, stored, returned in report order (a stored table keeps no order).
+
+    The per-period totals (one row per date and file) are kept in memory while the table is
+    written, so the lines are read and aggregated once for both branches of the plan.
+    """
+    periods = M.overview_periods(staged_financials(spark, source_dir)).persist()
+    try:
+        stored = publish(spark, source_dir, "financial_overview", M.overview_trends(periods))
+    finally:
+        periods.unpersist()
     return sort_ascending(stored, "report_date", "source_file")
 
 

@@ -101,10 +101,9 @@ def product_feedback(stg_feedback: DataFrame) -> DataFrame:
     return agg.select("*", L.product_sentiment("avg_rating").alias("product_sentiment"))
 
 
-def financial_overview(stg_financials: DataFrame) -> DataFrame:
-    """Totals per (report date, fiscal month, file) with previous-row comparison, growth
-    and never-resetting running totals, in date order (NULL dates last, then file)."""
-    by_period = stg_financials.groupBy("report_date", "fiscal_month", "source_file").agg(
+def overview_periods(stg_financials: DataFrame) -> DataFrame:
+    """Totals per (report date, fiscal month, file): the aggregate the overview is built on."""
+    return stg_financials.groupBy("report_date", "fiscal_month", "source_file").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("expenses").alias("total_expenses"),
         F.sum("profit").alias("total_profit"),
@@ -112,6 +111,11 @@ def financial_overview(stg_financials: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.bool_or("is_profitable").alias("any_profitable_lines"),
     )
+
+
+def overview_trends(by_period: DataFrame) -> DataFrame:
+    """Previous-row comparison, growth and running totals over the per-period totals, in
+    date order (NULL dates last, then file)."""
     trended = global_lag_and_running(
         by_period, "report_date", "source_file",
         lag_cols=["total_revenue", "total_profit"], running_cols=["total_revenue", "total_profit"],
@@ -131,6 +135,17 @@ def financial_overview(stg_financials: DataFrame) -> DataFrame:
     return sort_ascending(out, "report_date", "source_file")
 
 
+def financial_overview(stg_financials: DataFrame) -> DataFrame:
+    """Totals per (report date, fiscal month, file) with previous-row comparison, growth
+    and never-resetting running totals, in date order (NULL dates last, then file).
+
+    The per-period totals feed two branches (the rows and the per-date rollup).  Spark does
+    not share their computation, so a caller that runs the plan once may persist
+    :func:`overview_periods` and pass it to :func:`overview_trends` instead.
+    """
+    return overview_trends(overview_periods(stg_financials))
+
+
 def monthly_finance(overview: DataFrame) -> DataFrame:
     """Overview rows re-aggregated to calendar months (dated rows only).
 
