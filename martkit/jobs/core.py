@@ -134,8 +134,15 @@ def financial_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_vs_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = M.revenue_vs_sentiment(financial_overview_plan(spark, source_dir), staged_feedback(spark, source_dir))
-    return sort_ascending(publish(spark, source_dir, "revenue_vs_sentiment", plan), "fiscal_month")
+    """The monthly mart, stored, in month order; like the overview job, it keeps the
+    per-period totals in memory while writing so the lines are read once."""
+    periods = M.overview_periods(staged_financials(spark, source_dir)).persist()
+    try:
+        plan = M.revenue_vs_sentiment(M.overview_trends(periods), staged_feedback(spark, source_dir))
+        stored = publish(spark, source_dir, "revenue_vs_sentiment", plan)
+    finally:
+        periods.unpersist()
+    return sort_ascending(stored, "fiscal_month")
 
 
 def engineering_health(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -79,7 +79,15 @@ def run_build(store: TableStore, sources: Mapping[str, DataFrame], tables, as_of
     marts = _mart_jobs(store)
     for name in MARTS:
         if name in tables and name not in done:
-            store.write(name, marts[name](), build_id, clock)
+            if name == "financial_overview":
+                # Both branches of the overview read these totals; keep them while writing.
+                periods = M.overview_periods(store.read("stg_financials")).persist()
+                try:
+                    store.write(name, M.overview_trends(periods), build_id, clock)
+                finally:
+                    periods.unpersist()
+            else:
+                store.write(name, marts[name](), build_id, clock)
     return build_id
 
 
