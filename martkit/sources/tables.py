@@ -76,10 +76,11 @@ class TableStore:
             [(name, build_id, as_of, path, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
             LOG_SCHEMA,
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry.coalesce(1).write.mode("append").partitionBy("table_name").parquet(self.log_path)
         return path, rows
 
     def path_of(self, name: str) -> str:
+        # The log is partitioned by table name, so this lists only the entries of one table.
         rows = self.current().where(F.col("table_name") == name).select("path").collect()
         if not rows:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
