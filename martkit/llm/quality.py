@@ -34,7 +34,7 @@ def _bin(gram: str) -> Column:
     return F.expr(f"cast(xxhash64({gram}) & {BINS - 1} as int)")
 
 
-_SINGLE, _PAIR = _bin("get(_words, i)"), _bin("get(_words, i), get(_words, i + 1)")
+_SINGLE, _PAIR = "get(_words, i)", "get(_words, i), get(_words, i + 1)"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def bin_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     counts = (
         words.select("_trusted", "_words", _positions())
         .select("_trusted", F.explode(F.array(
-            _SINGLE, F.when(F.expr("i + 1 < size(_words)"), _PAIR))).alias("bin"))
+            _bin(_SINGLE), F.when(F.expr("i + 1 < size(_words)"), _bin(_PAIR)))).alias("bin"))
         .where("bin is not null")
         .groupBy("bin").agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted"))
     )
@@ -119,8 +119,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = TH
         text_statistics(docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id()))
         .select("doc_id", "_row", *FIGURES, "_words", _positions())
         .withColumn("_ratios", ratios)
-        .withColumn("_ratio", F.when(F.col("n_words") > F.col("i"), F.get("_ratios", _SINGLE)).otherwise(0.0)
-                    + F.when(F.col("n_words") > F.col("i") + 1, F.get("_ratios", _PAIR)).otherwise(0.0))
+        .withColumn("_ratio", F.when(F.col("n_words") > F.col("i"), F.get("_ratios", _bin(_SINGLE))).otherwise(0.0)
+                    + F.when(F.col("n_words") > F.col("i") + 1, F.get("_ratios", _bin(_PAIR))).otherwise(0.0))
         .groupBy("doc_id", "_row", *FIGURES)
         .agg((F.sum("_ratio") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))).alias("score"))
         .drop("_row")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from martkit.llm.blocks import in_blocks, runs
 from martkit.llm.components import connected_components
 from martkit.llm.storage import new_folder, stored
 from martkit.llm.words import hash_words, mix, shingle_sets, text_slices
@@ -31,7 +32,6 @@ SHINGLE = 5
 PARTS = 32
 BITS = 1024
 SMALL_GROUP = 3
-BLOCK = 2000
 
 # Band k holds the sizes from _LOW[k] to _LOW[k + 1] - 1; similar sets are at most one band apart.
 _LOW = [1]
@@ -40,20 +40,15 @@ while _LOW[-1] < 1 << 40:
 _LOW = np.array(_LOW)
 
 
-def _difference(a, b):
-    return (a + b) // 7
-
-
-def _sketch_rate(band: int) -> int:
-    """Every how many elements the sketches of a band take, so that they don't fill up."""
-    return 1 << max(0, int(_LOW[band + 1] // 1500).bit_length())
+# Of so many elements, the sketches of a band take one, so that they don't fill up.
+_RATE = np.array([1 << int(low // 1500).bit_length() for low in _LOW[1:]])
 
 
 def _signature(elements: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the parts (0: none) and the parity sketch, for comparisons within ``band``, which holds
     pairs with their smaller set in it."""
     top = int(_LOW[band + 1]) - 1
-    most = _difference(top, 4 * top // 3)
+    most = (top + 4 * top // 3) // 7
     parts = int(1.54 * (most + 1)) + 1
     part = (elements >> np.uint64(20)) % np.uint64(parts)
     used = elements[part < PARTS]
@@ -65,7 +60,7 @@ def _signature(elements: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]
         filled[:parts] = True  # so few filled parts could all differ; an empty one may be what agrees
     names = mix(np.uint64(band * PARTS + 1) + np.arange(PARTS, dtype=np.uint64))
     keys = np.where(filled, mix(digests ^ names) | np.uint64(1), np.uint64(0))
-    rate = _sketch_rate(band)
+    rate = int(_RATE[band])
     sampled = elements if rate == 1 else elements[(elements & np.uint64(rate - 1)) == 0]
     bits = np.bincount(((sampled >> np.uint64(40)) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
     return keys, np.packbits(bits.astype(np.uint8))
@@ -90,26 +85,41 @@ def _signatures(batches):
             ["doc_id", "copy", "own", "size", "digest", "band", "keys", "sketch"])
 
 
+def _most_apart(a, b, rate):
+    """How many bits the sketches of two similar sets of sizes ``a`` and ``b`` may differ in.
+
+    A sample's share of the difference varies; its bound is passed about once in 10^9 pairs."""
+    most = (a + b) // 7 / rate
+    return np.where(rate > 1, most + 6.5 * np.sqrt(most) + 10, most)
+
+
 def _near(sketches, sizes, i, others, rate) -> np.ndarray:
     """Which of ``others`` the sketches allow to be similar to member ``i``."""
-    apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1)
-    most = _difference(sizes[others], sizes[i])
-    if rate > 1:
-        # The sample's share of the difference varies; this bound is passed about once in 10^9 pairs.
-        most = most / rate + 6.5 * np.sqrt(most / rate) + 10
-    return apart <= most
+    return np.bitwise_count(sketches[others] ^ sketches[i]).sum(1) <= _most_apart(sizes[others], sizes[i], rate)
+
+
+def _allowed(batches):
+    """Candidate pairs whose sketches ``x`` and ``y`` don't rule them out."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                for c in ("x", "y"))
+        sizes = batch.column("size_x").to_numpy(), batch.column("size_y").to_numpy()
+        keep = np.bitwise_count(x ^ y).sum(1) <= _most_apart(*sizes, _RATE[batch.column("band").to_numpy()])
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def _compare_groups(connected: bool):
-    """Candidate pairs ``a``, ``b`` from rows sorted by ``key``, ``i``, ``j``, which name a group's blocks."""
+    """Candidate pairs ``a``, ``b`` from rows dealt out by ``in_blocks``."""
 
     def pairs_of(group: pa.Table):
         node = group.column("digest").to_numpy()
         order = np.argsort(node)
         node, size = node[order], group.column("size").to_numpy()[order]
-        read = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind).reshape(len(node), -1)[order]  # noqa
+        read = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind).reshape(len(node), -1)[order]
         sketch, parts = read("sketch", np.uint64), read("parts", np.uint32)
-        rate, place = _sketch_rate(group.column("band")[0].as_py()), group.column("place")[0].as_py()
+        rate, place = _RATE[group.column("band")[0].as_py()], group.column("place")[0].as_py()
         if not connected:
             bits = np.unpackbits(sketch.view(np.uint8), axis=1)
             centre = np.packbits(bits.mean(0) > 0.5).view(np.uint64)
@@ -134,23 +144,9 @@ def _compare_groups(connected: bool):
         return tuple(map(np.concatenate, zip(*found))) if found else (node[:0], node[:0])
 
     def compare(batches):
-        held = []
-
-        def flush():
-            a, b = pairs_of(pa.Table.from_batches(held))
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-        for batch in batches:
-            marks = [batch.column(c).to_numpy() for c in ("key", "i", "j")]
-            cuts = np.flatnonzero(np.any([m[1:] != m[:-1] for m in marks], axis=0)) + 1
-            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-                piece = batch.slice(start, end - start)
-                if held and any(held[-1].column(c)[0] != piece.column(c)[0] for c in ("key", "i", "j")):
-                    yield flush()
-                    held = []
-                held.append(piece)
-        if held:
-            yield flush()
+        for group in runs(batches):
+            a, b = pairs_of(group)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return compare
 
@@ -189,24 +185,16 @@ def similar_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFr
 
 
 def _members(groups: DataFrame, keyed: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The members of large groups with what comparing them takes, in blocks of about ``BLOCK``: every
-    pair of a group's blocks meets in one task."""
-    blocks = F.expr(f"cast(ceil(members / {BLOCK}) as int)")
+    """The members of large groups with what comparing them takes."""
+    parts = "unhex(array_join(transform(keys, k -> lpad(hex(k & 4294967295), 8, '0')), ''))"
     return (
         keyed.join(groups.select("key", "members"), "key")
-        .join(signatures.select("digest", "band", "size", "sketch", "keys"), ["digest", "band"])
-        .withColumn("parts", F.expr("unhex(array_join(transform(keys, k -> lpad(hex(k & 4294967295), 8, '0')), ''))"))
-        .drop("keys")
-        .withColumn("block", F.pmod(F.hash("digest"), blocks))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("i", F.least("block", "_other")).withColumn("j", F.greatest("block", "_other"))
-        .drop("_other", "members")
+        .join(signatures.select("digest", "band", "size", "sketch", F.expr(parts).alias("parts")), ["digest", "band"])
     )
 
 
 def _compared(members: DataFrame, connected: bool) -> DataFrame:
-    return (members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(_compare_groups(connected), "a long, b long").distinct())
+    return in_blocks(members, "digest").mapInArrow(_compare_groups(connected), "a long, b long").distinct()
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -229,16 +217,20 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
                       .dropDuplicates(["digest", "band"]), f"{folder}/distinct")
     keyed = distinct.select("digest", "band", F.posexplode("keys").alias("place", "key")).where("key != 0")
     groups = stored(
-        keyed.groupBy("key").agg(F.count("*").alias("members"), F.min("digest").alias("low"),
+        keyed.groupBy("key").agg(F.count("*").alias("members"), F.min("band").alias("band"), F.min("digest").alias("low"),
                                  F.max("digest").alias("high"), F.bit_xor("digest").alias("all"))
         .where("members > 1"), f"{folder}/groups")
     # Of two or three members, the smallest, the largest and the XOR of all name every pair.
     few = (groups.where(F.col("members") <= SMALL_GROUP)
            .withColumn("mid", F.expr("all ^ low ^ high"))
-           .select(F.explode(F.expr(
+           .select("band", F.explode(F.expr(
                "if(members = 2, array(struct(low as a, high as b)),"
                " array(struct(low as a, high as b), struct(low as a, mid as b), struct(mid as a, high as b)))")).alias("p"))
-           .select("p.*").distinct())
+           .select("band", "p.*").distinct())
+    for name, node in (("x", "a"), ("y", "b")):
+        few = few.join(distinct.select(F.col("digest").alias(node), "band", F.col("sketch").alias(name),
+                                       F.col("size").alias(f"size_{name}")), [node, "band"])
+    few = few.mapInArrow(_allowed, "a long, b long")
     members = stored(_members(groups.where(F.col("members") > SMALL_GROUP), keyed, distinct), f"{folder}/members")
     links = stored(similar_links(docs, nodes, few.unionAll(_compared(members, False)).distinct()), f"{folder}/links")
     classes = connected_components(links).select(F.col("node").alias("digest"), "component")
