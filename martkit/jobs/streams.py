@@ -33,7 +33,7 @@ def stream_issue_current_state(spark: SparkSession, source_dir: str, as_of=None,
 
 def stream_hourly_signins(spark: SparkSession, source_dir: str, min_sessions: int = 3, root=None) -> DataFrame:
     table = ST.hourly_signins_stream(spark, source_dir, root or default_root(spark, source_dir))
-    return (read_state(spark, table, ST.HOURLY_SCHEMA).where(F.col("sessions") >= min_sessions)
+    return (ST.read_hourly_signins(spark, table).where(F.col("sessions") >= min_sessions)
             .select("user_id", "window_start", "sessions"))
 
 

@@ -19,7 +19,7 @@ from martkit.operators.cleaning import not_flagged
 from martkit.operators.versions import copy_counts, drop_exact_copies, duplicate_keys, latest_version, validity_intervals
 from martkit.operators.merge import BUCKET, read_state
 from martkit.plans import staging as STG
-from martkit.plans.incremental import apply_increments
+from martkit.plans.incremental import AppliedDays, apply_increments, on_days
 from martkit.sources.schemas import DELETED, SOURCE_KEYS, SYNCED_AT
 
 ACCOUNTS_CURRENT_COLUMNS = [
@@ -127,7 +127,7 @@ def merged_current(spark, raw: DataFrame, root: str, name: str, keys, order) ->
     ``keys`` (latest version per key, deleted versions kept as tombstones) and return the
     stored latest versions."""
     path = f"{root}/current/{name}/state"
-    apply_increments(spark, raw, path, f"{root}/current/{name}/marks", keys=keys, order=order)
+    apply_increments(spark, raw, path, f"{root}/current/{name}/days", keys=keys, order=order)
     schema = T.StructType(list(raw.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
     return read_state(spark, path, schema).drop(BUCKET)
 
@@ -145,37 +145,38 @@ def stored_issues_current(spark, issues: DataFrame, root: str, as_of=None) -> Da
 def stored_accounts_history(spark, accounts: DataFrame, root: str) -> DataFrame:
     """Append the account versions not yet in the history table (distinct whole rows; a
     re-run on the same input adds nothing), then give every version its validity interval:
-    a newer version closes the previous one."""
+    a newer version closes the previous one.  Versions may land in any order."""
     path = f"{root}/history/accounts/versions"
+    log = AppliedDays(spark, f"{root}/history/accounts/days")
+    days = log.grown(accounts)
+    new = drop_exact_copies(on_days(accounts, days))
     try:
-        existing = spark.read.schema(accounts.schema).parquet(path)
-        seen = existing.agg(F.max(SYNCED_AT)).first()[0]
+        existing = on_days(spark.read.schema(accounts.schema).parquet(path), days)
     except AnalysisException:
-        existing, seen = None, None
-    if seen is None:
-        new = drop_exact_copies(accounts)
-    else:
-        # Only rows synced at or after the latest stored version can be new; only those are
-        # compared, in full, with the stored versions of the same sync times.
-        later = F.col(SYNCED_AT) >= F.lit(seen)
-        candidates = drop_exact_copies(accounts.where(later))
-        recent = existing.where(later)
-        cond = None
+        existing = None
+    if existing is not None:
+        # Only days of which more rows have landed are compared with the stored versions.
+        same = F.lit(True)
         for c in accounts.columns:
-            term = candidates[c].eqNullSafe(recent[c])
-            cond = term if cond is None else cond & term
-        new = candidates.join(recent, cond, "left_anti")
+            same = same & new[c].eqNullSafe(existing[c])
+        new = new.join(existing, same, "left_anti")
     ensure_checkpoint_dir(spark)
     new.checkpoint().write.mode("append").parquet(path)
+    if days:
+        log.record(days)
     return accounts_history(spark.read.schema(accounts.schema).parquet(path))
 
 
+SECRETS = ["jwt"]
+
+
 def write_deduplicated(store, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Store a deduplicated copy of each source (one row per set of exact copies) and report
     rows in, rows out and copies removed per source."""
     parts = []
     for name, df in sources.items():
-        store.write(f"{name}_deduplicated", drop_exact_copies(df))
+        # Copies are told by the whole row, but a secret is never stored.
+        store.write(f"{name}_deduplicated", drop_exact_copies(df).drop(*SECRETS))
         out = store.read(f"{name}_deduplicated")
         parts.append(df.agg(F.count(F.lit(1)).alias("rows_in")).select(
             F.lit(name).alias("source_name"), "rows_in",

@@ -1,11 +1,11 @@
 """Incremental loaders: feedback by sync time, the session upsert, the customer 360
 refresh and month-partitioned staged tables.
 
-Each loader keeps a high-water mark of the sync times it has applied in a small log beside
-its table.  A run reads only source rows synced after the mark (the filter reaches the
-Parquet scan), applies them in batches of increasing sync time, and appends the new mark
-after each batch.  Because a batch is merged as "latest version per key", replaying it after
-a stop gives the same table.
+Each loader keeps, in a small log beside its table, how many source rows it has applied of each
+day of sync time.  A run reads the days of which the source now has more rows, so that a row is
+picked up however late it lands and whatever its sync time, and applies them in batches.  Because a
+batch is merged as "latest version per key", reading a row again, or replaying a batch after a
+stop, gives the same table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,60 +24,76 @@ from martkit.plans import staging as STG
 from martkit.sources.schemas import DELETED, SYNCED_AT
 from martkit.sources.tables import TableStore, write_partitioned
 
-MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampType()),
+UNDATED = "none"
+DAYS_SCHEMA = T.StructType([T.StructField("day", T.StringType()), T.StructField("n", T.LongType()),
                             T.StructField("applied_at", T.TimestampType())])
 
 
-class HighWaterMark:
-    """Append-only log of applied sync times under ``path``."""
+def sync_day() -> Column:
+    """The day of a row's sync time as text; rows without one form a day of their own."""
+    return F.coalesce(F.date_format(SYNCED_AT, "yyyy-MM-dd"), F.lit(UNDATED))
+
+
+class AppliedDays:
+    """Append-only log, under ``path``, of the source rows applied per day of sync time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def current(self):
+    def any(self) -> bool:
         try:
-            row = self.spark.read.schema(MARK_SCHEMA).parquet(self.path).agg(F.max("mark")).first()
-            return row[0]
+            return not self.spark.read.schema(DAYS_SCHEMA).parquet(self.path).isEmpty()
         except AnalysisException:
-            return None
+            return False
 
-    def advance(self, mark) -> None:
+    def grown(self, source: DataFrame) -> dict[str, int]:
+        """The days of which ``source`` has more rows than were applied, with its counts (one entry
+        per calendar day, so they are collected)."""
+        now = {r["day"]: r["n"] for r in source.groupBy(sync_day().alias("day")).agg(F.count("*").alias("n")).collect()}
+        try:
+            done = {r["day"]: r["n"] for r in self.spark.read.schema(DAYS_SCHEMA).parquet(self.path)
+                    .groupBy("day").agg(F.max("n").alias("n")).collect()}
+        except AnalysisException:
+            done = {}
+        return {day: n for day, n in sorted(now.items()) if n > done.get(day, 0)}
+
+    def record(self, days: dict[str, int]) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(mark, now)], MARK_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        rows = [(day, n, now) for day, n in days.items()]
+        self.spark.createDataFrame(rows, DAYS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def on_days(source: DataFrame, days) -> DataFrame:
+    """The rows of ``source`` synced on ``days``.  Their range reaches the file scan."""
+    dated = sorted(day for day in days if day != UNDATED)
+    rows = source.where(sync_day().isin(list(days)))
+    if dated and UNDATED not in days:
+        last = _dt.date.fromisoformat(dated[-1]) + _dt.timedelta(days=1)
+        rows = rows.where((F.col(SYNCED_AT) >= F.lit(dated[0]).cast("timestamp"))
+                          & (F.col(SYNCED_AT) < F.lit(last.isoformat()).cast("timestamp")))
+    return rows
 
 
-def batch_ends(rows: DataFrame, span: str = "quarter") -> list:
-    """Upper bounds of the batches that cover ``rows``: the last sync time of each calendar
-    ``span`` (a handful of values per run, so they are collected)."""
-    ends = (rows.groupBy(F.date_trunc(span, SYNCED_AT).alias("p")).agg(F.max(SYNCED_AT).alias("end"))
-            .orderBy("p").collect())
-    return [r["end"] for r in ends]
+def _quarter(day: str) -> str:
+    return day if day == UNDATED else f"{day[:4]}-{(int(day[5:7]) - 1) // 3}"
 
 
-def apply_increments(spark: SparkSession, source: DataFrame, state_path: str, mark_path: str,
-                     keys, order, prepare=lambda df: df, span: str = "quarter",
-                     max_batches: int | None = None) -> int:
-    """Merge the source rows synced after the mark into the state table, batch by batch.
+def apply_increments(spark: SparkSession, source: DataFrame, state_path: str, log_path: str,
+                     keys, order, prepare=lambda df: df, max_batches: int | None = None) -> int:
+    """Merge the source rows not yet applied into the state table, a quarter's days at a time.
 
     ``prepare`` shapes raw rows before they are stored (e.g. drops a secret).  Returns the
     number of batches applied.
     """
-    marks = HighWaterMark(spark, mark_path)
-    mark = marks.current()
-    pending = source if mark is None else source.where(F.col(SYNCED_AT) > F.lit(mark))
-    applied = 0
-    lower = mark
-    for end in batch_ends(pending, span):
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = source.where(F.col(SYNCED_AT) <= F.lit(end))
-        if lower is not None:
-            batch = batch.where(F.col(SYNCED_AT) > F.lit(lower))
-        merge_latest(spark, state_path, prepare(batch), keys, order)
-        marks.advance(end)
-        lower = end
-        applied += 1
-    return applied
+    log = AppliedDays(spark, log_path)
+    batches: dict[str, dict[str, int]] = {}
+    for day, n in log.grown(source).items():
+        batches.setdefault(_quarter(day), {})[day] = n
+    chosen = list(batches.values())[:max_batches]
+    for days in chosen:
+        merge_latest(spark, state_path, prepare(on_days(source, days)), keys, order)
+        log.record(days)
+    return len(chosen)
 
 
 def feedback_state_path(root: str) -> str:
@@ -90,7 +106,7 @@ def feedback_incremental_load(spark: SparkSession, feedback: DataFrame, root: st
     row number the latest synced version, dropped if deleted, staged like the feedback
     staging job (so exact copies appear once)."""
     path = feedback_state_path(root)
-    apply_increments(spark, feedback, path, f"{root}/incremental/feedback/marks",
+    apply_increments(spark, feedback, path, f"{root}/incremental/feedback/days",
                      keys=["_row"], order=[SYNCED_AT], max_batches=max_batches)
     state = read_state(spark, path, T.StructType(list(feedback.schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
     return STG.stg_feedback(state)
@@ -102,7 +118,7 @@ def sessions_upsert(spark: SparkSession, sessions: DataFrame, root: str,
     (deleted) ones.  The raw token is dropped before anything is stored."""
     path = f"{root}/incremental/sessions/state"
     keep = ["_id", "user_id", SYNCED_AT, DELETED]
-    apply_increments(spark, sessions, path, f"{root}/incremental/sessions/marks",
+    apply_increments(spark, sessions, path, f"{root}/incremental/sessions/days",
                      keys=["_id"], order=[SYNCED_AT], prepare=lambda df: df.select(*keep),
                      max_batches=max_batches)
     schema = T.StructType(list(sessions.select(*keep).schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
@@ -115,12 +131,11 @@ REFRESH_COLUMNS = ["account_id", "total_feedback_count", "avg_rating", "positive
                    "active_session_count", "customer_health_score", "health_tier"]
 
 
-def touched_accounts(accounts: DataFrame, feedback: DataFrame, sessions: DataFrame, since) -> DataFrame:
-    """Account ids with any account, feedback or session row synced after ``since``."""
-    after = F.col(SYNCED_AT) > F.lit(since)
-    return (accounts.where(after).select(F.col("id").alias("account_id"))
-            .unionByName(feedback.where(after).select(F.col("customer_id").alias("account_id")))
-            .unionByName(sessions.where(after).select(F.col("user_id").alias("account_id")))
+def touched_accounts(accounts: DataFrame, feedback: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Account ids with any of the account, feedback or session rows given."""
+    return (accounts.select(F.col("id").alias("account_id"))
+            .unionByName(feedback.select(F.col("customer_id").alias("account_id")))
+            .unionByName(sessions.select(F.col("user_id").alias("account_id")))
             .where(F.col("account_id").isNotNull()).distinct())
 
 
@@ -130,20 +145,19 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
 
     Touched ids select all of their rows in the three sources (semi joins before the
     aggregations), their rows are recomputed, and the stored rows of untouched accounts are
-    kept.  The refresh time recorded is the latest sync time seen, so it is a property of the
-    data, not of the wall clock.
+    kept.  Each source has its own log of applied days.
     """
     store = TableStore(spark, f"{root}/incremental/customer_360")
-    marks = HighWaterMark(spark, f"{root}/incremental/customer_360/marks")
-    since = marks.current()
-    latest = (accounts.select(SYNCED_AT).unionByName(feedback.select(SYNCED_AT))
-              .unionByName(sessions.select(SYNCED_AT)).agg(F.max(SYNCED_AT)).first()[0])
+    sources = {"accounts": accounts, "feedback": feedback, "sessions": sessions}
+    logs = {name: AppliedDays(spark, f"{root}/incremental/customer_360/days_{name}") for name in sources}
+    first = not any(log.any() for log in logs.values())
+    grown = {name: logs[name].grown(df) for name, df in sources.items()}
     stg_acc, stg_fb, stg_ss = STG.stg_accounts(accounts, as_of), STG.stg_feedback(feedback), STG.stg_sessions(sessions)
-    if since is None:
+    if first:
         fresh = M.customer_360(stg_acc, stg_feedback=stg_fb, stg_sessions=stg_ss).select(*REFRESH_COLUMNS)
         store.write("customer_360", fresh)
-    elif latest is not None and latest > since:
-        ids = touched_accounts(accounts, feedback, sessions, since)
+    elif any(grown.values()):
+        ids = touched_accounts(*(on_days(df, grown[name]) for name, df in sources.items()))
         recomputed = M.customer_360(
             stg_acc.join(ids, "account_id", "left_semi"),
             stg_feedback=stg_fb.join(ids.withColumnRenamed("account_id", "customer_id"), "customer_id", "left_semi"),
@@ -151,8 +165,9 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
         ).select(*REFRESH_COLUMNS)
         kept = store.read("customer_360").join(ids, "account_id", "left_anti")
         store.write("customer_360", kept.unionByName(recomputed))
-    if latest is not None and (since is None or latest > since):
-        marks.advance(latest)
+    for name, days in grown.items():
+        if days:
+            logs[name].record(days)
     return store.read("customer_360")
 
 

@@ -31,7 +31,7 @@ from martkit.sources.schemas import DELETED, SOURCES, SYNCED_AT
 
 
 def landing_pattern(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}*.parquet"
+    return f"{source_dir.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -192,38 +192,31 @@ def issue_current_state_stream(spark: SparkSession, source_dir: str, root: str,
     return STG.stg_issues(state.drop(BUCKET), as_of).select(*ISSUES_CURRENT_COLUMNS)
 
 
-def hourly_signins_stream(spark: SparkSession, source_dir: str, root: str, lateness: str = "30 days",
+def hourly_signins_stream(spark: SparkSession, source_dir: str, root: str,
                           trigger: str | None = None, files_per_batch: int | None = None) -> str:
     """Hourly sign-ins per user by event time (the creation second of the session id).
 
-    Each session id counts once: duplicates are dropped within the watermark, which bounds
-    the state; the watermark allows ``lateness`` for late documents.  Window counts are
-    emitted on every update and upserted, so the table holds every window however late its
-    rows came.
+    The stream keeps one row per session id in a stored table, so that an id counts once and a
+    document counts however late it lands; ``read_hourly_signins`` counts the stored ids.
     """
     table = f"{root}/streams/hourly_signins/table"
     sessions = read_stream(spark, source_dir, "sessions", files_per_batch)
-    events = (sessions.select("_id", "user_id", object_id_time("_id").alias("event_time"))
-              .where(F.col("event_time").isNotNull())
-              .withWatermark("event_time", lateness)
-              .dropDuplicates(["_id", "event_time"]))
-    windows = (events.groupBy("user_id", F.window("event_time", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("sessions"))
-               .select("user_id", F.col("w.start").alias("window_start"), "sessions"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch.select("*", F.lit(batch_id).cast("long").alias("_version")),
-                     ["user_id", "window_start"], ["_version"])
-
-    _run(windows.writeStream.outputMode("update").foreachBatch(apply)
+    events = (sessions.select("_id", "user_id", object_id_time("_id").alias("event_time"), SYNCED_AT)
+              .where(F.col("event_time").isNotNull()))
+    _run(events.writeStream.foreachBatch(upsert_sink(spark, table, ["_id"], [SYNCED_AT]))
          .option("checkpointLocation", f"{root}/streams/hourly_signins/checkpoint"), trigger)
     return table
 
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("sessions", T.LongType()), T.StructField("_version", T.LongType()),
-    T.StructField(BUCKET, T.IntegerType())])
+SIGNIN_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()), T.StructField("user_id", T.StringType()),
+    T.StructField("event_time", T.TimestampType()), T.StructField(SYNCED_AT, T.TimestampType())])
+
+
+def read_hourly_signins(spark: SparkSession, table: str) -> DataFrame:
+    return (read_state(spark, table, with_bucket(SIGNIN_SCHEMA))
+            .groupBy("user_id", F.window("event_time", "1 hour").alias("w")).agg(F.count("*").alias("sessions"))
+            .select("user_id", F.col("w.start").alias("window_start"), "sessions"))
 
 
 def source_freshness_stream(spark: SparkSession, source_dir: str, root: str, trigger: str | None = None,

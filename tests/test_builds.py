@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs import builds as JB
 from martkit.plans import builds as B
+from martkit.plans import current as CUR
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
@@ -74,6 +75,34 @@ def test_feedback_increments_survive_replay_and_restart(spark, tmp_path):
     assert set(got) == {1, 3, 4, 5} and got[1].rating == 1
 
 
+def test_rows_that_land_late_are_loaded(spark, tmp_path):
+    early = [dict(_row=1, rating=5, _loader_synced=T0 + dt.timedelta(days=9))]
+    late = [dict(_row=2, rating=4, _loader_synced=T0 + dt.timedelta(days=9)),  # the same sync time
+            dict(_row=3, rating=3, _loader_synced=T0)]  # an older one
+    root = str(tmp_path)
+    INC.feedback_incremental_load(spark, source_frame(spark, SC.FEEDBACK, early), root)
+    full = source_frame(spark, SC.FEEDBACK, early + late)
+    assert {r.feedback_row_id for r in INC.feedback_incremental_load(spark, full, root).collect()} == {1, 2, 3}
+
+
+def test_account_versions_may_land_in_any_order(spark, tmp_path):
+    newer = [dict(id="a", name="new", _loader_synced=T0 + dt.timedelta(days=9))]
+    older = [dict(id="a", name="old", _loader_synced=T0), dict(id="b", name="other", _loader_synced=T0)]
+    root = str(tmp_path)
+    CUR.stored_accounts_history(spark, source_frame(spark, SC.ACCOUNTS, newer), root)
+    full = source_frame(spark, SC.ACCOUNTS, newer + older)
+    assert CUR.stored_accounts_history(spark, full, root).count() == 3
+    assert CUR.stored_accounts_history(spark, full, root).count() == 3
+
+
+def test_deduplicated_copies_hold_no_token(spark, tmp_path):
+    secret = "made-up-token"  # invented for the test
+    rows_ = [dict(_id="a", jwt=secret, _loader_synced=T0)] * 2 + [dict(_id="a", jwt=secret + "2", _loader_synced=T0)]
+    store = TableStore(spark, str(tmp_path))
+    report = CUR.write_deduplicated(store, {"sessions": source_frame(spark, SC.SESSIONS, rows_)}).first()
+    assert (report.rows_in, report.rows_out) == (3, 2) and "jwt" not in store.read("sessions_deduplicated").columns
+
+
 def test_sessions_upsert_never_stores_the_token(spark, tmp_path):
     secret = "made-up-token-" + "x" * 30  # invented for the test
     ss = source_frame(spark, SC.SESSIONS, [

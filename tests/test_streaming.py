@@ -50,8 +50,9 @@ def test_streams_with_restart_match_batch(spark, data_root, tmp_path):
         .selectExpr("_row", "product_id", "rating", "-unix_micros(_loader_synced) as e"), ["_row"], ["e"])
     expected = {r.product_id: r.n for r in staged_first.groupBy("product_id").count().withColumnRenamed("count", "n").collect()}
     assert {p: r.reviews for p, r in counts.items()} == expected
-    hourly = JS.stream_hourly_signins(spark, landing, root=root)
-    assert hourly.count() > 0
+    hourly = JS.stream_hourly_signins(spark, landing, root=root, min_sessions=1)
+    ids = read_source(spark, sf, "sessions").where("_id is not null").select("_id").distinct().count()
+    assert hourly.agg({"sessions": "sum"}).first()[0] == ids
 
 
 def test_stream_files_per_batch(spark, data_root, tmp_path):
