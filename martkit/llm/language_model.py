@@ -25,13 +25,14 @@ from martkit.llm.words import hash_words, mix, text_slices
 
 END = np.uint64(0x454E44)
 #: Characters of training text for each file of words, and of pairs.
-WORD_FILE, PAIR_FILE = 1 << 26, 1 << 24
+WORD_FILE, PAIR_FILE = 1 << 24, 1 << 23
 #: Distinct values that a counting task holds before it sends them on.
-HELD = 1 << 20
+HELD = 1 << 19
 
 _WORDS = (("key", "u8"), ("n", "i8"))
 _PAIRS = (("key", "u8"), ("n", "i4"))
-_STATS = (("key", "u8"), ("total", "i8"), ("ones", "i4"), ("twos", "i4"), ("more", "i4"), ("before", "i4"))
+# Held for every word, so that an entry's place is the word's number.
+_STATS = (("total", "i8"), ("ones", "i4"), ("twos", "i4"), ("more", "i4"), ("before", "i4"))
 
 
 def _merged(columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -72,10 +73,11 @@ def _write(rows: DataFrame, folder: str, kinds: tuple) -> list:
     """Merge the rows of each ``file`` into a sorted array and write it; returns the files in order."""
 
     def save(key: tuple, group: pa.Table) -> pa.Table:
-        merged = _merged({name: group.column(name).to_numpy().view("u8" if name == "key" else "i8") for name, _ in kinds})
+        merged = _merged({name: group.column(name).to_numpy().view("u8" if name == "key" else "i8")
+                          for name in group.column_names if name != "file"})
         data = np.empty(len(merged["key"]), np.dtype(list(kinds)))
-        for name, values in merged.items():
-            data[name] = values
+        for name, _ in kinds:
+            data[name] = merged[name]
         number = key[0].as_py()
         counts = np.bincount(np.minimum(merged["n" if "n" in merged else "before"], 5), minlength=6)[1:]
         return pa.table({
@@ -93,23 +95,27 @@ class _Arrays:
     def __init__(self, folder: str, files: tuple, kinds: tuple):
         self.parts = [mapped(folder, name, np.dtype(list(kinds))) for name, _ in files]
         self.bases = np.cumsum([0, *(n for _, n in files)])
-        self.lows = np.array([part["key"][0] for part in self.parts], np.uint64)
+        self.lows = [part["key"][0] for part in self.parts] if "key" in dict(kinds) else None
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Places of sorted ``keys``; -1 where absent."""
         out = np.full(len(keys), -1, np.int64)
-        cuts = np.append(np.searchsorted(keys, self.lows), len(keys))
+        cuts = np.append(np.searchsorted(keys, np.array(self.lows, np.uint64)), len(keys))
         for part, base, a, b in zip(self.parts, self.bases, cuts, cuts[1:]):
+            if a == b:
+                continue
             at = np.minimum(np.searchsorted(part["key"], keys[a:b]), len(part) - 1)
             out[a:b] = np.where(part["key"][at] == keys[a:b], at + base, -1)
         return out
 
     def values(self, places: np.ndarray) -> np.ndarray:
-        """The entries at ``places``; zeros for -1."""
+        """The entries at ``places``, which ascend but for -1; zeros for -1."""
         out = np.zeros(len(places), self.parts[0].dtype)
-        file = np.where(places < 0, -1, np.searchsorted(self.bases, places, "right") - 1)
-        for k in np.unique(file[file >= 0]):
-            out[file == k] = self.parts[k][places[file == k] - self.bases[k]]
+        known = np.flatnonzero(places >= 0)
+        cuts = np.searchsorted(places[known], self.bases)
+        for part, base, a, b in zip(self.parts, self.bases, cuts, cuts[1:]):
+            if a < b:
+                out[known[a:b]] = part[places[known[a:b]] - base]
         return out
 
 
@@ -201,7 +207,7 @@ def train(docs: DataFrame) -> dict:
                 yield _dealt(_merged(both), word_files, start + 1)
 
     names = spark.createDataFrame([(name,) for name, _ in pairs], "name string").repartition(len(pairs))
-    fields = ", ".join(f"{name} long" for name, _ in _STATS)
+    fields = ", ".join(f"{name} long" for name in ("key", *dict(_STATS)))
     written = _write(names.mapInArrow(pair_statistics, f"file long, {fields}"), folder, _STATS)
     found = [sum(f.counts[k] for f in written) for k in range(5)]
     lower = _discounts(found)
@@ -223,7 +229,6 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
 
     def probabilities(number, place, bounds):
         pairs = _arrays(model["folder"], model["pairs"], _PAIRS)
-        # Every number up to the start's has its entry, so that an entry's place is its number.
         stats = _arrays(model["folder"], model["stats"], _STATS).values(np.append(number, vocabulary))
         cut, lower = np.array([0.0, *model["discounts"]]), np.array([0.0, *model["lower"]])
         after = stats["before"]
