@@ -90,12 +90,19 @@ def _fit_machine(key: tuple, table: pa.Table) -> pa.Table:
 def fit_languages(labelled: DataFrame) -> dict:
     """A model from rows of ``doc_id``, ``text`` and ``lang``; rows without text or language teach
     nothing.  The model is a small dictionary that is sent along with the tasks."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang").distinct()
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_ROWS).drop("_n"))
+    spark, place = labelled.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    known = (labelled.where("lang is not null and doc_id is not null")
+             .select("doc_id", "lang", place.alias("_place")))
+    counts = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("texts")).collect()
+    languages = sorted(r.lang for r in counts)
+    # About twice the texts needed go on to be ranked, however many a language has.
+    below = spark.createDataFrame([(r.lang, (2 * SAMPLE_ROWS << 30) // r.texts + 1) for r in counts],
+                                  "lang string, _below long")
+    order = Window.partitionBy("lang").orderBy("_place", "doc_id")
+    chosen = (known.join(F.broadcast(below), "lang").where("_place < _below").select("doc_id", "lang", "_place").distinct()
+              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_ROWS).select("doc_id", "lang"))
     sample = labelled.where("text is not null").select("doc_id", "lang", "text").join(
         F.broadcast(chosen), ["doc_id", "lang"])
-    languages = sorted(r.lang for r in chosen.select("lang").distinct().collect())
     members: dict[str, list[str]] = {}
     for lang in languages:
         members.setdefault(_FAMILY.get(lang, lang), []).append(lang)
@@ -110,7 +117,7 @@ def fit_languages(labelled: DataFrame) -> dict:
     taught = [(lang, machine, second) for lang, own in lessons.items() for machine, second in own]
     if not taught:
         return {"members": members, "machines": {}}
-    taught = labelled.sparkSession.createDataFrame(taught, "lang string, machine string, second boolean")
+    taught = spark.createDataFrame(taught, "lang string, machine string, second boolean")
     fitted = (
         sample.select("lang", "text").mapInArrow(_shares, "lang string, shares array<float>")
         .join(F.broadcast(taught), "lang")
