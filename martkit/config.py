@@ -37,17 +37,20 @@ def as_of_literal(as_of: _dt.datetime | str | None) -> str:
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and lineage cuts.
 
-    Reads ``martkit.table.root`` first, then ``spark.checkpoint.dir``, then the session's
-    warehouse folder (``spark.sql.warehouse.dir``, which a cluster places on shared storage).
-    A machine-local temporary folder is never chosen here.
+    Reads ``martkit.table.root`` first, then ``spark.checkpoint.dir``; whoever sets them
+    names storage that every executor can reach.  The session's warehouse folder comes last.
+    Its default lies on the driver's own disk, so on a cluster it is only taken if it is not
+    a folder of the local file system.
     """
-    root = (spark.conf.get(TABLE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir", None))
+    root = spark.conf.get(TABLE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or martkit.table.root) "
-            "to storage that every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir", "")
+        on_disk = "://" not in root or root.startswith("file:")
+        if not root or (on_disk and not spark.conf.get("spark.master", "local").startswith("local")):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir (or martkit.table.root) "
+                "to storage that every executor can reach"
+            )
     return root.rstrip("/")
 
 

@@ -53,7 +53,7 @@ def build_engineering_selected(spark: SparkSession, source_dir: str, as_of=None,
     store = table_store(spark, source_dir, root)
     tables = ("stg_issues", "engineering_health")
     build_id = B.run_build(store, _sources(spark, source_dir), tables, as_of)
-    results = B.declared_tests(None, store.read("engineering_health"))
+    results = B.declared_tests(None, store.read("engineering_health", build_id))
     store.write("engineering_health_tests", results, build_id, as_of_literal(as_of))
     return B.listing(store, build_id, tables)
 
@@ -62,21 +62,20 @@ def resume_build(spark: SparkSession, source_dir: str, as_of=None, build_id: str
                  root=None) -> DataFrame:
     """Finish a full build that stopped part-way, with the stopped run's clock.
 
-    Without ``build_id`` the most recent build that published some but not all ten tables
-    is resumed; when there is none, a new full build runs.
+    Without ``build_id`` the newest build that set out to write all ten tables is resumed.
+    When it has finished, or there is none, a new full build runs.
     """
     store = table_store(spark, source_dir, root)
     everything = B.STAGED + B.MARTS
-    if build_id is None:
-        counts = (store.log().where(F.col("table_name").isin(list(everything))
-                                    & F.col("build_id").startswith(B.BUILD_PREFIX))
-                  .groupBy("build_id").agg(F.count_distinct("table_name").alias("n"),
-                                           F.max("written_at").alias("t"))
-                  .where(F.col("n") < len(everything)).orderBy(F.col("t").desc()).limit(1).collect())
-        build_id = counts[0]["build_id"] if counts else None
-    clock = (store.build_clock(build_id) if build_id else None) or as_of_literal(as_of)
-    build_id = B.run_build(store, _sources(spark, source_dir), everything, clock, build_id,
-                           skip_completed=True)
+    full = store.builds().where(F.size(F.array_except(F.array(*map(F.lit, everything)), "tables")) == 0)
+    if build_id is not None:
+        full = full.where(F.col("build_id") == build_id)
+    last = full.orderBy(F.col("started_at").desc(), "build_id").first()
+    if last is not None and (build_id is not None or set(everything) - set(store.completed(last.build_id))):
+        build_id, as_of = last.build_id, last.as_of
+    elif build_id is not None:
+        raise KeyError(f"no full build {build_id!r} was started under {store.root}")
+    build_id = B.run_build(store, _sources(spark, source_dir), everything, as_of, build_id, skip_completed=True)
     return B.listing(store, build_id, everything)
 
 

@@ -7,7 +7,9 @@ staged DataFrames; the summaries fold into the same plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martkit.jobs.storage import log, publish, publish_checks
 from martkit.operators.windows import sort_ascending, sort_descending
@@ -16,9 +18,8 @@ from martkit.plans import checks as Q
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
 from martkit.plans import summaries as SUM
-from martkit.sources.reader import read_source
-from martkit.sources.schemas import SYNCED_SOURCES
-
+from martkit.sources.reader import read_source, source_path
+from martkit.sources.schemas import SOURCES, SYNCED_SOURCES
 
 
 # Lazy plans ----------------------------------------------------------------------------
@@ -134,15 +135,10 @@ def financial_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_vs_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly mart, stored, in month order; like the overview job, it keeps the
-    per-period totals in memory while writing so the lines are read once."""
-    periods = M.overview_periods(staged_financials(spark, source_dir)).persist()
-    try:
-        plan = M.revenue_vs_sentiment(M.overview_trends(periods), staged_feedback(spark, source_dir))
-        stored = publish(spark, source_dir, "revenue_vs_sentiment", plan)
-    finally:
-        periods.unpersist()
-    return sort_ascending(stored, "fiscal_month")
+    """The monthly mart, stored, in month order.  It needs the overview's totals, not its trends."""
+    periods = M.overview_periods(staged_financials(spark, source_dir))
+    plan = M.revenue_vs_sentiment(periods, staged_feedback(spark, source_dir))
+    return sort_ascending(publish(spark, source_dir, "revenue_vs_sentiment", plan), "fiscal_month")
 
 
 def engineering_health(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -205,8 +201,14 @@ def drop_stale_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check each landed source against its declared schema before a build: one finding per
-    declared column (ok, castable, missing or incompatible).  Reads Parquet metadata only."""
-    from martkit.sources.reader import source_path
-    from martkit.sources.schemas import SOURCES
-    landed = {name: spark.read.parquet(source_path(source_dir, name)).schema for name in SOURCES}
+    declared column (ok, castable, missing or incompatible).  All columns of a source that has
+    not landed are missing.  Reads Parquet metadata only."""
+    landed = {}
+    for name in SOURCES:
+        try:
+            landed[name] = spark.read.parquet(source_path(source_dir, name)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            landed[name] = StructType()
     return spark.createDataFrame(Q.validate_source_schemas(landed), Q.VALIDATION_SCHEMA)

@@ -48,10 +48,12 @@ def exact_avg(col: Column | str, scale: int, unit_scale: int = 0) -> Column:
     """Mean of non-NULL values rounded half away from zero on the exact value.
 
     ``unit_scale`` is the number of decimals of the inputs (0 for integers, 2 for values
-    such as hours with 2 decimals).  NULL when there are no values.
+    such as hours with 2 decimals).  The units are summed as 64-bit integers, which is much
+    faster than summing decimals.  NULL when there are no values.
     """
     c = _c(col)
-    units = F.sum(c.cast("decimal(38,10)") * F.lit(10 ** unit_scale))
+    scaled = c.cast(f"decimal(20,{unit_scale})") * F.lit(10 ** unit_scale) if unit_scale else c
+    units = F.sum(scaled.cast("bigint"))
     return round_ratio_double(units, F.count(c) * F.lit(10 ** unit_scale), scale)
 
 

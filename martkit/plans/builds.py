@@ -35,23 +35,21 @@ STAGING_JOBS: dict[str, tuple[str, Callable]] = {
 }
 
 
-def _mart_jobs(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
-    """Each mart built from the stored staged tables (and the overview from the store)."""
+def _mart_jobs(store: TableStore, build_id: str) -> dict[str, Callable[[], DataFrame]]:
+    """Each mart built from the tables that the same build stored, whatever other jobs have
+    published since."""
+    def read(name: str) -> DataFrame:
+        return store.read(name, build_id)
+
     return {
-        "customer_360": lambda: M.customer_360(store.read("stg_accounts"),
-                                               stg_feedback=store.read("stg_feedback"),
-                                               stg_sessions=store.read("stg_sessions")),
-        "product_feedback": lambda: M.product_feedback(store.read("stg_feedback")),
-        "financial_overview": lambda: M.financial_overview(store.read("stg_financials")),
-        "revenue_vs_sentiment": lambda: M.revenue_vs_sentiment(store.read("financial_overview"),
-                                                               store.read("stg_feedback")),
-        "engineering_health": lambda: M.engineering_health(stg_issues=store.read("stg_issues")),
+        "customer_360": lambda: M.customer_360(read("stg_accounts"), stg_feedback=read("stg_feedback"),
+                                               stg_sessions=read("stg_sessions")),
+        "product_feedback": lambda: M.product_feedback(read("stg_feedback")),
+        "revenue_vs_sentiment": lambda: M.revenue_vs_sentiment(read("financial_overview"), read("stg_feedback")),
+        "engineering_health": lambda: M.engineering_health(stg_issues=read("stg_issues")),
     }
 
 
-# Build ids start with this prefix, which tells builds apart from single-table publications.
-BUILD_PREFIX = "build-"
-
 LISTING = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
@@ -69,19 +67,22 @@ def run_build(store: TableStore, sources: Mapping[str, DataFrame], tables, as_of
     With ``skip_completed`` the tables already published by ``build_id`` are kept, so a
     stopped build is finished rather than redone.  Returns the build id.
     """
-    build_id = build_id or f"{BUILD_PREFIX}{uuid.uuid4().hex}"
     clock = as_of_literal(as_of)
-    done = store.completed(build_id) if skip_completed else {}
+    resumed = skip_completed and build_id is not None
+    build_id = build_id or uuid.uuid4().hex
+    if not resumed:
+        store.start_build(build_id, tables, clock)
+    done = store.completed(build_id) if resumed else {}
     for name in STAGED:
         if name in tables and name not in done:
             source, job = STAGING_JOBS[name]
             store.write(name, job(sources[source], clock), build_id, clock)
-    marts = _mart_jobs(store)
+    marts = _mart_jobs(store, build_id)
     for name in MARTS:
         if name in tables and name not in done:
             if name == "financial_overview":
                 # Both branches of the overview read these totals; keep them while writing.
-                periods = M.overview_periods(store.read("stg_financials")).persist()
+                periods = M.overview_periods(store.read("stg_financials", build_id)).persist()
                 try:
                     store.write(name, M.overview_trends(periods), build_id, clock)
                 finally:

@@ -33,6 +33,8 @@ ISSUES_CURRENT_COLUMNS = [
     "is_resolved", "days_to_resolve", "time_spent_hours", "synced_at",
 ]
 
+LONG_TEXTS = ["description", "environment"]
+
 
 def latest_accounts(accounts: DataFrame) -> DataFrame:
     """Latest synced raw version per account id (ties: latest modification)."""
@@ -51,8 +53,11 @@ def latest_issues(issues: DataFrame) -> DataFrame:
 
 
 def issues_current_full(issues: DataFrame, as_of=None) -> DataFrame:
-    """Every staged issue column for the latest live version of each issue id."""
-    return STG.stg_issues(latest_issues(issues), as_of)
+    """The staged issue columns, but for the long texts, of the latest live version of each issue
+    id.  No report needs these texts, so they are neither read nor shuffled."""
+    latest = latest_issues(issues.drop(*LONG_TEXTS))
+    blank = {name: F.lit(None).cast("string") for name in LONG_TEXTS}
+    return STG.stg_issues(latest.withColumns(blank), as_of).drop(*LONG_TEXTS)
 
 
 def issues_current(issues: DataFrame, as_of=None) -> DataFrame:

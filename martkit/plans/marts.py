@@ -114,14 +114,14 @@ def overview_periods(stg_financials: DataFrame) -> DataFrame:
 
 
 def overview_trends(by_period: DataFrame) -> DataFrame:
-    """Previous-row comparison, growth and running totals over the per-period totals, in
-    date order (NULL dates last, then file)."""
+    """Previous-row comparison, growth and running totals over the per-period totals, taken
+    in date order (NULL dates last, then file).  The rows themselves come in no order."""
     trended = global_lag_and_running(
         by_period, "report_date", "source_file",
         lag_cols=["total_revenue", "total_profit"], running_cols=["total_revenue", "total_profit"],
         lag_prefix="_prev_", running_prefix="_cum_")
     prev_rev, prev_profit = F.col("_prev_total_revenue"), F.col("_prev_total_profit")
-    out = trended.select(
+    return trended.select(
         "report_date", "fiscal_month", "source_file", "total_revenue", "total_expenses",
         "total_profit", "profit_margin_pct", "line_count", "any_profitable_lines",
         prev_rev.alias("prev_period_revenue"),
@@ -132,7 +132,6 @@ def overview_trends(by_period: DataFrame) -> DataFrame:
         F.col("_cum_total_revenue").cast("decimal(38,2)").alias("cumulative_revenue"),
         F.col("_cum_total_profit").cast("decimal(38,2)").alias("cumulative_profit"),
     )
-    return sort_ascending(out, "report_date", "source_file")
 
 
 def financial_overview(stg_financials: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def financial_overview(stg_financials: DataFrame) -> DataFrame:
     not share their computation, so a caller that runs the plan once may persist
     :func:`overview_periods` and pass it to :func:`overview_trends` instead.
     """
-    return overview_trends(overview_periods(stg_financials))
+    return sort_ascending(overview_trends(overview_periods(stg_financials)), "report_date", "source_file")
 
 
 def monthly_finance(overview: DataFrame) -> DataFrame:
@@ -175,7 +174,8 @@ def monthly_sentiment(stg_feedback: DataFrame) -> DataFrame:
 
 def revenue_vs_sentiment(overview: DataFrame, stg_feedback: DataFrame) -> DataFrame:
     """Monthly finance beside monthly sentiment, one row per month seen on either side;
-    a missing side stays NULL.  Both sides are aggregated to months before the join."""
+    a missing side stays NULL.  Both sides are aggregated to months before the join.
+    ``overview`` may also be the result of :func:`overview_periods`, as no trend is read."""
     joined = monthly_finance(overview).join(monthly_sentiment(stg_feedback), "fiscal_month", "full")
     out = joined.select(
         "fiscal_month", "monthly_revenue", "monthly_expenses", "monthly_profit",

@@ -85,7 +85,7 @@ def unmatched_customer_refs(stg_accounts: DataFrame, stg_feedback: DataFrame, st
     trimmed = ids.select(F.col("aid").alias("tid"))
     flagged = (unmatched
                .join(trimmed, F.trim(unmatched["customer_ref"]) == trimmed["tid"], "left")
-               .join(short, unmatched["customer_ref"] == short["sid"], "left"))
+               .join(short, F.trim(unmatched["customer_ref"]) == short["sid"], "left"))
     return flagged.select(
         "source_name", "customer_ref", "rows",
         (F.col("tid").isNotNull() | F.col("sid").isNotNull()).alias("looks_fixable"),
@@ -217,7 +217,7 @@ def feedback_quality_report(feedback: DataFrame) -> DataFrame:
                 F.count_if(r.isNotNull() & ~r.between(1, 5)).alias("out_of_range_rating"),
                 F.count_if(F.col("comment").isNotNull() & (F.trim(F.col("comment")) == "")).alias("blank_comment"),
                 F.count_if(cid.isNull()).alias("null_customer"),
-                F.count_if(cid.isNotNull() & ~cid.rlike("^[A-Za-z0-9]{18}$")).alias("malformed_customer"),
+                F.count_if(cid.isNotNull() & ~cid.rlike(r"^[A-Za-z0-9]{18}\z")).alias("malformed_customer"),
                 F.count_if(F.col("product_id").isNull()).alias("null_product"),
             ))
 
@@ -265,7 +265,7 @@ def overdue_issues_by_assignee(current_issues: DataFrame, as_of=None) -> DataFra
 
 def issue_backlog_daily(current_issues: DataFrame, as_of=None) -> DataFrame:
     """Created, resolved and open-at-end counts for every UTC day from the first creation
-    day to the day before the clock.
+    day to the day before the clock; no rows if the clock lies before the first creation.
 
     An issue is open at the end of day D when it was created on or before D and is not
     resolved by the next midnight.  An issue that is ever open contributes +1 on its
@@ -285,7 +285,7 @@ def issue_backlog_daily(current_issues: DataFrame, as_of=None) -> DataFrame:
                .groupBy(F.col("r").alias("day")).agg(F.count(F.lit(1)).alias("closed")))
     first_day = issues.agg(F.min("c").alias("d")).select("d").scalar()
     calendar = issues.sparkSession.range(1).select(
-        F.explode(F.sequence(first_day, end)).alias("day"))
+        F.explode(F.when(first_day <= end, F.sequence(first_day, end))).alias("day"))
     daily = (calendar.join(created, "day", "left").join(resolved, "day", "left").join(closing, "day", "left")
              .select("day", F.coalesce("created", F.lit(0)).cast("bigint").alias("created"),
                      F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"),

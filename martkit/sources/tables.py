@@ -27,6 +27,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
 ])
+BUILD_SCHEMA = "build_id string, as_of string, tables array<string>, started_at timestamp"
 
 
 class TableStore:
@@ -46,11 +47,11 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def current(self) -> DataFrame:
-        """One log row per table: its latest published version."""
+    def current(self, build_id: str | None = None) -> DataFrame:
+        """One log row per table: its latest published version, or the latest by ``build_id``."""
+        log = self.log() if build_id is None else self.log().where(F.col("build_id") == build_id)
         w = Window.partitionBy("table_name").orderBy(F.col("written_at").desc(), F.col("path").desc())
-        return (self.log().withColumn("_n", F.row_number().over(w))
-                .where(F.col("_n") == 1).drop("_n"))
+        return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
     def write(self, name: str, df: DataFrame, build_id: str | None = None,
               as_of: str | None = None, partition_by: list[str] | None = None) -> int:
@@ -79,15 +80,16 @@ class TableStore:
         entry.coalesce(1).write.mode("append").partitionBy("table_name").parquet(self.log_path)
         return path, rows
 
-    def path_of(self, name: str) -> str:
+    def path_of(self, name: str, build_id: str | None = None) -> str:
         # The log is partitioned by table name, so this lists only the entries of one table.
-        rows = self.current().where(F.col("table_name") == name).select("path").collect()
+        rows = self.current(build_id).where(F.col("table_name") == name).select("path").collect()
         if not rows:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
         return rows[0]["path"]
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(name))
+    def read(self, name: str, build_id: str | None = None) -> DataFrame:
+        """The current version of a table, or the one that ``build_id`` wrote."""
+        return self.spark.read.parquet(self.path_of(name, build_id))
 
     def completed(self, build_id: str) -> dict[str, int]:
         """Tables published by ``build_id`` and their row counts."""
@@ -95,11 +97,18 @@ class TableStore:
                 .select("table_name", "row_count").collect())
         return {r["table_name"]: r["row_count"] for r in rows}
 
-    def build_clock(self, build_id: str) -> str | None:
-        """The clock value a build recorded with its first published table."""
-        rows = (self.log().where(F.col("build_id") == build_id).where(F.col("as_of").isNotNull())
-                .orderBy("written_at").select("as_of").limit(1).collect())
-        return rows[0]["as_of"] if rows else None
+    def start_build(self, build_id: str, tables, as_of: str) -> None:
+        """Record which tables a build sets out to write, and its clock value."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(build_id, as_of, list(tables), now)], BUILD_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_builds")
+
+    def builds(self) -> DataFrame:
+        """One row per build that was started."""
+        try:
+            return self.spark.read.schema(BUILD_SCHEMA).parquet(f"{self.root}/_builds")
+        except AnalysisException:
+            return self.spark.createDataFrame([], BUILD_SCHEMA)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ uninterrupted run ends."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs import builds as JB
@@ -37,11 +38,15 @@ def test_resume_finishes_a_stopped_build_with_its_clock(spark, data_root, store_
     sf = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, f"{store_root}/tables")
     sources = {n: read_source(spark, sf, n) for n in SC.SYNCED_SOURCES}
-    # A run that stopped after two staged tables, with its own clock.
-    B.run_build(store, sources, ("stg_accounts", "stg_issues"), "2024-01-15 00:00:00", build_id=B.BUILD_PREFIX + "stopped")
+    # A full build that stops after its first table, as a source is missing.
+    with pytest.raises(KeyError):
+        B.run_build(store, {"accounts": sources["accounts"]}, B.STAGED + B.MARTS, "2024-01-15 00:00:00", build_id="stopped")
+    # Neither another job's newer tables nor a build of some tables may get mixed up with it.
+    store.write("stg_accounts", STG.stg_accounts(sources["accounts"], "2024-02-01 00:00:00"))
+    JB.build_engineering_selected(spark, sf, "2024-01-10 00:00:00", root=store_root)
     out = {r.table_name: r.row_count for r in JB.resume_build(spark, sf, root=store_root).collect()}
     assert len(out) == 10
-    assert set(store.completed(B.BUILD_PREFIX + "stopped")) == set(B.STAGED + B.MARTS)
+    assert set(store.completed("stopped")) == set(B.STAGED + B.MARTS)
     rebuilt = M.customer_360(STG.stg_accounts(sources["accounts"], "2024-01-15 00:00:00"),
                                stg_feedback=STG.stg_feedback(sources["feedback"]),
                                stg_sessions=STG.stg_sessions(sources["sessions"]))

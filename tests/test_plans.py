@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from martkit.jobs import core
+from martkit.jobs import core, reports
 
 
 def plan_text(df) -> str:
@@ -56,3 +56,10 @@ def test_no_single_task_or_pairing_steps(spark, sf, name):
     plan = plan_text(getattr(core, name)(spark, sf))
     for step in ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert step not in plan, step
+
+
+@pytest.mark.parametrize("name", ["issue_backlog_daily", "overdue_issues_by_assignee", "assignee_weekly_throughput",
+                                  "issue_duplicate_candidates", "approx_resolution_quantiles"])
+def test_issue_reports_do_not_read_long_texts(spark, sf, name):
+    plan = plan_text(getattr(reports, name)(spark, sf))
+    assert "description" not in plan and "environment" not in plan
