@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.llm.storage import new_folder, stored
 from martkit.llm.words import hash_words, text_slices
 
 MIN_WORDS = 25
+# A unit with more than one in HOT of all repeated occurrences is split over SPLIT parts of the join.
+HOT = 1000
+SPLIT = 256
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[10, 33, 46, 63]] = True
@@ -67,12 +71,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     units = text_units(docs)
     place = F.struct("doc_id", "copy", "unit")
-    kept = (units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-            .where("kept != last").select("digest", "kept"))
+    kept = stored(units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.count("*").alias("n"))
+                  .where("kept != last").select("digest", "kept", "n"), new_folder(docs.sparkSession, "units"))
+    # Fewer than HOT units can have that many occurrences, so their digests may be broadcast.
+    frequent = F.col("n") * HOT > (kept.agg(F.sum("n")).first()[0] or 0)
+    hot = kept.where(frequent).select("digest", F.lit(True).alias("hot"))
+    parts = kept.withColumn("part", F.explode(F.sequence(F.lit(0), F.when(frequent, SPLIT - 1).otherwise(0)))).drop("n")
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id", "copy", "unit"), F.lit(SPLIT))).otherwise(0).cast("int")
     text = Window.partitionBy("doc_id", "copy").orderBy("unit")
     # Units without a word are not counted; they don't end a run.
     return (
-        units.join(kept, "digest")
+        units.join(F.broadcast(hot), "digest", "left").withColumn("part", part)
+        .join(parts, ["digest", "part"])
         .where(~place.eqNullSafe(F.col("kept")))
         .dropDuplicates(["doc_id", "copy", "unit"])
         .withColumn("_gap", F.coalesce(F.col("start") - F.lag("end").over(text), F.lit(1)) > 0)

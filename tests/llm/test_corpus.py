@@ -190,6 +190,14 @@ def test_repeated_passages_go_and_the_first_stays(spark, docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_a_very_frequent_unit_is_found_everywhere(spark):
+    line = " ".join(f"word{i}" for i in range(30)) + "."
+    table = spark.createDataFrame([(i, f"{line}\nOnly {i}.") for i in range(400)], "doc_id long, text string")
+    found = passages.repeated_passages(table).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 400))
+    assert {(r.first_doc_id, r.start, r.words) for r in found} == {(0, 0, 30)}
+
+
 def kneser_ney(texts, scored):
     """The log10 probability of a text, by the textbook formula over dictionaries."""
     pairs, after = collections.Counter(), collections.Counter()
