@@ -4,6 +4,9 @@ loaders.  They take ``(spark, source_dir)``; tables go under ``root`` or, by def
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from martkit.config import as_of_literal
 from martkit.plans import builds as B
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
+from martkit.plans import publishing as P
 from martkit.plans import staging as STG
 from martkit.plans import summaries as SUM
 from martkit.sources.reader import read_source
@@ -79,6 +83,34 @@ def resume_build(spark: SparkSession, source_dir: str, as_of=None, build_id: str
     return B.listing(store, build_id, everything)
 
 
+def _full_build(spark, source_dir, as_of, root) -> dict[str, str]:
+    """Run a full build; return where each of its tables is stored."""
+    store = table_store(spark, source_dir, root)
+    build_id = B.run_build(store, _sources(spark, source_dir), B.STAGED + B.MARTS, as_of)
+    return {name: store.path_of(name, build_id) for name in B.STAGED + B.MARTS}
+
+
+def profile_stored_tables(spark: SparkSession, source_dir: str, as_of=None, root=None) -> DataFrame:
+    """Run a full build and describe every column of its tables; stored as column_profile."""
+    profiles = [P.column_profile(name, spark.read.parquet(path))
+                for name, path in _full_build(spark, source_dir, as_of, root).items()]
+    store = table_store(spark, source_dir, root)
+    store.write("column_profile", reduce(DataFrame.unionByName, profiles))
+    return store.read("column_profile")
+
+
+def publish_reporting_schemas(spark: SparkSession, source_dir: str, target_schema: str = "DBT_DEV",
+                              schemas: Mapping[str, str] | None = None, as_of=None, root=None) -> DataFrame:
+    """Run a full build and publish its staged relations as views and its marts as tables.
+
+    ``schemas`` names a schema of their own for chosen relations; all others lie in
+    ``target_schema``.
+    """
+    published = [P.publish_relation(spark, P.schema_of(name, target_schema, schemas or {}), name, path, name in B.STAGED)
+                 for name, path in _full_build(spark, source_dir, as_of, root).items()]
+    return reduce(DataFrame.unionByName, published)
+
+
 def run_declared_tests(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
     """The four declared column tests, stored as a table and returned."""
     results = B.declared_tests(core.product_feedback_plan(spark, source_dir),

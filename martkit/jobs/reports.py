@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs import core
-from martkit.jobs.storage import default_root, table_store
+from martkit.jobs.storage import default_root, publish, table_store
 from martkit.plans import activity as ACT
 from martkit.plans import current as CUR
+from martkit.plans import customers as CUST
 from martkit.plans import marts as M
 from martkit.plans import reports as R
 from martkit.plans import staging as STG
@@ -75,6 +76,22 @@ def engagement_vs_rating(spark: SparkSession, source_dir: str, as_of=None) -> Da
     return R.engagement_vs_rating(_c360(spark, source_dir, as_of))
 
 
+def customer_health_history(spark: SparkSession, source_dir: str, first_month: str = "2023-01", as_of=None) -> DataFrame:
+    """Month-by-month health score and tier of every current account."""
+    accounts = CUR.accounts_current(read_source(spark, source_dir, "accounts"), as_of, ["account_id", "created_at"])
+    return CUST.customer_health_history(accounts, core.staged_feedback(spark, source_dir),
+                                        core.staged_sessions(spark, source_dir), first_month, as_of)
+
+
+def repair_feedback_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The account of every feedback row, with padded and shortened ids repaired; the staged
+    feedback is stored with it as stg_feedback_repaired."""
+    repaired = CUST.repair_feedback_customers(core.staged_accounts(spark, source_dir),
+                                              core.staged_feedback(spark, source_dir))
+    stored = publish(spark, source_dir, "stg_feedback_repaired", repaired)
+    return stored.select("feedback_row_id", "customer_id", "account_id", "match")
+
+
 def unmatched_customer_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.unmatched_customer_refs(core.staged_accounts(spark, source_dir),
                                      core.staged_feedback(spark, source_dir),
