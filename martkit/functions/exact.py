@@ -41,18 +41,3 @@ def round_ratio(num: Column | str, den: Column | str, scale: int) -> Column:
 def round_ratio_double(num: Column | str, den: Column | str, scale: int) -> Column:
     """:func:`round_ratio` as a double, the type the reporting tables publish."""
     return round_ratio(num, den, scale).cast("double")
-
-
-def round_decimal(value: Column | str, scale: int) -> Column:
-    """Round an exact decimal half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(_as_col(value), scale)
-
-
-def exact_mean(values_sum: Column, values_count: Column, unit_scale: int, scale: int) -> Column:
-    """Mean of decimal values with ``unit_scale`` decimals, rounded exactly to ``scale``.
-
-    ``values_sum`` is the exact decimal sum; it is scaled to whole units first, so for
-    hours with 2 decimals pass ``unit_scale=2``.
-    """
-    units = values_sum * F.lit(10 ** unit_scale)
-    return round_ratio_double(units, values_count * F.lit(10 ** unit_scale), scale)

@@ -23,15 +23,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def cast_float(expr: Column | str) -> Column:
-    """64-bit floating point; Spark's ``float`` is 32-bit and never used."""
-    return _c(expr).cast("double")
-
-
-def cast_varchar(expr: Column | str) -> Column:
-    return _c(expr).cast("string")
-
-
 def composite_key(*cols: Column | str, sep: str = "::") -> Column:
     """Join parts into one id; NULL when any part is NULL (unlike ``concat_ws``)."""
     parts: list[Column] = []
@@ -55,11 +46,6 @@ def fold_case(col: Column | str, upper: bool = True) -> Column:
     return F.upper(_c(col)) if upper else F.lower(_c(col))
 
 
-def fill_default(col: Column | str, value) -> Column:
-    default = value if isinstance(value, Column) else F.lit(value)
-    return F.coalesce(_c(col), default)
-
-
 def safe_pct(num: Column | str, den: Column | str, scale: int) -> Column:
     """Percentage with the quotient taken in double precision, then x100, then rounded.
 
@@ -70,17 +56,6 @@ def safe_pct(num: Column | str, den: Column | str, scale: int) -> Column:
     return F.round(quotient * F.lit(100.0), scale)
 
 
-def round_to(col: Column | str, scale: int) -> Column:
-    return F.round(_c(col), scale)
-
-
-def cap(col: Column | str, limit) -> Column:
-    """Smaller of a value and a ceiling.  NULL is treated as 0 first: ``least`` skips NULLs,
-    which would otherwise award the full ceiling to a missing input."""
-    lim = limit if isinstance(limit, Column) else F.lit(limit)
-    return F.least(F.coalesce(_c(col), F.lit(0)), lim)
-
-
 def profit(revenue: Column | str, expenses: Column | str) -> Column:
     """Revenue minus expenses, with missing expenses counted as 0."""
     return _c(revenue) - F.coalesce(_c(expenses), F.lit(Decimal("0.00")))
@@ -162,16 +137,6 @@ def mask_constant(value: str = REDACTED) -> Column:
     return F.lit(value)
 
 
-def match_pattern(col: Column | str, pattern: str) -> Column:
-    """Case-insensitive SQL LIKE: ``_`` is any one character, ``%`` any run."""
-    return _c(col).ilike(pattern)
-
-
-def hex_prefix_seconds(col: Column | str, digits: int = 8) -> Column:
-    """Seconds since 1970-01-01 UTC encoded by the leading hex digits of an object id."""
-    return F.conv(F.substring(_c(col), 1, digits), 16, 10).cast("long")
-
-
 def object_id_time(col: Column | str) -> Column:
     """Creation time of a 24-hex-digit object id (its first 8 digits are Unix seconds).
 

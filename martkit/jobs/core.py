@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martkit.jobs.storage import log, publish, publish_checks
+from martkit.jobs.storage import publish, publish_checks
 from martkit.operators.windows import sort_ascending, sort_descending
 from martkit.plans import builds as B
 from martkit.plans import checks as Q
@@ -190,15 +190,6 @@ def financial_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(spark, source_dir, "stg_financials_rejects", rejects)
 
 
-def drop_stale_relations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The drop plan for the orphaned relations, one statement per relation by its type,
-    each logged as a dry run.  Pass the statements to
-    :func:`martkit.plans.checks.drop_relations` with an executor to apply them."""
-    statements = Q.drop_statements(orphan_relations(spark, source_dir))
-    Q.drop_relations(statements, execute=None, log=log.info)
-    return statements
-
-
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check each landed source against its declared schema before a build: one finding per
     declared column (ok, castable, missing or incompatible).  All columns of a source that has

@@ -1,9 +1,7 @@
-"""Row-wise cleaning operators: projection, padding, delete filters and predicates."""
+"""Row-wise cleaning: typed NULLs and delete filters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,26 +11,10 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, Column | str] | Iterable) -> DataFrame:
-    """Keep, rename, derive and order columns in one ``select``.
-
-    ``mapping`` maps each output name to a source column name or an expression.  A plain
-    iterable of names keeps those columns as they are.
-    """
-    if isinstance(mapping, Mapping):
-        return df.select(*[_c(src).alias(out) for out, src in mapping.items()])
-    return df.select(*[F.col(name) for name in mapping])
-
-
 def typed_null(dtype: T.DataType | str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def pad_columns(df: DataFrame, pads: Mapping[str, tuple[object, T.DataType | str]]) -> DataFrame:
-    """Append typed constants (often NULL) for fields the loader does not sync."""
-    return df.select("*", *[F.lit(value).cast(dtype).alias(name) for name, (value, dtype) in pads.items()])
-
-
 def not_flagged(flag: Column | str) -> Column:
     """True unless the flag is true; NULL keeps the row.
 
@@ -42,12 +24,6 @@ def not_flagged(flag: Column | str) -> Column:
     return ~_c(flag).eqNullSafe(True)
 
 
-def mask_column(df: DataFrame, col: str, as_name: str, value: str = "[REDACTED]") -> DataFrame:
-    """Replace a secret column by a constant on every row, NULL rows included.  The secret
-    is dropped without being read, so column pruning keeps it out of the scan."""
-    return df.select(*[F.col(c) for c in df.columns if c != col], F.lit(value).alias(as_name))
-
-
 def drop_soft_deleted(df: DataFrame, flag: str = "_loader_deleted") -> DataFrame:
     return df.where(not_flagged(flag))
 
@@ -58,25 +34,3 @@ def drop_deleted(df: DataFrame, *flags: str) -> DataFrame:
     for flag in flags:
         cond = not_flagged(flag) if cond is None else cond & not_flagged(flag)
     return df if cond is None else df.where(cond)
-
-
-def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    cond = None
-    for col in cols:
-        cond = F.col(col).isNotNull() if cond is None else cond & F.col(col).isNotNull()
-    return df if cond is None else df.where(cond)
-
-
-def derive_flags(df: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
-    """Store predicates as boolean columns."""
-    return df.select("*", *[pred.alias(name) for name, pred in flags.items()])
-
-
-def filter_predicate(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true under three-valued logic (NULL drops)."""
-    return df.where(predicate)
-
-
-def match_pattern(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Keep rows whose column matches a case-insensitive LIKE pattern."""
-    return df.where(F.col(col).ilike(pattern))

@@ -1,50 +1,11 @@
-"""Join operators.
-
-None of them forces a broadcast of data that grows with the input: the planner (with
-adaptive execution) picks a broadcast hash join only when runtime statistics show a side
-is small, and a sort-merge join otherwise.  The only explicit broadcast is of a global
-aggregate, which is one row by construction.
-"""
+"""Join operators."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich_left(base: DataFrame, summary: DataFrame, base_key: str, summary_key: str,
-                prefix: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
-    """Left equi-join to a one-row-per-key summary.
-
-    Summary columns come back prefixed with ``prefix`` (``<prefix>.<name>`` is reachable
-    through the alias); NULL and unmatched summary keys simply find no partner, so the base
-    keeps exactly its rows.  ``defaults`` fills chosen columns when no summary matched.
-    """
-    s = summary.alias(prefix)
-    joined = base.join(s, base[base_key] == s[summary_key], "left")
-    if defaults:
-        fills = {name: F.coalesce(F.col(f"{prefix}.{name}"), F.lit(value)) for name, value in defaults.items()}
-        joined = joined.withColumns(fills)
-    return joined
-
-
-def align_full_outer(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Full outer equi-join on one key with the key merged; a missing side stays NULL."""
-    return a.join(b, on=key, how="full")
-
-
-def attach_benchmark(df: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row.
-
-    Each benchmark column becomes a scalar subquery: it is computed once, and its value
-    is carried into the projection, with no join and no pairing of rows.
-    """
-    cols = [benchmark.select(name).scalar().alias(name) for name in benchmark.columns]
-    return df.select("*", *cols)
-
-
 def anti_join_not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
     """Rows whose ``col`` is NOT IN ``other.other_col``, with SQL's NULL semantics.
 
@@ -58,9 +19,3 @@ def anti_join_not_in(df: DataFrame, col: str, other: DataFrame, other_col: str)
     kept = df.where(F.col(col).isNotNull()).join(
         values.where(F.col("_v").isNotNull()), F.col(col) == F.col("_v"), "left_anti")
     return kept.where(~has_null)
-
-
-def exists_in(df: DataFrame, col: Column, other: DataFrame, other_col: str) -> DataFrame:
-    """Semi join: rows whose value appears in ``other``."""
-    values = other.select(F.col(other_col).alias("_v")).where(F.col("_v").isNotNull())
-    return df.join(values, col == F.col("_v"), "left_semi")

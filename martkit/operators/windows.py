@@ -1,4 +1,4 @@
-"""Ordered comparisons: previous row, deltas, growth and running totals; output sorts.
+"""Ordered comparisons: previous row, growth and running totals; output sorts.
 
 The reporting order is "date ascending, NULL dates last", with a tie-break column so that
 the previous row is always determined.  A window with no partition would pull every row
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.exact import round_ratio_double
@@ -21,20 +21,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def ordered_window(order_by: Sequence[Column | str], partition_by: Sequence[str] | None = None) -> WindowSpec:
-    w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    return w.orderBy(*[_c(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by])
-
-
-def previous_period(col: Column | str, window: WindowSpec) -> Column:
-    """Value on the previous row of the window's order; NULL on the first row."""
-    return F.lag(_c(col)).over(window)
-
-
-def period_delta(col: Column | str, window: WindowSpec) -> Column:
-    return _c(col) - F.lag(_c(col)).over(window)
-
-
 def growth_pct(current: Column | str, previous: Column | str, scale: int = 2,
                money_scale: int = 2) -> Column:
     """(current - previous) / previous x 100, rounded exactly; NULL if previous is 0 or NULL.
@@ -47,17 +33,6 @@ def growth_pct(current: Column | str, previous: Column | str, scale: int = 2,
     return round_ratio_double((cur - prev) * F.lit(100), prev, scale)
 
 
-def period_growth_pct(col: Column | str, window: WindowSpec, scale: int = 2) -> Column:
-    return growth_pct(col, F.lag(_c(col)).over(window), scale)
-
-
-def running_total(col: Column | str, order_by: Column | str,
-                  partition_by: Sequence[str] | None = None) -> Column:
-    """Cumulative sum that never resets; rows with the same order value share a total."""
-    w = ordered_window([order_by], partition_by).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(_c(col)).over(w)
-
-
 def sort_ascending(df: DataFrame, *cols: str) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
 

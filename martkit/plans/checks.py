@@ -155,34 +155,6 @@ def _castable(have: T.DataType, want: T.DataType) -> bool:
     return False
 
 
-def drop_statements(orphans: DataFrame) -> DataFrame:
-    """One DROP statement per orphaned relation, by its type (views are dropped as views,
-    base and external tables as tables), with quoted identifiers."""
-    ident = F.concat(F.lit('"'), F.regexp_replace("table_schema", '"', '""'), F.lit('"."'),
-                     F.regexp_replace("table_name", '"', '""'), F.lit('"'))
-    kind = F.when(F.upper("table_type") == "VIEW", "VIEW").otherwise("TABLE")
-    return orphans.select("table_schema", "table_name", "table_type",
-                          F.concat(F.lit("DROP "), kind, F.lit(" IF EXISTS "), ident).alias("statement"))
-
-
-def drop_relations(statements: DataFrame, execute=None, log=print) -> int:
-    """Run (or, without ``execute``, only log) each drop statement, one at a time.
-
-    Catalogue changes are issued from the driver by nature; the statements are streamed to
-    it partition by partition (``toLocalIterator``), never collected whole.  Returns the
-    number of statements handled.
-    """
-    handled = 0
-    for row in statements.select("table_type", "statement").toLocalIterator():
-        if execute is None:
-            log(f"dry run: {row['statement']}")
-        else:
-            execute(row["statement"])
-            log(f"dropped: {row['statement']}")
-        handled += 1
-    return handled
-
-
 def validate_source_schemas(landed: Mapping[str, T.StructType]) -> list[tuple]:
     """Findings for every declared column of every landed source (see
     :func:`validate_source_schema`)."""

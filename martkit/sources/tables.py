@@ -118,8 +118,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite")
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).  Rows are first
+    brought together by partition, large ones in several parts, so that few files are written."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))

@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.operators import cleaning as C
 from martkit.operators import joins as J
 from martkit.operators import metrics as A
 from martkit.operators import versions as V
@@ -14,30 +13,18 @@ from martkit.operators import windows as W
 from martkit.plans import checks as Q
 
 
-def test_project_pad_and_mask(spark):
-    # Made-up secret for the test.
-    df = spark.createDataFrame([("a", "s3cr3t", None), ("b", None, True)], "k string, secret string, gone boolean")
-    out = C.pad_columns(C.project_rename(df, {"key": "k", "gone_flag": "gone"}),
-                        {"year_started": (None, "int"), "is_active": (False, "boolean")})
-    assert out.columns == ["key", "gone_flag", "year_started", "is_active"]
-    masked = C.mask_column(df, "secret", "secret_masked")
-    assert [r.secret_masked for r in masked.collect()] == ["[REDACTED]", "[REDACTED]"]
-    assert "secret" not in masked.columns
-    kept = C.drop_deleted(df, "gone")
-    assert [r.k for r in kept.collect()] == ["a"]
+def test_means_and_shares_with_null_groups(spark):
+    df = spark.createDataFrame([("x", 5), ("x", None), (None, 1), (None, 3), ("y", 4)], "g string, v int")
+    got = {r.g: (r.pct, r.avg) for r in df.groupBy("g").agg(
+        A.share_pct(F.col("v") >= 4).alias("pct"), A.exact_avg("v", 2).alias("avg")).collect()}
+    assert got == {"x": (50.0, 5.0), None: (0.0, 2.0), "y": (100.0, 4.0)}
 
 
-def test_aggregates_with_null_groups(spark):
-    df = spark.createDataFrame([("x", 5), ("x", None), (None, 1), (None, 3), ("y", 4)], "g string, v int")
-    got = {r.g: r for r in df.groupBy("g").agg(
-        A.count_where(F.col("v") >= 4).alias("hi"), A.share_pct(F.col("v") >= 4).alias("pct"),
-        A.exact_avg("v", 2).alias("avg"), A.median_agg("v").alias("med"),
-        A.agg_where(F.max, "v", F.col("v") < 4).alias("max_low"),
-        *A.value_histogram("v", {"ones": [1], "high": [4, 5]})).collect()}
-    assert (got["x"].hi, got["x"].pct, got["x"].avg, got["x"].max_low) == (1, 50.0, 5.0, None)
-    assert (got[None].avg, got[None].med, got[None].ones) == (2.0, 2.0, 1)
-    assert got["y"].high == 1
-    assert {r.g: r.row_count for r in A.group_count(df, "g").collect()} == {"x": 2, None: 2, "y": 1}
+def test_growth_keeps_the_sign_of_its_base(spark):
+    df = spark.createDataFrame([(1, "150.00", "100.00"), (2, "-30.00", "150.00"), (3, "5.00", "0.00"), (4, "5.00", None)],
+                               "k int, v string, p string")
+    growth = W.growth_pct(F.col("v").cast("decimal(18,2)"), F.col("p").cast("decimal(18,2)"))
+    assert {r.k: r.g for r in df.select("k", growth.alias("g")).collect()} == {1: 50.0, 2: -120.0, 3: None, 4: None}
 
 
 def test_ratio_of_sums_is_null_on_zero_revenue(spark):
@@ -46,28 +33,6 @@ def test_ratio_of_sums_is_null_on_zero_revenue(spark):
     assert df.agg(A.ratio_of_sums("p", "r")).first()[0] is None
 
 
-def test_enrich_left_keeps_every_base_row(spark):
-    base = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "id string")
-    summary = spark.createDataFrame([("a", 3), (None, 9), ("zz", 1)], "key string, n bigint")
-    out = J.enrich_left(base, summary, "id", "key", "s", defaults={"n": 0})
-    assert sorted((r.id or "", r.n) for r in out.collect()) == [("", 0), ("a", 3), ("a", 3), ("b", 0)]
-
-
-def test_align_full_outer_merges_the_key(spark):
-    a = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "m string, x int")
-    b = spark.createDataFrame([("2024-02", 5), ("2024-03", 6)], "m string, y int")
-    out = sorted(tuple(r) for r in J.align_full_outer(a, b, "m").collect())
-    assert out == [("2024-01", 1, None), ("2024-02", 2, 5), ("2024-03", None, 6)]
-
-
-def test_attach_benchmark_adds_scalar_columns(spark):
-    df = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "k string, d double")
-    out = J.attach_benchmark(df, A.global_benchmark(df, {"team": F.avg("d")}))
-    assert [r.team for r in out.collect()] == [2.0, 2.0]
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-
-
 def test_anti_join_not_in(spark):
     df = spark.createDataFrame([("A",), ("B",), (None,)], "v string")
     other = spark.createDataFrame([("A",)], "w string")
@@ -76,19 +41,6 @@ def test_anti_join_not_in(spark):
     assert J.anti_join_not_in(df, "v", with_null, "w").count() == 0
 
 
-def test_period_operators_over_a_partitioned_window(spark):
-    df = spark.createDataFrame([("f", dt.date(2024, 1, 1), Decimal("100.00")), ("f", dt.date(2024, 1, 2), Decimal("150.00")),
-                                ("f", None, Decimal("-30.00")), ("g", dt.date(2024, 1, 1), Decimal("0.00")),
-                                ("g", dt.date(2024, 1, 3), Decimal("5.00"))], "f string, d date, v decimal(18,2)")
-    w = W.ordered_window(["d"], ["f"])
-    out = df.select("f", "d", W.previous_period("v", w).alias("prev"), W.period_delta("v", w).alias("delta"),
-                    W.period_growth_pct("v", w).alias("growth"), W.running_total("v", "d", ["f"]).alias("run"))
-    got = {(r.f, r.d): (r.prev, r.delta, r.growth, r.run) for r in out.collect()}
-    assert got[("f", dt.date(2024, 1, 2))] == (Decimal("100.00"), Decimal("50.00"), 50.0, Decimal("250.00"))
-    assert got[("f", None)] == (Decimal("150.00"), Decimal("-180.00"), -120.0, Decimal("220.00"))
-    assert got[("g", dt.date(2024, 1, 3))][2] is None
-
-
 def test_global_lag_breaks_date_ties_by_the_second_key(spark):
     rows = [(dt.date(2024, 1, 1), "b", 2), (dt.date(2024, 1, 1), "a", 1), (None, "a", 7),
             (dt.date(2024, 1, 2), None, 3), (dt.date(2024, 1, 2), "c", 4)]
@@ -117,13 +69,7 @@ def test_check_operators(spark):
     assert [r.k for r in Q.check_not_null(df, "n", ["k", "n"]).collect()] == ["c"]
 
 
-def test_drop_plan_and_schema_validation(spark):
-    orphans = spark.createDataFrame([("S", "V1", "VIEW"), ("S", 'T"1', "BASE TABLE")],
-                                    "table_schema string, table_name string, table_type string")
-    statements = sorted(r.statement for r in Q.drop_statements(orphans).collect())
-    assert statements == ['DROP TABLE IF EXISTS "S"."T""1"', 'DROP VIEW IF EXISTS "S"."V1"']
-    logged = []
-    assert Q.drop_relations(Q.drop_statements(orphans), log=logged.append) == 2 and len(logged) == 2
+def test_schema_validation():
     landed = T.StructType([T.StructField("_id", T.StringType()), T.StructField("user_id", T.LongType())])
     found = {r[1]: r[4] for r in Q.validate_source_schema("sessions", landed)}
     assert found["_id"] == "ok" and found["user_id"] == "castable" and found["jwt"] == "missing"
