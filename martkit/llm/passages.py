@@ -29,8 +29,8 @@ _ENDS[[10, 33, 46, 63]] = True
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``copy`` (a hash of the text), ``unit`` (its number in the text), ``start`` and ``end`` (in
-    code points), ``words`` and ``digest`` of every unit with a word."""
+    """``doc_id``, ``copy`` (a hash of the text), ``unit`` (its number among those with a word), ``start`` and
+    ``end`` (in code points), ``words`` and ``digest`` of every unit with a word."""
     ids = docs.schema["doc_id"]
     schema = (StructType([ids]).add("copy", "long").add("unit", "integer").add("start", "long").add("end", "long")
               .add("words", "integer").add("digest", "long"))
@@ -49,12 +49,12 @@ def text_units(docs: DataFrame) -> DataFrame:
             digest = sums[first[1:]] - sums[first[:-1]]
             points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             doc = np.searchsorted(offsets, bounds[:-1], "right") - 1
-            number = np.arange(len(doc)) - np.searchsorted(bounds, offsets)[doc]
             base = points[offsets[doc]]
             use = np.flatnonzero(counts)
+            number = np.arange(len(use)) - np.searchsorted(doc[use], doc[use])
             yield pa.RecordBatch.from_arrays([
                 rows.column("doc_id").take(pa.array(doc[use])), rows.column("copy").take(pa.array(doc[use])),
-                pa.array(number[use].astype(np.int32)), pa.array((points[bounds[:-1]] - base)[use]),
+                pa.array(number.astype(np.int32)), pa.array((points[bounds[:-1]] - base)[use]),
                 pa.array((points[bounds[1:]] - base)[use]), pa.array(counts[use].astype(np.int32)),
                 pa.array(digest[use].view(np.int64))], schema.names)
 
@@ -79,13 +79,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     parts = kept.withColumn("part", F.explode(F.sequence(F.lit(0), F.when(frequent, SPLIT - 1).otherwise(0)))).drop("n")
     part = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id", "copy", "unit"), F.lit(SPLIT))).otherwise(0).cast("int")
     text = Window.partitionBy("doc_id", "copy").orderBy("unit")
-    # Units without a word are not counted; they don't end a run.
+    # Units without a word have no number, so they don't end a run.
     return (
         units.join(F.broadcast(hot), "digest", "left").withColumn("part", part)
         .join(parts, ["digest", "part"])
         .where(~place.eqNullSafe(F.col("kept")))
         .dropDuplicates(["doc_id", "copy", "unit"])
-        .withColumn("_gap", F.coalesce(F.col("start") - F.lag("end").over(text), F.lit(1)) > 0)
+        .withColumn("_gap", F.coalesce(F.col("unit") - F.lag("unit").over(text), F.lit(2)) > 1)
         .withColumn("_run", F.sum(F.col("_gap").cast("int")).over(text))
         .groupBy("doc_id", "copy", "_run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),

@@ -190,6 +190,15 @@ def test_repeated_passages_go_and_the_first_stays(spark, docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_a_passage_of_short_lines_goes_whole(spark):
+    lines = "\n".join(f"Line {i} ends here.\n" for i in range(12))
+    table = spark.createDataFrame([(1, f"First words.\n{lines}"), (2, f"Other words.\n{lines}Own end.")], "doc_id long, text string")
+    found = passages.repeated_passages(table).collect()
+    assert [(r.doc_id, r.first_doc_id, r.words) for r in found] == [(2, 1, 48)]
+    rest = {r.doc_id: r.text.split() for r in passages.remove_passages(table).collect()}
+    assert rest[2] == ["Other", "words.", "Own", "end."]
+
+
 def test_a_very_frequent_unit_is_found_everywhere(spark):
     line = " ".join(f"word{i}" for i in range(30)) + "."
     table = spark.createDataFrame([(i, f"{line}\nOnly {i}.") for i in range(400)], "doc_id long, text string")
