@@ -205,13 +205,19 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     blank texts have none and are linked with nothing, so that each is a class of its own; repeated
     rows get the same answer, and a null ``doc_id`` counts as larger than any other.
     """
+    return _classes(docs).drop("first")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """``similarity_classes`` with ``first``: whether the row has the first ``doc_id`` and ``copy`` of its class
+    (null without words)."""
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "similarity")
     schema = (StructType([docs.schema["doc_id"]]).add("copy", "long").add("own", "boolean").add("size", "long")
               .add("digest", "long").add("band", "integer").add("keys", ArrayType(LongType())).add("sketch", "binary"))
     signatures = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
                         .mapInArrow(_signatures, schema), f"{folder}/signatures")
     rows = signatures.where("own").select("doc_id", "copy", "size", "digest")
-    nodes = (rows.where("size > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "copy")).alias("_doc"))
+    nodes = (rows.where("size > 0").groupBy("digest").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "copy")).alias("_doc"))
              .select("digest", "_doc.*"))
     distinct = stored(signatures.where("size > 0").select("digest", "band", "size", "keys", "sketch")
                       .dropDuplicates(["digest", "band"]), f"{folder}/distinct")
@@ -239,21 +245,27 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     more = stored(similar_links(docs, nodes, _compared(placed.join(mixed.select("key"), "key"), True)), f"{folder}/more")
     classes = connected_components(links.unionAll(more)).select(F.col("node").alias("digest"), "component")
     named = (nodes.join(classes, "digest", "left").withColumn("component", F.coalesce("component", "digest")))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    answer = named.join(least, "component").select("digest", "component_id")
+    least = named.groupBy("component").agg(F.min(F.struct("none", "doc_id", "copy")).alias("least"))
+    answer = named.join(least, "component").select(
+        "digest", F.col("least.doc_id").alias("component_id"), F.col("least.copy").alias("first_copy"))
     return (
         rows.join(answer, "digest", "left")
         .select("doc_id", "copy", F.col("size").alias("n_shingles"),
-                F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("copy") == F.col("first_copy"))).alias("first"))
     )
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of similar texts: the one with the smallest ``doc_id`` (of
-    its rows, one), with the columns that they came with.  Documents without words all stay."""
-    classes = similarity_classes(docs).where("n_shingles > 0")
-    gone = (classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).distinct())
+    """``docs`` with one row of each class of similar texts: one with the smallest ``doc_id``, with the
+    columns that it came with.  Documents without words all stay."""
+    classes = _classes(docs).where("n_shingles > 0").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "first")
+    # Stored, so that the few there are as a rule can be broadcast.
+    several = stored(classes.where("first").groupBy("_id", "_copy").agg(F.count("*").alias("n")).where("n > 1")
+                     .select("_id", "_copy"), new_folder(docs.sparkSession, "several"))
+    gone = classes.where("not first").select("_id", "_copy").distinct().unionAll(several)
     hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    return hashed.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_copy")),
-                       "left_anti").select(docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_copy"))
+    return (hashed.join(gone, same, "left_anti")
+            .unionAll(hashed.join(several, same, "left_semi").dropDuplicates(["doc_id", "_hash"]))
+            .select(docs.columns))

@@ -79,10 +79,21 @@ def test_similarity_classes_match_all_pairs(docs, rows, empty):
     assert sorted(map(tuple, found)) == want
     kept = similarity.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} - {None} == {i for i, n, c in want if i == c or n == 0}
+    stay = [r.doc_id for r in kept.collect() if r.doc_id is not None]
+    assert sorted(stay) == sorted({i for i, n, c in want if i == c or n == 0})
     assert similarity.similarity_classes(empty).count() == 0
 
 
+def test_one_row_stays_of_each_class(spark):
+    a, b, c, d = (invented(i, 80) for i in range(200, 204))
+    table = [(1, a, "x"), (1, a, "y"), (2, a, "x"), (3, b, "x"), (3, b + " end", "x"), (3, c, "x"), (None, c, "x"),
+             (None, d, "x"), (None, d, "x"), (None, d + " end", "x"), (4, "", "x"), (4, "", "x")]
+    table = spark.createDataFrame(table, "doc_id long, text string, source string")
+    for loaded in table, table.unionAll(table):
+        kept = [(r.doc_id, r.text.removesuffix(" end")) for r in similarity.one_of_each(loaded).collect() if r.text]
+        assert sorted(kept, key=str) == sorted([(1, a), (3, b), (3, c), (None, d)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i + 1, i) for i in range(60)] + [(100, 101), (101, 101)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
