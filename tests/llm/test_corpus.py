@@ -193,7 +193,7 @@ def test_repeated_passages_go_and_the_first_stays(spark, docs, empty):
     found = passages.repeated_passages(table).collect()
     assert {r.doc_id for r in found} == {2, 5} and {r.first_doc_id for r in found} == {1}
     texts = dict(table.where("doc_id = 2").collect())
-    assert texts[2][found[0].start if found[0].doc_id == 2 else found[1].start:].strip().startswith("Sentence number 1")
+    assert texts[2][found[0].start if found[0].doc_id == 2 else found[1].start:].startswith("Sentence number 0")
     kept = {(r.doc_id, r.text) for r in passages.remove_passages(table).collect()}
     assert (1, f"Début un. {passage} End.") in kept and (5, None) in kept and (5, passage) not in kept
     assert any(i == 2 and t.endswith(" And last.") and "number 5" not in t for i, t in kept)
@@ -201,13 +201,37 @@ def test_repeated_passages_go_and_the_first_stays(spark, docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("hot", [0, passages.HOT])
+def test_passages_match_all_windows(spark, rows, hot, monkeypatch):
+    monkeypatch.setattr(passages, "HOT", hot)
+    size, inside = 25, " ".join(f"Part{i}" for i in range(26))
+    table = [(r[0], r[1]) for r in rows if r[0] is not None]
+    table += [(900, f"A sentence begins {inside} and goes on."), (901, f"Another \u00e9 one has {inside} in it."), (902, "x y z " * 40)]
+    first, want = {}, []
+    for i, text in sorted(set(table), key=lambda r: r[0]):
+        words, end = WORD.findall((text or "").translate(LOWER)), None
+        for p in range(len(words) - size + 1):
+            doc, place = first.setdefault(tuple(words[p:p + size]), (i, p))
+            if doc != i or p >= place + size:
+                if end is None or p > end:
+                    want.append([i, p, doc])
+                end = p + size
+                want[-1][3:] = [words[want[-1][1]:end]]
+    texts = dict(table)
+    found = passages.repeated_passages(spark.createDataFrame(table, "doc_id long, text string").repartition(3)).collect()
+    got = [[r.doc_id, len(WORD.findall(texts[r.doc_id][:r.start])), r.first_doc_id,
+            WORD.findall(texts[r.doc_id][r.start:r.end].translate(LOWER))] for r in found]
+    assert sorted(got) == sorted(want) and {901, 902} <= {r.doc_id for r in found}
+    assert all(r.words == len(g[3]) for r, g in zip(found, got))
+
+
 def test_a_passage_of_short_lines_goes_whole(spark):
     lines = "\n".join(f"Line {i} ends here.\n" for i in range(12))
     table = spark.createDataFrame([(1, f"First words.\n{lines}"), (2, f"Other words.\n{lines}Own end.")], "doc_id long, text string")
     found = passages.repeated_passages(table).collect()
-    assert [(r.doc_id, r.first_doc_id, r.words) for r in found] == [(2, 1, 48)]
+    assert [(r.doc_id, r.first_doc_id, r.words) for r in found] == [(2, 1, 49)]
     rest = {r.doc_id: r.text.split() for r in passages.remove_passages(table).collect()}
-    assert rest[2] == ["Other", "words.", "Own", "end."]
+    assert rest[2] == ["Other", "Own", "end."]
 
 
 def test_a_very_frequent_unit_is_found_everywhere(spark):
@@ -215,7 +239,7 @@ def test_a_very_frequent_unit_is_found_everywhere(spark):
     table = spark.createDataFrame([(i, f"{line}\nOnly {i}.") for i in range(400)], "doc_id long, text string")
     found = passages.repeated_passages(table).collect()
     assert sorted(r.doc_id for r in found) == list(range(1, 400))
-    assert {(r.first_doc_id, r.start, r.words) for r in found} == {(0, 0, 30)}
+    assert {(r.first_doc_id, r.start, r.words) for r in found} == {(0, 0, 31)}
 
 
 def kneser_ney(texts, scored):
