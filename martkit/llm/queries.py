@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language_model, languages, mixing, passages, pieces, quality, similarity, tokens, urls, vectors
+from martkit.llm import (language_model, languages, manifest, mixing, passages, pieces, quality, similarity, tokens, urls,
+                         vectors, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +90,22 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and class of every embedding; the first vector of each class is kept."""
     found = vectors.near_vectors(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings on their eight leading components, scaled to variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof in a manifest of all documents, and whether a copy is still the same.
+
+    The copy has lost its line breaks wherever the checksum of ``doc_id`` is even, so that only documents
+    without one still belong to the manifest there."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.coalesce(F.expr("crc32(cast(doc_id as string)) % 2 = 0 and contains(text, '\n')"), F.lit(False))
+    copied = F.when(changed, manifest.row_digest(*fields[:-1], F.replace("text", F.lit("\n"), F.lit(""))))
+    proofs = manifest.check_proofs(manifest.prove(_table(spark, folder, "documents"), manifest.row_digest(*fields), copied))
+    digests = {"leaf": "leaf", "subroot": "subroot", "root": "root", "proof_digest": "proof_sha256", "folded": "folded_root"}
+    return proofs.select("doc_id", *[F.lower(F.hex(c)).alias(name) for c, name in digests.items()],
+                         (F.col("folded") == F.col("root")).alias("verified"))
