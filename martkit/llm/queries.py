@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (language_model, languages, manifest, mixing, passages, pieces, quality, similarity, tokens, urls,
-                         vectors, whitening)
+from martkit.llm import (language_model, languages, manifest, mixing, passages, pieces, quality, similarity, suffixes,
+                         tokens, urls, vectors, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,6 +97,12 @@ def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return whitening.whiten(_table(spark, folder, "embeddings"))
 
 
+def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings that an earlier one has."""
+    return suffixes.cut_repeated_bytes(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's digest and proof in a manifest of all documents, and whether a copy is still the same.
 
