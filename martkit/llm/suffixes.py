@@ -8,8 +8,9 @@ increasing length.  The search stops at ``MIN_BYTES``: neighbours without a mark
 
 Spark brings together what may be equal.  Each string of ``MIN_BYTES`` bytes has an anchor, the least hash of the
 shorter runs of bytes in it, and equal strings have equal anchors.  Neighbouring strings mostly share theirs and
-travel as one stretch.  Stretches whose anchor only one text has stay at home: a table of bits, counted over all
-texts, tells which these are.  With more than some 100 GB of text it fills up, and more stretches travel.
+travel as one stretch.  Stretches whose anchor only one text has stay at home: a table of the places of shared
+anchors, counted over all texts, tells which these are.  With more than some 100 GB of text its places run out, and
+more stretches travel.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ from martkit.llm.words import mix, utf8
 MIN_BYTES = 50
 # An anchor or string with more than one in HOT of all anchors is not left to a single task.
 HOT = 1000
-# The table has at most 2^MOST_BITS bits, in files of 2^FILE_BITS.
+# The table has at most 2^MOST_BITS places, in files of 2^FILE_BITS.
 MOST_BITS, FILE_BITS = 33, 23
 # Bytes looked at together.
 _PIECE, _BLOCK = 1 << 20, 1 << 18
 
 _BYTE = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+# Bytes before the content of a stretch, and the content of a span that is known to go: its end.
+_HEAD, _KNOWN = 8, 4
 
 
 def _rolled(data: np.ndarray, size: int) -> np.ndarray:
@@ -90,11 +93,12 @@ def _pieces(batches, min_bytes: int):
 
 
 def _mark(texts: DataFrame, min_bytes: int, folder: str) -> tuple[int, dict[int, str], np.ndarray, float]:
-    """Writes the table of bits, set where two texts have an anchor: its size as a power of two, its files, the
-    places of very frequent anchors, and about how many anchors there are."""
+    """Writes a table of the places, by hash, of anchors that two texts have: how many places there are as a power of
+    two, its files, the places of very frequent anchors, and about how many anchors there are.  A file that would
+    name too many places is left out; all of its places count."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     anchors = size * 2 / (min_bytes - _run_size(min_bytes) + 2)
-    bits = min(max(int(16 * anchors).bit_length(), 10), MOST_BITS)
+    bits = min(max(int(64 * anchors).bit_length(), 10), MOST_BITS)
     each = min(bits, FILE_BITS)
 
     def count(batches):
@@ -103,7 +107,8 @@ def _mark(texts: DataFrame, min_bytes: int, folder: str) -> tuple[int, dict[int,
             place = (anchor[begins] >> np.uint64(64 - bits)) << np.uint64(64 - MOST_BITS)
             place = np.unique(place | (text[begins] - text[0]).astype(np.uint64)) >> np.uint64(64 - MOST_BITS)
             files, cuts = np.unique(place >> np.uint64(each), return_index=True)
-            low = (place & np.uint64((1 << each) - 1)).astype(np.uint32)
+            # Three bytes hold FILE_BITS.
+            low = (place & np.uint64((1 << each) - 1)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(files.astype(np.int64)), pa.array([part.tobytes() for part in np.split(low, cuts[1:])], pa.binary())],
                 ["file", "places"])
@@ -111,11 +116,13 @@ def _mark(texts: DataFrame, min_bytes: int, folder: str) -> tuple[int, dict[int,
     def save(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << each, np.int64)
         for batch in batches:
-            np.add.at(counts, np.frombuffer(b"".join(batch.column("places").to_pylist()), np.uint32), 1)
-        name = write_new(folder, "anchors", [np.packbits(counts > 1).tobytes()])
+            low = np.frombuffer(b"".join(batch.column("places").to_pylist()), np.uint8).reshape(-1, 3).astype(np.int64)
+            np.add.at(counts, low @ [1, 1 << 8, 1 << 16], 1)
+        shared = np.flatnonzero(counts > 1).astype(np.int32)
+        name = write_new(folder, "anchors", [shared.tobytes()]) if len(shared) << 3 <= 1 << each else None
         hot = np.flatnonzero((counts > 1) & (counts * HOT > anchors)) + (key[0].as_py() << each)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int64()), pa.array([name]), pa.array([hot.tolist()], pa.list_(pa.int64()))],
+            [pa.array([key[0].as_py()], pa.int64()), pa.array([name], pa.string()), pa.array([hot.tolist()], pa.list_(pa.int64()))],
             ["file", "name", "hot"])
 
     found = (texts.select("text").mapInArrow(count, "file long, places binary").groupBy("file")
@@ -124,12 +131,15 @@ def _mark(texts: DataFrame, min_bytes: int, folder: str) -> tuple[int, dict[int,
 
 
 def _is_marked(place: np.ndarray, each: int, tables: dict[int, np.ndarray]) -> np.ndarray:
-    out, order = np.zeros(len(place), bool), np.argsort(place)
+    out, order = np.zeros(len(place), bool), np.argsort(place >> each, kind="stable")
     files, cuts = np.unique((place >> each)[order], return_index=True)
     for file, chosen in zip(files.tolist(), np.split(order, cuts[1:])):
-        if file in tables:
-            low = place[chosen] & ((1 << each) - 1)
-            out[chosen] = (tables[file][low >> 3] >> (7 - (low & 7)).astype(np.uint8)) & 1
+        shared = tables.get(file)
+        if shared is None:
+            out[chosen] = file in tables
+        elif len(shared):
+            low = (place[chosen] & ((1 << each) - 1)).astype(np.int32)
+            out[chosen] = shared[np.minimum(np.searchsorted(shared, low), len(shared) - 1)] == low
     return out
 
 
@@ -192,6 +202,26 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, least
     return marked[:-1]
 
 
+def _packed(copy: np.ndarray, start: np.ndarray, sizes: np.ndarray, content: np.ndarray) -> pa.Array:
+    """One value for each stretch, as shuffled rows take less room with few columns: its text's hash, its start, and
+    then ``sizes`` bytes of ``content``."""
+    head = np.stack([copy, start], axis=1).astype("<i4").view(np.uint8).reshape(-1, _HEAD)
+    ends = np.append(0, np.cumsum(sizes + _HEAD))
+    out = np.empty(ends[-1], np.uint8)
+    out[ends[:-1, None] + np.arange(_HEAD)] = head
+    out[_ranges(ends[:-1] + _HEAD, sizes)] = content
+    return pa.Array.from_buffers(pa.binary(), len(copy), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(out)])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_packed`` was given, with the offsets of the contents in place of their sizes."""
+    _, offsets, data = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64)
+    data, sizes = np.frombuffer(data, np.uint8), np.diff(offsets) - _HEAD
+    copy, start = data[offsets[:-1, None] + np.arange(_HEAD)].view("<i4").T
+    return copy, start.astype(np.int64), np.append(0, np.cumsum(sizes)), data[_ranges(offsets[:-1] + _HEAD, sizes)]
+
+
 def _compare(min_bytes: int):
     """Spans to remove, from stretches of bytes sorted by ``key``."""
 
@@ -199,7 +229,7 @@ def _compare(min_bytes: int):
         """For each row, the first one with the same bytes and key."""
         sizes = np.diff(offsets)
         power = np.cumprod(np.full(sizes.max() + 1, _BASE, np.uint64))
-        digest = mix(np.add.reduceat(_BYTE[data] * power[_ranges(np.zeros(len(sizes), np.int64), sizes)], offsets[:-1])) ^ key.view(np.uint64)
+        digest = mix(np.add.reduceat(_BYTE[data] * power[_ranges(np.zeros(len(sizes), np.int64), sizes)], offsets[:-1])) ^ mix(key.astype(np.uint64))
         _, first, group = np.unique(digest, return_index=True, return_inverse=True)
         first = first[group]
         same = sizes == sizes[first]
@@ -211,11 +241,8 @@ def _compare(min_bytes: int):
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        doc_id, packed = (table.column(c).chunk(0) for c in ("doc_id", "bytes"))
-        key, copy, start = (table.column(c).to_numpy() for c in ("key", "copy", "start"))
-        _, offsets, data = packed.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64)
-        data, offsets = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+        doc_id, key = table.column("doc_id").chunk(0), table.column("key").to_numpy()
+        copy, start, offsets, data = _unpacked(table.column("stretch").chunk(0))
         sizes = np.diff(offsets)
         age = pc.rank(doc_id, null_placement="at_start", tiebreaker="min").to_numpy().astype(np.int64)
         rep = distinct(data, offsets, key)
@@ -252,11 +279,13 @@ def _compare(min_bytes: int):
     def run(batches):
         held, size = [], 0
         for batch in batches:
-            known = pc.is_null(batch.column("bytes"))
+            known = pc.equal(pc.binary_length(batch.column("stretch")), _HEAD + _KNOWN)
             done = batch.filter(known)
             if done.num_rows:
-                yield pa.RecordBatch.from_arrays([done.column(c) for c in ("doc_id", "copy", "start", "end")],
-                                                 ["doc_id", "copy", "start", "end"])
+                copy, start, _, end = _unpacked(done.column("stretch"))
+                yield pa.RecordBatch.from_arrays(
+                    [done.column("doc_id"), pa.array(copy), pa.array(start), pa.array(end.view("<i4").astype(np.int64))],
+                    ["doc_id", "copy", "start", "end"])
             batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
@@ -266,12 +295,12 @@ def _compare(min_bytes: int):
                 cut = int(np.searchsorted(key, held[-1].column("key")[-1].as_py(), "right"))
                 held.append(batch.slice(0, cut))
                 if cut == len(key):
-                    size += batch.column("bytes").nbytes
+                    size += batch.column("stretch").nbytes
                     continue
                 yield spans(pa.Table.from_batches(held))
                 held, size, batch = [], 0, batch.slice(cut)
             held.append(batch)
-            size += batch.column("bytes").nbytes
+            size += batch.column("stretch").nbytes
         if held:
             yield spans(pa.Table.from_batches(held))
 
@@ -283,8 +312,10 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     ``copy`` (a hash of the text) and ``spans``, a list of ``start`` and ``end`` in bytes of UTF-8, end excluded.
 
     Spans are in order and don't touch.  Texts without one have no row.  Texts with the same ``doc_id`` leave each
-    other alone; a null ``doc_id`` is the smallest.
+    other alone; a null ``doc_id`` is the smallest.  ``min_bytes`` is 8 at least.
     """
+    if min_bytes < 8:
+        raise ValueError("min_bytes must be 8 or more")
     folder = new_folder(docs.sparkSession, "suffixes")
     texts, ids = docs.select("doc_id", F.hash("text").alias("copy"), "text"), docs.schema["doc_id"]
     bits, files, hot, anchors = _mark(texts, min_bytes, folder)
@@ -317,7 +348,7 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     eldest = [known[k].first.doc_id for k in turn]
 
     def deal(batches):
-        tables = {file: mapped(folder, name, np.uint8) for file, name in files.items()}
+        tables = {file: name and mapped(folder, name, np.int32) for file, name in files.items()}
         for rows, data, text, at, start, anchor, begins in _pieces(batches, min_bytes):
             lead = np.flatnonzero(begins)
             place = (anchor[lead] >> np.uint64(64 - bits)).astype(np.int64)
@@ -343,20 +374,18 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 found.append((use, use, digest))
             first, end, key = (np.concatenate(part) for part in zip(*found))
             sizes = at[end] - at[first] + min_bytes
-            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data[_ranges(at[first], sizes)].tobytes())])
             cut = np.ones(len(sure), bool)
             cut[1:] = (np.diff(sure) != 1) | (np.diff(text[sure]) != 0)
-            low = sure[cut]
-            high = sure[np.append(np.flatnonzero(cut)[1:], len(sure)) - 1] if len(sure) else sure
+            low, high = sure[cut], sure[np.append(cut[1:], True)] if len(sure) else sure
             both = np.concatenate([first, low])
+            content = np.concatenate([data[_ranges(at[first], sizes)], (start[high] + min_bytes).astype("<i4").view(np.uint8)])
+            key = np.concatenate([key, mix(copy[text[low]].astype(np.uint64) + anchor[low])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key, anchor[low] + mix(copy[text[low]].astype(np.uint64))]).view(np.int64)),
-                 doc_id.take(pa.array(text[both])), pa.array(copy[text[both]]), pa.array(start[both]),
-                 pa.array(np.concatenate([start[end], start[high]]) + min_bytes),
-                 pa.concat_arrays([packed, pa.nulls(len(low), pa.binary())])], ["key", "doc_id", "copy", "start", "end", "bytes"])
+                [pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), doc_id.take(pa.array(text[both])),
+                 _packed(copy[text[both]], start[both], np.append(sizes, np.full(len(low), _KNOWN)), content)],
+                ["key", "doc_id", "stretch"])
 
-    dealt = StructType().add("key", "long").add(ids).add("copy", "integer").add("start", "long").add("end", "long").add("bytes", "binary")
+    dealt = StructType().add("key", "integer").add(ids).add("stretch", "binary")
     spans = StructType([ids]).add("copy", "integer").add("start", "long").add("end", "long")
 
     def join(batches):
