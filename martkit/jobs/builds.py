@@ -10,15 +10,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.config import as_of_literal
+from martkit.config import as_of_literal, use_utc
 from martkit.plans import builds as B
+from martkit.plans import differences as D
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
 from martkit.plans import publishing as P
 from martkit.plans import staging as STG
 from martkit.plans import summaries as SUM
 from martkit.sources.reader import read_source
-from martkit.sources.schemas import SYNCED_SOURCES
+from martkit.sources.schemas import SYNCED_AT, SYNCED_SOURCES
+from martkit.sources.tables import TableStore
 from martkit.jobs import core
 from martkit.jobs.storage import default_root, table_store
 
@@ -161,3 +163,25 @@ def partitioned_mart_write(spark: SparkSession, source_dir: str, root=None) -> D
     return INC.partitioned_staging(spark, STG.stg_feedback(read_source(spark, source_dir, "feedback")),
                                    STG.stg_sessions(read_source(spark, source_dir, "sessions")),
                                    root or default_root(spark, source_dir))
+
+
+def compare_builds(store: TableStore, before: str, after: str, tables=B.STAGED + B.MARTS) -> DataFrame:
+    """Store the rows that differ between two builds, as ``<table>_differences``, and count them per table."""
+    parts = []
+    for name in tables:
+        sizes, rows = D.changed_rows(store.read(name, before), store.read(name, after))
+        path, _ = store.write_version(f"{name}_differences", rows, count=False)
+        only = store.spark.read.parquet(path).agg(*[
+            F.coalesce(F.sum(F.when(F.col("_build") == side, F.col("_copies"))), F.lit(0)).alias(f"only_{side}") for side in ("before", "after")])
+        parts.append(sizes.select(F.lit(name).alias("table_name"), "*", *[only.select(c).scalar().alias(c) for c in only.columns]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def build_differences(spark: SparkSession, source_dir: str, split: str = "2024-02-01 00:00:00", as_of=None, root=None) -> DataFrame:
+    """What the rows synced since ``split`` change in each table: builds everything without them and with them, in a
+    store of its own, stores the differing rows and returns their number per table."""
+    use_utc(spark)
+    store, sources = TableStore(spark, f"{root or default_root(spark, source_dir)}/compared"), _sources(spark, source_dir)
+    earlier = {name: df.where(F.col(SYNCED_AT) < F.to_timestamp(F.lit(split))) for name, df in sources.items()}
+    builds = [B.run_build(store, rows, B.STAGED + B.MARTS, as_of) for rows in (earlier, sources)]
+    return compare_builds(store, *builds)

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.config import use_utc
 from martkit.jobs.storage import default_root
 from martkit.operators.merge import read_state
 from martkit.streaming import streams as ST
+from martkit.streaming.bursts import session_bursts_stream
 
 
 def stream_stage_sessions(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
@@ -40,3 +42,9 @@ def stream_hourly_signins(spark: SparkSession, source_dir: str, min_sessions: in
 def stream_source_freshness(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
     table = ST.source_freshness_stream(spark, source_dir, root or default_root(spark, source_dir))
     return read_state(spark, table, ST.FRESHNESS_SCHEMA).select("source_name", "latest_synced_at", "row_count")
+
+
+def stream_session_bursts(spark: SparkSession, source_dir: str, gap_seconds: int = 1800, root=None) -> DataFrame:
+    """Runs of two or more sign-ins by one user, each less than the gap after the one before."""
+    use_utc(spark)
+    return session_bursts_stream(spark, source_dir, root or default_root(spark, source_dir), gap_seconds)

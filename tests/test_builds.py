@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.jobs import builds as JB
 from martkit.plans import builds as B
 from martkit.plans import current as CUR
+from martkit.plans import differences as D
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
@@ -154,3 +155,22 @@ def test_secret_leak_scan_finds_embedded_tokens(spark):
                                (f"prefix {token} suffix",), (token,), (token[:-1],)], "c string")
     leaks = {(r.table_name, r.column_name): r.leaks for r in B.secret_leaks({"t": t}, secrets).collect()}
     assert leaks == {("t", "c"): 2}
+
+
+def test_differences_pair_off_repeated_rows(spark):
+    schema = "a int, b string, c double"
+    before = spark.createDataFrame([(1, "x", 0.1), (1, "x", 0.1), (1, "x", 0.1), (2, None, None), (3, "y", 1.0)], schema)
+    after = spark.createDataFrame([(1, "x", 0.1 + 1e-9), (1, "x", 0.1), (2, None, None), (3, "Y", 1.0), (4, "z", -0.0)], schema)
+    sizes, changed = D.changed_rows(before, after)
+    assert tuple(sizes.first()) == (5, 5)
+    assert sorted((r.a, r.b, r._build, r._copies) for r in changed.collect()) == [
+        (1, "x", "before", 1), (3, "Y", "after", 1), (3, "y", "before", 1), (4, "z", "after", 1)]
+    assert D.changed_rows(before, before)[1].isEmpty()
+
+
+def test_differences_of_two_builds_add_up(spark, data_root, store_root):
+    found = {r.table_name: r for r in JB.build_differences(spark, os.path.join(data_root, "odd"), "2023-10-01 00:00:00").collect()}
+    assert len(found) == 10
+    for r in found.values():
+        assert r.rows_before - r.only_before == r.rows_after - r.only_after
+    assert found["stg_sessions"].only_before == 0 < found["stg_sessions"].only_after

@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from martkit.jobs import builds, core, reports, streams
+from martkit.jobs import analysis, builds, core, reports, streams
 from martkit.plans.expected import expected_names, expected_sql
 from tests.support import assert_same_rows
 
-JOB_MODULES = [core, reports, builds, streams]
+JOB_MODULES = [core, reports, analysis, builds, streams]
 
 
 def _job(name):

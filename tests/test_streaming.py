@@ -1,6 +1,7 @@
 """Streaming jobs over files that land in several arrivals, out of order and with a
 restart in between, end where the batch jobs end."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from martkit.jobs import core, reports
 from martkit.plans import current as CUR
 from martkit.sources.reader import read_source
 from martkit.streaming import streams as ST
+from martkit.streaming.bursts import join_runs
 from martkit.jobs import streams as JS
 from tests.support import normalise
 
@@ -93,3 +95,24 @@ def test_product_counts_move_when_an_earlier_version_arrives_late(spark, tmp_pat
     out = {r.product_id: (r.reviews, r.rated, r.rating_sum, r.positive)
            for r in JS.stream_product_feedback_counts(spark, landing, root).collect()}
     assert out == {"A": (1, 1, 2, 0), "B": (1, 1, 4, 1), None: (1, 0, 0, 0)}
+
+
+def test_bursts_don_t_depend_on_the_order_of_arrival(spark, data_root, tmp_path):
+    """Parts landed in any order, with restarts and some rows twice, end with the same runs as one arrival."""
+    found = []
+    for k, arrivals in enumerate(([[0, 1, 2, 3]], [[3, 1], [2, 0]])):
+        landing = str(tmp_path / f"landing{k}")
+        os.makedirs(landing)
+        for order in arrivals:
+            land(data_root, landing, "sessions", 4, order)
+            bursts = JS.stream_session_bursts(spark, landing, root=str(tmp_path / f"state{k}"))
+        found.append(rows(bursts))
+    assert found[0] == found[1] and found[0]
+
+
+def test_late_sign_in_joins_two_runs(spark):
+    t = dt.datetime(2024, 1, 1, 23, 40)
+    runs = [("u", t + dt.timedelta(minutes=a), t + dt.timedelta(minutes=b), n) for a, b, n in
+            [(0, 10, 3), (35, 35, 1), (65, 70, 2), (99, 99, 1)]] + [(None, t, t, 1)]
+    joined = join_runs(spark.createDataFrame(runs, "user_id string, burst_start timestamp, burst_end timestamp, signins long"), 1800)
+    assert sorted((str(r.user_id), r.signins) for r in joined.collect()) == [("None", 1), ("u", 3), ("u", 4)]
