@@ -97,7 +97,8 @@ def leading_components(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     """The ``count`` largest eigenvalues of a symmetric matrix, falling, and their unit eigenvectors as columns."""
     diagonal, side, reflections = tridiagonal(matrix)
     values = leading_eigenvalues(diagonal, side, count)
-    scale = max(np.max(np.abs(values)), np.finfo(float).tiny)
+    # Any axes will do for a matrix of zeros.
+    scale = np.max(np.abs(values)) if np.max(np.abs(values)) > 1e-150 else 1.0
     least, near = np.finfo(float).eps * scale, 1e-3 * scale
     vectors, dice = np.zeros((len(diagonal), count)), np.random.default_rng(7)
     for k, value in enumerate(values):
