@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.config import ensure_checkpoint_dir
+
 # Rows are dealt into this many parts by hash; parts with equal digests are not looked at again.
 PARTS = 1 << 16
 
@@ -32,7 +34,8 @@ def changed_rows(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFr
     old, new = (df.select(*comparable(df.select(columns)))
                 .withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int"))
                 .withColumn("_hash", F.xxhash64(F.lit("second"), *columns)) for df in (before, after))
-    parts = _digests(old, "before").join(_digests(new, "after"), "_part", "full")
+    ensure_checkpoint_dir(after.sparkSession)
+    parts = _digests(old, "before").join(_digests(new, "after"), "_part", "full").checkpoint()
     sizes = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"rows_{c}") for c in ("before", "after")])
     # At most PARTS small numbers, so a broadcast is safe.
     changed = F.broadcast(parts.where("not (before <=> after and before_digest <=> after_digest)").select("_part"))
