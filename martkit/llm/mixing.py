@@ -1,19 +1,19 @@
 """Mixing sources to target weights, as a join of fixed-length token blocks by index.
 
-The words of each source are packed end to end into blocks of fixed length.  A source that is to
-give more words than it has is read several times over; each reading visits its blocks in a
-pseudorandom order of its own, and the last one stops where the target is reached.  Every block
-drawn falls on one of the output shards at random, so the source counts of the shards are
-multinomial draws whose totals meet the targets.
-
-Positions and orders are running totals over hash groups: totals of the groups first, then within
-each group, so that no task holds a whole source.  Only built-in functions are used, and all
-draws come from hashes: a rerun gives the same mix.
+The words of each source are packed end to end into blocks of fixed length.  Each source has as many slots as
+blocks are needed to reach its target, and a multinomial draw deals them over the output shards.  The slots are
+numbered, shard by shard, and a pseudorandom permutation of the source's own turns the number of a slot into the
+number of a block, with which the blocks are joined.  A source that is to give more words than it has is read
+several times over, in another order each time.
+
+Positions are running totals over hash groups: totals of the groups first, then within each group, so that no task
+holds a whole source.  Only built-in functions are used, and all draws come from hashes of what the rows hold: a
+rerun gives the same mix, however the rows are spread over files and tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.storage import new_folder, stored
@@ -23,17 +23,21 @@ SHARDS = 64
 GROUPS = 1024
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
+# Steps of the permutation, and slots listed in one row.
+STEPS = 24
+LISTED = 1 << 16
 LIMIT = 2
 
 
 def _running_total(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one among those with the same
-    ``keys``, in an order given by a hash of ``order`` (and ``order`` itself where hashes tie)."""
+    ``keys``, in an order given by a hash of ``order`` (and ``order`` itself where hashes tie).  ``_row`` only
+    tells apart rows that are equal in all of it."""
     df = df.withColumn("_hash", F.xxhash64(*keys, *order)).withColumn("_group", F.pmod("_hash", F.lit(GROUPS)))
     before = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     groups = (df.groupBy(*keys, "_group").agg(F.sum(value).alias("_sum"))
               .withColumn("_base", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum"))
-    within = (Window.partitionBy(*keys, "_group").orderBy("_hash", *order)
+    within = (Window.partitionBy(*keys, "_group").orderBy("_hash", *order, "_row")
               .rowsBetween(Window.unboundedPreceding, -1))
     right = groups.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("_group").alias("_g"), "_base")
     same = F.col("_group") == F.col("_g")
@@ -75,19 +79,19 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, limi
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` (the number of words of ``text``; null: 0) and ``_row`` of every
-    row, stored, so that the texts are read once.  ``_row`` numbers the rows as they are read."""
+    """``doc_id``, ``source``, ``size`` (the number of words of ``text``; null: 0), ``content`` (a hash of the text) and
+    ``_row`` of every row, stored, so that the texts are read once.  ``_row`` numbers the rows as they are read."""
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     rows = docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"),
-                       F.monotonically_increasing_id().alias("_row"))
+                       F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("_row"))
     return stored(rows, new_folder(docs.sparkSession, "sizes"))
 
 
 def packed(rows: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The part of each document in each block: ``source``, ``block``, ``doc_id``, ``_row``,
     ``first`` (its first word in the block), ``n`` (words) and ``opening`` (whether the document begins here).  A document without words has none."""
-    placed = _running_total(rows.where("size > 0").select("source", "doc_id", "_row", "size"),
-                            ["source"], ["doc_id", "_row"], "size", "start")
+    placed = _running_total(rows.where("size > 0").select("source", "doc_id", "content", "_row", "size"),
+                            ["source"], ["doc_id", "content"], "size", "start")
     return (
         placed.withColumn("block", F.explode(F.expr(
             f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
@@ -98,23 +102,52 @@ def packed(rows: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
 
 
-def draw_blocks(parts: DataFrame, targets: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """The blocks that the mix takes: ``source``, ``block``, ``reading`` (0, 1, ...), ``words`` (how
-    many, from the block's start) and ``shard``."""
-    blocks = parts.groupBy("source", "block").agg(F.sum("n").alias("size"))
-    wanted = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    readings = (
-        blocks.join(wanted, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("reading", F.explode(F.expr("sequence(0L, cast(floor(target / source_size) as bigint))")))
-        .withColumn("seed", F.lit(seed))
-        .drop("_source")
-    )
+def _permuted(slot: Column, size: Column, key: list[Column], back: bool = False) -> Column:
+    """The place of ``slot`` in a pseudorandom permutation of the numbers below ``size``, or with ``back`` the slot of a
+    place.  Each step pairs every number with another one and swaps some of the pairs; steps undo themselves."""
+    steps = F.sequence(F.lit(STEPS if back else 1), F.lit(1 if back else STEPS))
+
+    def swap(x: Column, step: Column) -> Column:
+        other = F.pmod(F.xxhash64(*key, step) % size - x, size)
+        return F.when(F.xxhash64(*key, step, F.greatest(x, other)) % 2 == 0, x).otherwise(other)
+
+    return F.aggregate(steps, slot.cast("long"), swap)
+
+
+def _listed(df: DataFrame, first: str, count: str, name: str) -> DataFrame:
+    """One row for each of the ``count`` numbers from ``first`` on; long lists are made in many tasks."""
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"({count} - 1) div {LISTED}"))).alias("_part")
+    end = F.expr(f"{first} + least({count}, (_part + 1) * {LISTED}) - 1")
+    parts = df.where(F.col(count) > 0).select("*", part)
+    return (parts.repartition(*df.columns, "_part")
+            .select("*", F.explode(F.sequence(F.expr(f"{first} + _part * {LISTED}"), end)).alias(name)).drop("_part"))
+
+
+def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """The blocks that the mix takes: ``source``, ``block``, ``reading`` (0, 1, ...), ``words`` (how many, from the
+    block's start) and ``shard``."""
+    # Enough slots for the target even if the source's last block, which may be short, comes first.
+    sources = targets.where("source_size > 0").select(
+        "source", "source_size", F.round("target").cast("long").alias("wanted"),
+        F.expr(f"(source_size - 1) div {block_words} + 1").alias("blocks"), F.lit(0).cast("long").alias("none"),
+    ).withColumn("slots", F.expr(
+        f"wanted div source_size * blocks + least(blocks, (wanted % source_size + {2 * block_words - 1}) div {block_words})"))
+    # How many slots of each source fall to each shard: one draw for each slot.
+    shard = F.pmod(F.xxhash64(F.lit(seed), "source", "draw"), F.lit(shards)).alias("shard")
+    columns = ["source", "source_size", "wanted", "blocks"]
+    counts = _listed(sources, "none", "slots", "draw").groupBy(*columns, shard).agg(F.count("*").alias("count"))
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    slots = _listed(counts.withColumn("first", F.coalesce(F.sum("count").over(earlier), F.lit(0))), "first", "count", "number")
+
+    slots = slots.withColumns({"reading": F.expr("number div blocks"), "slot": F.expr("number % blocks")})
+    key, last = [F.lit(seed), F.col("source"), F.col("reading")], F.col("blocks") - 1
+    missing = F.expr(f"blocks * {block_words} - source_size")
     return (
-        _running_total(readings, ["source", "reading"], ["seed", "block"], "size", "before")
-        .withColumn("words", F.expr("least(size, cast(round(target) as bigint) - reading * source_size - before)"))
-        .where("words > 0")
-        .select("source", "block", "reading", "words",
-                F.pmod(F.xxhash64("seed", "source", "reading", "block", F.lit("shard")), F.lit(shards)).alias("shard"))
+        slots.withColumns({"block": _permuted(F.col("slot"), F.col("blocks"), key), "short": _permuted(last, F.col("blocks"), key, back=True)})
+        .withColumn("before", F.col("slot") * block_words - F.when(F.col("short") < F.col("slot"), missing).otherwise(0))
+        .withColumn("size", block_words - F.when(F.col("block") == last, missing).otherwise(0))
+        .withColumn("words", F.expr("least(size, wanted - reading * source_size - before)"))
+        .where("words > 0").select("source", "block", "reading", "words", "shard")
     )
 
 
@@ -128,7 +161,7 @@ def mixture(rows: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARD
     """
     targets = source_targets(rows)
     parts = packed(rows, block_words)
-    drawn = draw_blocks(parts, targets, shards, seed)
+    drawn = draw_blocks(targets, block_words, shards, seed)
     left = drawn.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "reading", "words", "shard")
     passages = (
         parts.join(left, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
@@ -161,5 +194,5 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     numbered twice."""
     passages, _ = mixture(sized(docs), block_words, seed=seed)
     copies = passages.where("opening").select(F.col("_row").alias("_copy"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(copies, F.col("_row") == F.col("_copy")).drop("_row", "_copy"))
+    return (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row"))
+            .join(copies, F.col("_row") == F.col("_copy")).select("doc.*"))

@@ -32,7 +32,7 @@ from martkit.llm.words import text_slices
 
 END = 0
 _BLANK, _SPACE = re.compile(r" (?:\s|\Z)"), re.compile(r" (?=\S)")
-#: Words that a worker remembers; it starts afresh beyond.
+#: Words that a worker remembers; beyond, it forgets those that it saw once.
 REMEMBERED = 400_000
 
 
@@ -65,16 +65,24 @@ class WordRuns:
 
     def __init__(self, kind: np.dtype, encode):
         self.kind, self.encode = kind, encode
-        self._forget()
+        self.words, self.ids, self.bounds = _Words(), np.empty(0, self.kind), np.zeros(1, np.int64)
+        self.again = np.zeros(REMEMBERED, bool)
 
     def _forget(self):
-        self.words, self.ids, self.bounds = _Words(), np.empty(0, self.kind), np.zeros(1, np.int64)
+        """Keeps the words that came up again, unless these are most of them."""
+        kept = np.flatnonzero(self.again[:len(self.bounds) - 1])
+        kept = kept[:0] if 2 * len(kept) > REMEMBERED else kept
+        words, self.words = list(self.words), _Words()
+        self.words.update((words[k], number) for number, k in enumerate(kept.tolist()))
+        sizes = np.diff(self.bounds)[kept]
+        self.ids, self.bounds = _gather(self.ids, self.bounds[kept], sizes), np.append(0, np.cumsum(sizes))
+        self.again[:] = False
 
     def look_up(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """All token numbers, and how many each text has."""
         if len(self.words) > REMEMBERED:
             self._forget()
-        codes = []
+        codes, known = [], len(self.words)
         for words in texts:
             codes += map(self.words.__getitem__, words)
         if self.words.new:
@@ -82,6 +90,7 @@ class WordRuns:
             self.ids = np.concatenate([self.ids, *(np.asarray(run, self.kind) for run in runs)])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(run) for run in runs], dtype=np.int64)])
         codes = np.array(codes, np.int64)
+        self.again[codes[codes < min(known, REMEMBERED)]] = True
         sizes = self.bounds[codes + 1] - self.bounds[codes]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ends = np.cumsum([0, *map(len, texts)])
@@ -93,12 +102,15 @@ class Encoder:
 
     Such a tokenizer begins a new piece at every space before a visible character, so a text's tokens
     are those of the words cut there.  New words are encoded as one long text and told apart by the
-    number of bytes that each token stands for.
+    number of bytes that each token stands for.  Markers such as the one for the end of a text have a token of their
+    own, and the text on either side is encoded on its own.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.markers = {t.content: number for number, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.marker = re.compile("(" + "|".join(map(re.escape, sorted(self.markers, key=len, reverse=True))) + ")")
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
@@ -106,20 +118,30 @@ class Encoder:
         self.runs = WordRuns(self.type, self._encode_words)
 
     def _encode_words(self, new: list) -> list[np.ndarray]:
-        first = [w[0] for w in new if isinstance(w, tuple)]
+        first = [w[0] for w in new if isinstance(w, tuple) and len(w) == 1]
         later = [" " + w for w in new if isinstance(w, str)]
         ids = np.array(self.tokenizer.encode("".join(later), add_special_tokens=False).ids, self.type)
         ends = np.cumsum([len(w.encode()) for w in later], dtype=np.int64)
         cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "left") + 1
         runs = iter(self.tokenizer.encode_batch_fast(first, add_special_tokens=False))
         places = zip(np.concatenate([[0], cuts]).tolist(), cuts.tolist())
-        return [np.array(next(runs).ids, self.type) if isinstance(w, tuple) else ids[slice(*next(places))] for w in new]
+        return [ids[slice(*next(places))] if isinstance(w, str) else np.array([self.markers[w[0]]] if len(w) == 2 else next(runs).ids, self.type)
+                for w in new]
+
+    def _cut(self, text: str) -> list:
+        words = _SPACE.split(text) if _BLANK.search(text) else text.split(" ")
+        words[0] = (words[0],)  # has no space before it
+        return words
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token numbers, and how many each text has."""
-        cut = [_SPACE.split(text) if _BLANK.search(text) else text.split(" ") for text in texts]
-        for words in cut:
-            words[0] = (words[0],)  # has no space before it
+        cut = []
+        for text in texts:
+            if any(marker in text for marker in self.markers):
+                parts = self.marker.split(text)
+                cut.append([word for k, part in enumerate(parts) for word in ([(part, "marker")] if k % 2 else self._cut(part))])
+            else:
+                cut.append(self._cut(text))
         return self.runs.look_up(cut)
 
 
