@@ -266,14 +266,14 @@ def remove_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "_spans"))
     # What stays lies between the end of one span and the start of the next.
     rest = F.expr(
-        "concat(array_join(transform(_spans, (s, i) -> substr(text,"
+        "concat(array_join(transform(_spans, (s, i) -> substr(doc.text,"
         " int(if(i = 0, 0, get(_spans, i - 1).end)) + 1,"
         " int(s.start - if(i = 0, 0, get(_spans, i - 1).end)))), ''),"
-        " substr(text, int(element_at(_spans, -1).end) + 1))")
+        " substr(doc.text, int(element_at(_spans, -1).end) + 1))")
     return (
-        docs.withColumn("_hash", F.xxhash64("text"))
-        .join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_copy")), "left")
-        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest))
-        .where("_spans is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-        .select(docs.columns)
+        docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
+        .join(spans, F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_copy")), "left")
+        .withColumn("rest", F.when(F.col("_spans").isNull(), F.col("doc.text")).otherwise(rest))
+        .where("_spans is null or rest rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+        .select(*[F.col("rest").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
     )

@@ -264,8 +264,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     several = stored(classes.where("first").groupBy("_id", "_copy").agg(F.count("*").alias("n")).where("n > 1")
                      .select("_id", "_copy"), new_folder(docs.sparkSession, "several"))
     gone = classes.where("not first").select("_id", "_copy").distinct().unionAll(several)
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_copy"))
+    # Rows travel whole in one column, whatever their columns are called.
+    hashed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("hash"))
+    same = F.col("own_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_copy"))
     return (hashed.join(gone, same, "left_anti")
-            .unionAll(hashed.join(several, same, "left_semi").dropDuplicates(["doc_id", "_hash"]))
-            .select(docs.columns))
+            .unionAll(hashed.join(several, same, "left_semi").dropDuplicates(["own_id", "hash"]))
+            .select("doc.*"))
