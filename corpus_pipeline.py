@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.llm import languages, mixing, passages, pieces, similarity
 from martkit.llm.storage import new_folder, stored
@@ -16,9 +17,11 @@ from martkit.llm.storage import new_folder, stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be recognised; the others get the language found."""
-    columns = [c if c != "lang" else "lang_pred as lang" for c in docs.columns]
-    found = languages.identify(docs, languages.fit_languages(docs))
-    return found.where(f"lang_pred != '{languages.UNKNOWN}'").selectExpr(*columns)
+    # Columns that have the names of the findings are set aside meanwhile.
+    aside = {c: f"own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = languages.identify(docs.withColumnsRenamed(aside), languages.fit_languages(docs))
+    return found.where(f"lang_pred != '{languages.UNKNOWN}'").select(
+        *[F.col("lang_pred" if c == "lang" else aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
