@@ -13,17 +13,18 @@ BLOCK = 2000
 PLACE = ["key", "i", "j"]
 
 
-def in_blocks(members: DataFrame, node: str) -> DataFrame:
+def in_blocks(members: DataFrame, node: str, across: bool = True) -> DataFrame:
     """Deals the rows of ``members`` (``key``, the group's size ``members``, and ``node``) out so that every two
     members of a group meet in one run of rows with the same ``key``, ``i`` and ``j``.
 
     A group of up to ``BLOCK`` rows is one run.  A larger one is cut into blocks by hash, and each pair
-    of blocks is a run: the work is split over tasks, and none holds more than two blocks.
+    of blocks is a run: the work is split over tasks, and none holds more than two blocks.  Without
+    ``across``, each block is a run of its own, and no row is copied.
     """
     blocks = F.expr(f"cast(ceil(members / {BLOCK}) as int)")
     return (
         members.withColumn("block", F.pmod(F.hash(node), blocks))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)) if across else F.col("block"))
         .withColumn("i", F.least("block", "_other")).withColumn("j", F.greatest("block", "_other"))
         .drop("_other", "members")
         .repartition(*PLACE).sortWithinPartitions(*PLACE)

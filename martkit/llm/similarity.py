@@ -17,14 +17,17 @@ only with members that are not connected to them yet, so that no group is expand
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from martkit.llm.blocks import in_blocks, runs
+from martkit.llm.blocks import BLOCK, in_blocks, runs
 from martkit.llm.components import connected_components
+from martkit.llm.filters import maybe_among
 from martkit.llm.storage import new_folder, stored
 from martkit.llm.words import hash_words, mix, shingle_sets, text_slices
 
@@ -110,23 +113,55 @@ def _allowed(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _compare_groups(connected: bool):
-    """Candidate pairs ``a``, ``b`` from rows dealt out by ``in_blocks``."""
+def _read(group: pa.Table):
+    """The members of a group in the order of their digests: that order, digests, sizes, sketches, and the
+    rate at which these sample."""
+    node = group.column("digest").to_numpy()
+    order = np.argsort(node)
+    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+    return (order, node[order], group.column("size").to_numpy()[order], sketch[order],
+            _RATE[group.column("band")[0].as_py()])
+
+
+def _with_centre(batches):
+    """The pairs of each run's central member, ``a``, with itself and with all that may be similar to it."""
+    for group in runs(batches):
+        _, node, size, sketch, rate = _read(group)
+        bits = np.unpackbits(sketch.view(np.uint8), axis=1)
+        centre = np.packbits(bits.mean(0) > 0.5).view(np.uint64)
+        middle = int(np.bitwise_count(sketch ^ centre).sum(1).argmin())
+        others = np.delete(np.arange(len(node)), middle)
+        others = np.append(others[_near(sketch, size, middle, others, rate)], middle)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(others), group.column("key")[0].as_py())), pa.array(np.full(len(others), node[middle])),
+             pa.array(node[others])], ["key", "a", "b"])
+
+
+def _central_pairs(members: DataFrame, folder: str) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of the members of each group with a central one.
+
+    A large group is cut into blocks with a central member each, and these are the next, much smaller
+    group, until one block holds all: no member is copied for each block."""
+    largest, level, found = members.agg(F.max("members")).first()[0] or 0, 0, []
+    while True:
+        pairs = in_blocks(members, "digest", across=False).mapInArrow(_with_centre, "key long, a long, b long")
+        found.append(stored(pairs, f"{folder}/central-{level}"))
+        if largest <= BLOCK:
+            break
+        centres = found[-1].where("a = b").select("key", F.col("a").alias("digest"))
+        members = (members.where(F.col("members") > BLOCK).join(centres, ["key", "digest"])
+                   .withColumn("members", F.expr(f"cast(ceil(members / {BLOCK}) as bigint)")))
+        largest, level = -(-largest // BLOCK), level + 1
+    return reduce(DataFrame.unionAll, found).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _across_components(batches):
+    """Candidate pairs ``a``, ``b`` of members that aren't connected yet, from runs of ``in_blocks``."""
 
     def pairs_of(group: pa.Table):
-        node = group.column("digest").to_numpy()
-        order = np.argsort(node)
-        node, size = node[order], group.column("size").to_numpy()[order]
-        read = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind).reshape(len(node), -1)[order]
-        sketch, parts = read("sketch", np.uint64), read("parts", np.uint32)
-        rate, place = _RATE[group.column("band")[0].as_py()], group.column("place")[0].as_py()
-        if not connected:
-            bits = np.unpackbits(sketch.view(np.uint8), axis=1)
-            centre = np.packbits(bits.mean(0) > 0.5).view(np.uint64)
-            middle = int(np.bitwise_count(sketch ^ centre).sum(1).argmin())
-            others = np.delete(np.arange(len(node)), middle)
-            others = others[_near(sketch, size, middle, others, rate)]
-            return np.full(len(others), node[middle]), node[others]
+        order, node, size, sketch, rate = _read(group)
+        parts = np.frombuffer(b"".join(group.column("parts").to_pylist()), np.uint32).reshape(len(node), -1)[order]
+        place = group.column("place")[0].as_py()
         component, block = group.column("component").to_numpy()[order], group.column("block").to_numpy()[order]
         cross = group.column("i")[0].as_py() != group.column("j")[0].as_py()
         names, counts = np.unique(component, return_counts=True)
@@ -143,12 +178,9 @@ def _compare_groups(connected: bool):
             found.append((np.full(len(others), node[i]), node[others]))
         return tuple(map(np.concatenate, zip(*found))) if found else (node[:0], node[:0])
 
-    def compare(batches):
-        for group in runs(batches):
-            a, b = pairs_of(group)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    return compare
+    for group in runs(batches):
+        a, b = pairs_of(group)
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
 def _sets(batches):
@@ -168,20 +200,25 @@ def _verify(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of set digests whose sets are similar.  ``nodes`` names a document for each."""
+def similar_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """The pairs ``a``, ``b`` of set digests whose sets are similar.  ``nodes`` names a document for each.
+
+    Only texts that occur in a pair are shuffled, and the set of each is built once."""
+    pairs = stored(pairs.distinct(), f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    texts = nodes.join(wanted, "digest").select(F.col("digest"), F.col("doc_id").alias("_id"), "copy")
-    sets = (
-        docs.select("doc_id", "text").withColumn("_hash", F.xxhash64("text"))
+    texts = stored(nodes.join(wanted, "digest").select("digest", F.col("doc_id").alias("_id"), "copy"), f"{folder}/texts")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
+    sets = stored(
+        maybe_among(hashed, "_hash", texts.select("copy"))
         .join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("copy")))
-        .dropDuplicates(["digest"]).select("digest", "text").mapInArrow(_sets, "digest long, elements binary")
-    )
-    return (
+        .dropDuplicates(["digest"]).select("digest", "text").mapInArrow(_sets, "digest long, elements binary"),
+        f"{folder}/sets")
+    similar = (
         pairs.join(sets.select(F.col("digest").alias("a"), F.col("elements").alias("x")), "a")
         .join(sets.select(F.col("digest").alias("b"), F.col("elements").alias("y")), "b")
         .select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
     )
+    return stored(similar, f"{folder}/similar")
 
 
 def _members(groups: DataFrame, keyed: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -193,10 +230,6 @@ def _members(groups: DataFrame, keyed: DataFrame, signatures: DataFrame) -> Data
     )
 
 
-def _compared(members: DataFrame, connected: bool) -> DataFrame:
-    return in_blocks(members, "digest").mapInArrow(_compare_groups(connected), "a long, b long").distinct()
-
-
 def similarity_classes(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``copy`` (a hash of the text),
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links between similar texts.
@@ -238,11 +271,12 @@ def _classes(docs: DataFrame) -> DataFrame:
                                        F.col("size").alias(f"size_{name}")), [node, "band"])
     few = few.mapInArrow(_allowed, "a long, b long")
     members = stored(_members(groups.where(F.col("members") > SMALL_GROUP), keyed, distinct), f"{folder}/members")
-    links = stored(similar_links(docs, nodes, few.unionAll(_compared(members, False)).distinct()), f"{folder}/links")
+    links = similar_links(docs, nodes, few.unionAll(_central_pairs(members, folder)), f"{folder}/links")
     classes = connected_components(links).select(F.col("node").alias("digest"), "component")
     placed = members.join(classes, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x != _y")
-    more = stored(similar_links(docs, nodes, _compared(placed.join(mixed.select("key"), "key"), True)), f"{folder}/more")
+    apart = in_blocks(placed.join(mixed.select("key"), "key"), "digest").mapInArrow(_across_components, "a long, b long")
+    more = similar_links(docs, nodes, apart, f"{folder}/more")
     classes = connected_components(links.unionAll(more)).select(F.col("node").alias("digest"), "component")
     named = (nodes.join(classes, "digest", "left").withColumn("component", F.coalesce("component", "digest")))
     least = named.groupBy("component").agg(F.min(F.struct("none", "doc_id", "copy")).alias("least"))

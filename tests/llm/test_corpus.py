@@ -8,10 +8,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from martkit.llm import language_model, languages, mixing, passages, pieces, quality, similarity, tokens, urls, vectors
+from martkit.llm import (blocks, filters, language_model, languages, mixing, passages, pieces, quality, similarity, tokens, urls,
+                         vectors)
 from martkit.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -94,6 +96,27 @@ def test_one_row_stays_of_each_class(spark):
         assert sorted(kept, key=str) == sorted([(1, a), (3, b), (3, c), (None, d)], key=str)
 
 
+def test_groups_larger_than_a_block_stay_one_class(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 7)
+    monkeypatch.setattr(similarity, "BLOCK", 7)
+    base = invented(55, 400).split()
+    near = [" ".join([*base[:i], f"new{i}", *base[i + 1:]]) for i in range(0, 400, 4)]
+    table = [(i, text) for i, text in enumerate(near + [invented(i, 90) for i in range(300, 310)])]
+    found = similarity.similarity_classes(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 100 else i for i, _ in table}
+
+
+def test_rows_that_a_join_needs_pass_the_bitmaps(spark):
+    rows = spark.range(20000).select("id", F.xxhash64("id").alias("hash"), F.lit("x").alias("_bits"))
+    rows = rows.unionAll(spark.createDataFrame([(-1, None, "x"), (-2, 0, "x"), (-3, -1, "x")], "id long, hash long, _bits string"))
+    wanted = rows.where("id % 100 = 7 or id < 0").select("hash")
+    passed = filters.maybe_among(rows, "hash", wanted)
+    ids = {r.id for r in passed.collect()}
+    assert passed.columns == rows.columns
+    assert ids >= {i for i in range(7, 20000, 100)} | {-2, -3} and -1 not in ids and len(ids) < 230
+    assert filters.maybe_among(rows, "hash", wanted.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i + 1, i) for i in range(60)] + [(100, 101), (101, 101)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
