@@ -4,7 +4,7 @@ loaders.  They take ``(spark, source_dir)``; tables go under ``root`` or, by def
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martkit.config import as_of_literal, use_utc
 from martkit.plans import builds as B
 from martkit.plans import differences as D
+from martkit.plans import erasure as E
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
 from martkit.plans import publishing as P
@@ -185,3 +186,15 @@ def build_differences(spark: SparkSession, source_dir: str, split: str = "2024-0
     earlier = {name: df.where(F.col(SYNCED_AT) < F.to_timestamp(F.lit(split))) for name, df in sources.items()}
     builds = [B.run_build(store, rows, B.STAGED + B.MARTS, as_of) for rows in (earlier, sources)]
     return compare_builds(store, *builds)
+
+
+def forget_customers(spark: SparkSession, source_dir: str, customers: Iterable[str] | None = None, as_of=None,
+                     root=None) -> DataFrame:
+    """Run a full build and erase customers from its ten tables: those with the given account ids, or by
+    default all whose latest version is deleted in the CRM.  Returns each table's rows before and after."""
+    use_utc(spark)
+    store, sources, clock = table_store(spark, source_dir, root), _sources(spark, source_dir), as_of_literal(as_of)
+    gone = (E.deleted_customers(sources["accounts"]) if customers is None
+            else spark.createDataFrame([(c,) for c in customers], "account_id string"))
+    build_id = B.run_build(store, sources, B.STAGED + B.MARTS, clock)
+    return E.forget_customers(store, build_id, sources["accounts"], gone, clock)

@@ -145,7 +145,8 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
 
     Touched ids select all of their rows in the three sources (semi joins before the
     aggregations), their rows are recomputed, and the stored rows of untouched accounts are
-    kept.  Each source has its own log of applied days.
+    kept.  The table is stored with all columns of the mart; the main figures are returned.
+    Each source has its own log of applied days.
     """
     store = TableStore(spark, f"{root}/incremental/customer_360")
     sources = {"accounts": accounts, "feedback": feedback, "sessions": sessions}
@@ -154,7 +155,7 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
     grown = {name: logs[name].grown(df) for name, df in sources.items()}
     stg_acc, stg_fb, stg_ss = STG.stg_accounts(accounts, as_of), STG.stg_feedback(feedback), STG.stg_sessions(sessions)
     if first:
-        fresh = M.customer_360(stg_acc, stg_feedback=stg_fb, stg_sessions=stg_ss).select(*REFRESH_COLUMNS)
+        fresh = M.customer_360(stg_acc, stg_feedback=stg_fb, stg_sessions=stg_ss)
         store.write("customer_360", fresh)
     elif any(grown.values()):
         ids = touched_accounts(*(on_days(df, grown[name]) for name, df in sources.items()))
@@ -162,13 +163,13 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
             stg_acc.join(ids, "account_id", "left_semi"),
             stg_feedback=stg_fb.join(ids.withColumnRenamed("account_id", "customer_id"), "customer_id", "left_semi"),
             stg_sessions=stg_ss.join(ids.withColumnRenamed("account_id", "user_id"), "user_id", "left_semi"),
-        ).select(*REFRESH_COLUMNS)
+        )
         kept = store.read("customer_360").join(ids, "account_id", "left_anti")
         store.write("customer_360", kept.unionByName(recomputed))
     for name, days in grown.items():
         if days:
             logs[name].record(days)
-    return store.read("customer_360")
+    return store.read("customer_360").select(*REFRESH_COLUMNS)
 
 
 def partitioned_staging(spark: SparkSession, stg_feedback: DataFrame, stg_sessions: DataFrame,

@@ -11,6 +11,7 @@ from martkit.jobs import builds as JB
 from martkit.plans import builds as B
 from martkit.plans import current as CUR
 from martkit.plans import differences as D
+from martkit.plans import erasure as ER
 from martkit.plans import incremental as INC
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
@@ -130,8 +131,49 @@ def test_customer_360_refresh_equals_a_rebuild(spark, data_root, tmp_path):
     INC.customer_360_refresh(spark, acc.where(cut), fbk.where(cut), ses.where(cut), root)
     refreshed = INC.customer_360_refresh(spark, acc, fbk, ses, root)
     rebuilt = M.customer_360(STG.stg_accounts(acc), stg_feedback=STG.stg_feedback(fbk),
-                             stg_sessions=STG.stg_sessions(ses)).select(*INC.REFRESH_COLUMNS)
-    assert rows(refreshed) == rows(rebuilt)
+                             stg_sessions=STG.stg_sessions(ses))
+    assert rows(refreshed) == rows(rebuilt.select(*INC.REFRESH_COLUMNS))
+    stored = TableStore(spark, f"{root}/incremental/customer_360").read("customer_360")
+    assert stored.columns == rebuilt.columns and rows(stored) == rows(rebuilt)
+
+
+def test_forgotten_customers_are_in_no_table(spark, data_root, store_root):
+    sf = os.path.join(data_root, "odd")
+    accounts = read_source(spark, sf, "accounts")
+    gone = ER.deleted_customers(accounts)
+    ids = {r.account_id for r in gone.collect()}
+    live = {r.account_id for r in CUR.accounts_current(accounts).collect()}
+    assert ids and ids == {r.id for r in accounts.where("id is not null").collect()} - live
+    report = {r.table_name: (r.rows_before, r.rows_after) for r in JB.forget_customers(spark, sf, root=store_root).collect()}
+    assert set(report) == set(B.STAGED + B.MARTS)
+    store = TableStore(spark, f"{store_root}/tables")
+    build_id = store.builds().where(F.array_contains("tables", "stg_accounts")).first().build_id
+    tables = {name: store.read(name, build_id) for name in report}
+    assert {name: t.count() for name, t in tables.items()} == {name: after for name, (_, after) in report.items()}
+    for t in tables.values():
+        for column in {"account_id", "parent_account_id", "customer_id", "user_id"} & set(t.columns):
+            assert not ids & {r[0] for r in t.select(column).distinct().collect()}
+    users = [r.user_id for r in STG.stg_sessions(read_source(spark, sf, "sessions")).collect()]
+    assert report["stg_sessions"] == (len(users), sum(u not in ids for u in users))
+    rebuilt = M.customer_360(tables["stg_accounts"], stg_feedback=tables["stg_feedback"], stg_sessions=tables["stg_sessions"])
+    assert rows(tables["customer_360"]) == rows(rebuilt)
+    again = ER.forget_customers(store, build_id, accounts, gone).collect()
+    assert all(r.rows_before == r.rows_after == report[r.table_name][1] for r in again)
+
+
+def test_padded_and_shortened_ids_are_forgotten(spark):
+    ids = ["AAAAAAAAAAAAAAA001", "BBBBBBBBBBBBBBB001", "aaaaaaaaaaaaaaa001"]
+    known = spark.createDataFrame([(i,) for i in ids], "account_id string")
+    staged = {
+        "stg_accounts": spark.createDataFrame([(ids[1], ids[0]), (ids[2], ids[1]), (None, None)], "account_id string, parent_account_id string"),
+        "stg_feedback": spark.createDataFrame(enumerate([ids[0], f" {ids[0]} ", ids[0][:15], ids[1], ids[2], None, "", "never"]),
+                                              "feedback_row_id long, customer_id string"),
+        "stg_sessions": spark.createDataFrame([(ids[0],), (ids[1],), (None,)], "user_id string"),
+    }
+    kept = ER.without_customers(staged, known, spark.createDataFrame([(ids[0],), ("never",), (None,)], "account_id string"))
+    assert rows(kept["stg_accounts"]) == normalise([(ids[1], None), (ids[2], ids[1]), (None, None)])
+    assert {r.feedback_row_id for r in kept["stg_feedback"].collect()} == {3, 4, 5, 6}
+    assert rows(kept["stg_sessions"]) == normalise([(ids[1],), (None,)])
 
 
 def test_partitioned_write_replaces_only_present_months(spark, tmp_path):
