@@ -55,7 +55,8 @@ def mapped(folder: str, name: str, dtype) -> np.ndarray:
     """The file as a read-only memory-mapped array.
 
     A shared folder that is mounted is mapped in place.  From an object store the file is first
-    copied to an unnamed temporary file, which the system frees when the process ends.
+    copied to an unnamed temporary file, which the system frees when the process ends.  The file is
+    closed once it is mapped, so that the limit of open files doesn't bound the number of arrays.
     """
     system, path = file_system(folder)
     if isinstance(system, fs.LocalFileSystem):
@@ -69,4 +70,4 @@ def mapped(folder: str, name: str, dtype) -> np.ndarray:
     with source:
         if not os.fstat(source.fileno()).st_size:
             return np.empty(0, dtype)
-        return np.frombuffer(mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ), dtype)
+        return np.frombuffer(mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), dtype)

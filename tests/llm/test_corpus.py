@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import resource
 import zlib
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from martkit.llm import (blocks, filters, language_model, languages, mixing, passages, pieces, quality, similarity, tokens, urls,
-                         vectors)
+from martkit.llm import (blocks, filters, language_model, languages, mixing, passages, pieces, quality, similarity, storage, tokens,
+                         urls, vectors)
 from martkit.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +118,17 @@ def test_rows_that_a_join_needs_pass_the_bitmaps(spark):
     assert filters.maybe_among(rows, "hash", wanted.limit(0)).count() == 0
 
 
+def test_more_arrays_are_mapped_than_files_may_be_open(tmp_path):
+    names = [storage.write_new(str(tmp_path), str(i), [np.array([i], "i8").tobytes()]) for i in range(300)]
+    soft, hard = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (max(map(int, os.listdir("/proc/self/fd"))) + 50, hard))
+    try:
+        arrays = [storage.mapped(str(tmp_path), name, np.int64) for name in names]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, (soft, hard))
+    assert [int(a[0]) for a in arrays] == list(range(300))
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i + 1, i) for i in range(60)] + [(100, 101), (101, 101)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
