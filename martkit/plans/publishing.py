@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # 2 ** SKETCH_BITS registers keep the error of distinct counts near 1 %.
 SKETCH_BITS = 14
+# The comment that published relations carry.
+PUBLISHED = "Published by martkit"
 
 
 def column_profile(name: str, table: DataFrame) -> DataFrame:
@@ -37,19 +39,22 @@ def publish_relation(spark: SparkSession, schema: str, name: str, path: str, as_
     """Make the stored table at ``path`` readable as ``schema.name`` and return how many rows its
     readers get.
 
-    Tables are external: publishing again points the name to other files and removes none.  A
-    table that owns its files is somebody else's and is left alone, with an error.
+    Tables are external: publishing again points the name to other files and removes none.  What
+    was published carries a comment that says so.  Any other relation of that name, and any table
+    that owns its files, is somebody else's and is left alone, with an error.
     """
     relation, files = _quoted(schema, name), _quoted("parquet", path)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
+    if spark.catalog.tableExists(relation):
+        present = spark.catalog.getTable(relation)
+        if present.description != PUBLISHED or present.tableType != ("VIEW" if as_view else "EXTERNAL"):
+            raise ValueError(f"{relation} exists and was not published by this job")
+        if not as_view:
+            spark.sql(f"DROP TABLE {relation}")
     if as_view:
-        spark.sql(f"CREATE OR REPLACE VIEW {relation} AS SELECT * FROM {files}")
+        spark.sql(f"CREATE OR REPLACE VIEW {relation} COMMENT '{PUBLISHED}' AS SELECT * FROM {files}")
     else:
-        if spark.catalog.tableExists(relation):
-            if spark.catalog.getTable(relation).tableType != "EXTERNAL":
-                raise ValueError(f"{relation} exists and was not published by this job")
-            spark.sql(f"DROP TABLE {relation}")
-        spark.catalog.createTable(relation, path=path, source="parquet")
+        spark.catalog.createTable(relation, path=path, source="parquet", description=PUBLISHED)
     return spark.table(relation).agg(F.count("*").alias("row_count")).select(
         F.lit(schema).alias("table_schema"), F.lit(name).alias("table_name"),
         F.lit("VIEW" if as_view else "BASE TABLE").alias("table_type"), "row_count")

@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+
 from martkit.jobs import builds
 from martkit.plans.customers import repair_feedback_customers
+from martkit.plans.publishing import publish_relation
 
 
 def test_profile_counts_match_exact_ones(spark, data_root, store_root):
@@ -34,6 +37,22 @@ def test_relations_are_published_again_in_place(spark, data_root, store_root):
     assert "jwt" not in spark.table("reports.stg_sessions").columns
 
 
+def test_relations_of_others_are_left_alone(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    spark.range(3).write.parquet(path)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS shared")
+    spark.catalog.createTable("shared.others_table", path=path, source="parquet")
+    spark.sql(f"CREATE VIEW shared.others_view AS SELECT * FROM parquet.`{path}`")
+    for as_view, kind in ((False, "table"), (True, "view")):
+        with pytest.raises(ValueError, match="not published"):
+            publish_relation(spark, "shared", f"others_{kind}", path, as_view)
+        assert spark.table(f"shared.others_{kind}").count() == 3
+        for _ in range(2):
+            assert publish_relation(spark, "shared", f"own_{kind}", path, as_view).first().row_count == 3
+        with pytest.raises(ValueError, match="not published"):
+            publish_relation(spark, "shared", f"own_{kind}", path, not as_view)
+
+
 def test_short_ids_must_name_one_account(spark):
     # Made-up ids: two accounts share their first 15 characters.
     accounts = spark.createDataFrame([("A" * 15 + "xyz",), ("B" * 15 + "one",), ("B" * 15 + "two",), ("A" * 15 + "xyz",), (None,)],
