@@ -19,7 +19,7 @@ log = logging.getLogger("martkit.jobs")
 
 
 # Version of the layout of stored state; state written under another layout is not read.
-STATE_FORMAT = "v4"
+STATE_FORMAT = "v5"
 
 
 def default_root(spark: SparkSession, source_dir: str) -> str:

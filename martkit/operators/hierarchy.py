@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martkit.config import ensure_checkpoint_dir
 
 
-def resolve_roots(nodes: DataFrame, node_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:
     """For each distinct node: ``root`` (its top-level ancestor) and ``depth`` (links to it).
 
     A parent link counts only when the parent is itself a node.  Nodes on a loop get a NULL
@@ -35,24 +35,23 @@ def resolve_roots(nodes: DataFrame, node_col: str, parent_col: str, max_rounds:
         F.col("pid").isNull().alias("done"),
     ).checkpoint()
 
-    pending = state.where(~F.col("done")).count()
-    rounds = 0
-    while pending and rounds < max_rounds:
-        rounds += 1
-        hop = state.select(F.col("node").alias("h_node"), F.col("anc").alias("h_anc"),
-                           F.col("depth").alias("h_depth"), F.col("done").alias("h_done"))
-        stepped = state.join(hop, (~F.col("done")) & (F.col("anc") == F.col("h_node")), "left")
-        state = stepped.select(
-            "node",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("h_anc")).alias("anc"),
-            F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("h_depth")).alias("depth"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("h_done")).alias("done"),
-        ).checkpoint()
-        now = state.where(~F.col("done")).count()
+    finished, unfinished = state.where("done"), state.where("not done")
+    pending = unfinished.count()
+    while pending:
+        # Finished rows are only looked up by their own id.  They are neither written again nor shuffled on
+        # their root, which all nodes of a large tree share.
+        hop = finished.unionByName(unfinished).select(
+            F.col("node").alias("h_node"), F.col("anc").alias("h_anc"), F.col("depth").alias("h_depth"), F.col("done").alias("h_done"))
+        stepped = unfinished.join(hop, F.col("anc") == F.col("h_node")).select(
+            "node", F.col("h_anc").alias("anc"), (F.col("depth") + F.col("h_depth")).alias("depth"),
+            F.col("h_done").alias("done")).checkpoint()
+        finished, unfinished = finished.unionByName(stepped.where("done")), stepped.where("not done")
+        now = unfinished.count()
         if now == pending:
             # Only loops are left: their pointers cycle without ever finishing.
             break
         pending = now
+    state = finished.unionByName(unfinished)
     return state.select(
         "node",
         F.when(F.col("done"), F.col("anc")).alias("root"),

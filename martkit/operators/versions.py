@@ -55,11 +55,14 @@ def copy_counts(df: DataFrame) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: Column, key_name: str = "key_value") -> DataFrame:
     """Key values on two or more rows, with their row count and number of distinct rows.
 
-    Two aggregations, both partial before their shuffles: first per distinct whole row,
-    then per key.
+    Two aggregations, both partial before their shuffles: first per key and distinct row, told by its
+    64-bit hash so that no whole row is shuffled, then per key.
     """
-    per_row = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return (per_row.groupBy(key.alias(key_name))
+    columns = [F.col(c) for c in df.columns]
+    # A hash passes over nulls, so it also takes in which columns are null.
+    row = F.xxhash64(*columns, F.array(*[c.isNull() for c in columns]))
+    per_row = df.groupBy(key.alias(key_name), row.alias("_version")).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_row.groupBy(key_name)
             .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
             .where(F.col("row_count") >= 2))
 

@@ -125,11 +125,13 @@ def secret_leaks(tables: Mapping[str, DataFrame], secrets: DataFrame, min_length
     assert min_length >= 2 * gram
     cells = None
     for table, df in tables.items():
-        for field in df.schema.fields:
-            if isinstance(field.dataType, T.StringType):
-                part = df.select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
-                                 F.col(field.name).alias("cell")).where(F.length("cell") >= min_length)
-                cells = part if cells is None else cells.unionByName(part)
+        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        if texts:
+            # All text columns of a table come from one pass over it.
+            found = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in texts]))
+            part = df.select(F.lit(table).alias("table_name"), found.alias("_text")).select("table_name", "_text.*")
+            part = part.where(F.length("cell") >= min_length)
+            cells = part if cells is None else cells.unionByName(part)
     spark = secrets.sparkSession
     if cells is None:
         return spark.createDataFrame([], "table_name string, column_name string, leaks bigint")

@@ -11,13 +11,12 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martkit.config import ensure_checkpoint_dir
 from martkit.functions import scalars as S
 from martkit.operators.cleaning import not_flagged
 from martkit.operators.versions import copy_counts, drop_exact_copies, duplicate_keys, latest_version, validity_intervals
-from martkit.operators.merge import BUCKET, read_state
+from martkit.operators.merge import read_state
 from martkit.plans import staging as STG
 from martkit.plans.incremental import AppliedDays, apply_increments, on_days
 from martkit.sources.schemas import DELETED, SOURCE_KEYS, SYNCED_AT
@@ -133,8 +132,7 @@ def merged_current(spark, raw: DataFrame, root: str, name: str, keys, order) ->
     stored latest versions."""
     path = f"{root}/current/{name}/state"
     apply_increments(spark, raw, path, f"{root}/current/{name}/days", keys=keys, order=order)
-    schema = T.StructType(list(raw.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return read_state(spark, path, schema).drop(BUCKET)
+    return read_state(spark, path, raw.schema)
 
 
 def stored_accounts_current(spark, accounts: DataFrame, root: str, as_of=None) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.config import ensure_checkpoint_dir
 from martkit.operators.cleaning import not_flagged
-from martkit.operators.merge import BUCKET, merge_latest, read_state
+from martkit.operators.merge import current_buckets, merge_latest, read_state, replace_keys
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
 from martkit.sources.schemas import DELETED, SYNCED_AT
-from martkit.sources.tables import TableStore, write_partitioned
+from martkit.sources.tables import write_partitioned
 
 UNDATED = "none"
 DAYS_SCHEMA = T.StructType([T.StructField("day", T.StringType()), T.StructField("n", T.LongType()),
@@ -40,12 +41,6 @@ class AppliedDays:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def any(self) -> bool:
-        try:
-            return not self.spark.read.schema(DAYS_SCHEMA).parquet(self.path).isEmpty()
-        except AnalysisException:
-            return False
-
     def grown(self, source: DataFrame) -> dict[str, int]:
         """The days of which ``source`` has more rows than were applied, with its counts (one entry
         per calendar day, so they are collected)."""
@@ -108,8 +103,7 @@ def feedback_incremental_load(spark: SparkSession, feedback: DataFrame, root: st
     path = feedback_state_path(root)
     apply_increments(spark, feedback, path, f"{root}/incremental/feedback/days",
                      keys=["_row"], order=[SYNCED_AT], max_batches=max_batches)
-    state = read_state(spark, path, T.StructType(list(feedback.schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
-    return STG.stg_feedback(state)
+    return STG.stg_feedback(read_state(spark, path, feedback.schema))
 
 
 def sessions_upsert(spark: SparkSession, sessions: DataFrame, root: str,
@@ -121,8 +115,7 @@ def sessions_upsert(spark: SparkSession, sessions: DataFrame, root: str,
     apply_increments(spark, sessions, path, f"{root}/incremental/sessions/days",
                      keys=["_id"], order=[SYNCED_AT], prepare=lambda df: df.select(*keep),
                      max_batches=max_batches)
-    schema = T.StructType(list(sessions.select(*keep).schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    state = read_state(spark, path, schema).where(not_flagged(DELETED))
+    state = read_state(spark, path, sessions.select(*keep).schema).where(not_flagged(DELETED))
     return state.select(F.col("_id").alias("session_id"), "user_id",
                         F.lit("[REDACTED]").alias("jwt_masked"), F.col(SYNCED_AT).alias("synced_at"))
 
@@ -132,11 +125,11 @@ REFRESH_COLUMNS = ["account_id", "total_feedback_count", "avg_rating", "positive
 
 
 def touched_accounts(accounts: DataFrame, feedback: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Account ids with any of the account, feedback or session rows given."""
+    """Account ids with any of the account, feedback or session rows given; NULL if an account row has none."""
     return (accounts.select(F.col("id").alias("account_id"))
-            .unionByName(feedback.select(F.col("customer_id").alias("account_id")))
-            .unionByName(sessions.select(F.col("user_id").alias("account_id")))
-            .where(F.col("account_id").isNotNull()).distinct())
+            .unionByName(feedback.select(F.col("customer_id").alias("account_id")).where("account_id is not null"))
+            .unionByName(sessions.select(F.col("user_id").alias("account_id")).where("account_id is not null"))
+            .distinct())
 
 
 def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: DataFrame,
@@ -144,32 +137,31 @@ def customer_360_refresh(spark: SparkSession, accounts: DataFrame, feedback: Dat
     """Refresh the stored customer 360 table for the accounts touched since the last run.
 
     Touched ids select all of their rows in the three sources (semi joins before the
-    aggregations), their rows are recomputed, and the stored rows of untouched accounts are
-    kept.  The table is stored with all columns of the mart; the main figures are returned.
-    Each source has its own log of applied days.
+    aggregations) and their rows are recomputed.  Only the buckets of the stored table that
+    these accounts lie in are written again.  The table is stored with all columns of the
+    mart; the main figures are returned.  Each source has its own log of applied days.
     """
-    store = TableStore(spark, f"{root}/incremental/customer_360")
+    folder = f"{root}/incremental/customer_360"
     sources = {"accounts": accounts, "feedback": feedback, "sessions": sessions}
-    logs = {name: AppliedDays(spark, f"{root}/incremental/customer_360/days_{name}") for name in sources}
-    first = not any(log.any() for log in logs.values())
+    logs = {name: AppliedDays(spark, f"{folder}/days_{name}") for name in sources}
     grown = {name: logs[name].grown(df) for name, df in sources.items()}
-    stg_acc, stg_fb, stg_ss = STG.stg_accounts(accounts, as_of), STG.stg_feedback(feedback), STG.stg_sessions(sessions)
-    if first:
-        fresh = M.customer_360(stg_acc, stg_feedback=stg_fb, stg_sessions=stg_ss)
-        store.write("customer_360", fresh)
-    elif any(grown.values()):
-        ids = touched_accounts(*(on_days(df, grown[name]) for name, df in sources.items()))
-        recomputed = M.customer_360(
-            stg_acc.join(ids, "account_id", "left_semi"),
-            stg_feedback=stg_fb.join(ids.withColumnRenamed("account_id", "customer_id"), "customer_id", "left_semi"),
-            stg_sessions=stg_ss.join(ids.withColumnRenamed("account_id", "user_id"), "user_id", "left_semi"),
-        )
-        kept = store.read("customer_360").join(ids, "account_id", "left_anti")
-        store.write("customer_360", kept.unionByName(recomputed))
+    ensure_checkpoint_dir(spark)
+    ids = touched_accounts(*(on_days(df, grown[name]) for name, df in sources.items())).checkpoint()
+    first = not current_buckets(spark, f"{folder}/state")
+
+    def touched(rows: DataFrame, column: str) -> DataFrame:
+        named = ids.select(F.col("account_id").alias("_touched"))
+        return rows if first else rows.join(named, F.col(column).eqNullSafe(F.col("_touched")), "left_semi")
+
+    fresh = M.customer_360(touched(STG.stg_accounts(accounts, as_of), "account_id"),
+                           stg_feedback=touched(STG.stg_feedback(feedback), "customer_id"),
+                           stg_sessions=touched(STG.stg_sessions(sessions), "user_id"))
+    if any(grown.values()):
+        replace_keys(spark, f"{folder}/state", ids, fresh, "account_id")
     for name, days in grown.items():
         if days:
             logs[name].record(days)
-    return store.read("customer_360").select(*REFRESH_COLUMNS)
+    return read_state(spark, f"{folder}/state", fresh.schema).select(*REFRESH_COLUMNS)
 
 
 def partitioned_staging(spark: SparkSession, stg_feedback: DataFrame, stg_sessions: DataFrame,

@@ -1,4 +1,4 @@
-"""Reading landed sources with a declared schema (scan_source, scan_model)."""
+"""Reading landed sources with a declared schema."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Stored tables (write_table, publish_view) with atomic publication.
+"""Stored tables with atomic publication.
 
 A :class:`TableStore` keeps every table under one shared root folder.  Each write goes to a
 fresh version folder ``<root>/<name>/<version>``; only after Spark's job commit succeeds is
@@ -111,12 +111,6 @@ class TableStore:
             return self.spark.createDataFrame([], BUILD_SCHEMA)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a DataFrame to SQL under ``name`` for the session (publish_view)."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).  Rows are first
     brought together by partition, large ones in several parts, so that few files are written."""
@@ -124,20 +118,3 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
-
-
-def table_name(name: str, schema: str | None = None) -> str:
-    """The stored name of a table: ``<schema>.<name>`` when a schema is given (trimmed and
-    used as is), else the name alone, which places it in the store's default schema."""
-    return f"{schema.strip()}.{name}" if schema and schema.strip() else name
-
-
-def write_table(df: DataFrame, name: str, store: TableStore, schema: str | None = None,
-                build_id: str | None = None, as_of: str | None = None) -> int:
-    """Replace a staged table or mart in full (as a new published version); return its rows."""
-    return store.write(table_name(name, schema), df, build_id, as_of)
-
-
-def scan_model(store: TableStore, name: str, schema: str | None = None) -> DataFrame:
-    """Read the current version of an upstream stored table."""
-    return store.read(table_name(name, schema))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from martkit.config import ensure_checkpoint_dir
 from martkit.functions.scalars import object_id_time
 from martkit.operators.cleaning import not_flagged
-from martkit.operators.merge import BUCKET, bucket_of, merge_latest, read_state
+from martkit.operators.merge import merge_latest, read_state, read_touched
 from martkit.operators.versions import latest_version
 from martkit.plans import staging as STG
 from martkit.plans.current import ISSUES_CURRENT_COLUMNS
@@ -48,11 +48,6 @@ def _run(writer, trigger: str | None) -> None:
         query.awaitTermination()
 
 
-def with_bucket(schema: T.StructType) -> T.StructType:
-    """A copy of ``schema`` with the bucket column of an upserted table appended."""
-    return T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-
-
 def upsert_sink(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> Callable:
     """A ``foreachBatch`` function merging each micro-batch into the table at ``path``,
     keeping per key the row with the greatest ``order`` values."""
@@ -103,7 +98,7 @@ def user_session_summary_stream(spark: SparkSession, source_dir: str, root: str,
 
 
 def read_user_session_summary(spark: SparkSession, table: str) -> DataFrame:
-    state = read_state(spark, table, with_bucket(SUMMARY_SCHEMA))
+    state = read_state(spark, table, SUMMARY_SCHEMA)
     return state.select("user_id", "active_session_count",
                         (F.col("active_session_count") > 1).alias("has_multiple_sessions"),
                         "first_seen_at", "last_seen_at")
@@ -144,13 +139,12 @@ def product_feedback_counts_stream(spark: SparkSession, source_dir: str, root: s
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = [r[BUCKET] for r in batch.select(bucket_of(["_row"], 16).alias(BUCKET)).distinct().collect()]
-        if touched:
+        if not batch.isEmpty():
             counts = read_state(spark, counts_table, COUNTS_SCHEMA)
             applied = counts.agg(F.max("_version")).first()[0]
             if applied is None or applied < batch_id:
                 keys = batch.select("_row").distinct()
-                before = read_state(spark, rows_table, row_schema, touched).join(keys, "_row", "left_semi")
+                before = read_touched(spark, rows_table, row_schema, keys, ["_row"]).join(keys, "_row", "left_semi")
                 after = latest_version(before.unionByName(batch), ["_row"], ["_earliest"])
                 delta = (contribution(after, 1).unionByName(contribution(before, -1))
                          .groupBy("product_id").agg(*[F.sum(m).alias(m) for m in measures]))
@@ -172,8 +166,7 @@ def product_feedback_counts_stream(spark: SparkSession, source_dir: str, root: s
 COUNTS_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("reviews", T.LongType()),
     T.StructField("rated", T.LongType()), T.StructField("rating_sum", T.LongType()),
-    T.StructField("positive", T.LongType()), T.StructField("_version", T.LongType()),
-    T.StructField(BUCKET, T.IntegerType())])
+    T.StructField("positive", T.LongType()), T.StructField("_version", T.LongType())])
 
 
 def issue_current_state_stream(spark: SparkSession, source_dir: str, root: str, as_of=None,
@@ -188,8 +181,8 @@ def issue_current_state_stream(spark: SparkSession, source_dir: str, root: str,
     issues = read_stream(spark, source_dir, "issues", files_per_batch)
     _run(issues.writeStream.foreachBatch(upsert_sink(spark, table, ["id"], [SYNCED_AT, "updated"]))
          .option("checkpointLocation", f"{root}/streams/issue_current_state/checkpoint"), trigger)
-    state = read_state(spark, table, with_bucket(SOURCES["issues"]))
-    return STG.stg_issues(state.drop(BUCKET), as_of).select(*ISSUES_CURRENT_COLUMNS)
+    state = read_state(spark, table, SOURCES["issues"])
+    return STG.stg_issues(state, as_of).select(*ISSUES_CURRENT_COLUMNS)
 
 
 def hourly_signins_stream(spark: SparkSession, source_dir: str, root: str,
@@ -214,7 +207,7 @@ SIGNIN_SCHEMA = T.StructType([
 
 
 def read_hourly_signins(spark: SparkSession, table: str) -> DataFrame:
-    return (read_state(spark, table, with_bucket(SIGNIN_SCHEMA))
+    return (read_state(spark, table, SIGNIN_SCHEMA)
             .groupBy("user_id", F.window("event_time", "1 hour").alias("w")).agg(F.count("*").alias("sessions"))
             .select("user_id", F.col("w.start").alias("window_start"), "sessions"))
 
@@ -241,5 +234,4 @@ def source_freshness_stream(spark: SparkSession, source_dir: str, root: str, tri
 
 FRESHNESS_SCHEMA = T.StructType([
     T.StructField("source_name", T.StringType()), T.StructField("latest_synced_at", T.TimestampType()),
-    T.StructField("row_count", T.LongType()), T.StructField("_version", T.LongType()),
-    T.StructField(BUCKET, T.IntegerType())])
+    T.StructField("row_count", T.LongType()), T.StructField("_version", T.LongType())])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs import builds as JB
+from martkit.operators.merge import merge_latest, read_state
 from martkit.plans import builds as B
 from martkit.plans import current as CUR
 from martkit.plans import differences as D
@@ -73,7 +74,6 @@ def test_feedback_increments_survive_replay_and_restart(spark, tmp_path):
     INC.feedback_incremental_load(spark, full, root, max_batches=1)
     # Replaying an already applied batch changes nothing.
     state = INC.feedback_state_path(root)
-    from martkit.operators.merge import merge_latest
     merge_latest(spark, state, full.where(F.col("_loader_synced") < T0 + dt.timedelta(days=30)), ["_row"],
                  ["_loader_synced"])
     final = INC.feedback_incremental_load(spark, full, root)
@@ -133,7 +133,7 @@ def test_customer_360_refresh_equals_a_rebuild(spark, data_root, tmp_path):
     rebuilt = M.customer_360(STG.stg_accounts(acc), stg_feedback=STG.stg_feedback(fbk),
                              stg_sessions=STG.stg_sessions(ses))
     assert rows(refreshed) == rows(rebuilt.select(*INC.REFRESH_COLUMNS))
-    stored = TableStore(spark, f"{root}/incremental/customer_360").read("customer_360")
+    stored = read_state(spark, f"{root}/incremental/customer_360/state", rebuilt.schema)
     assert stored.columns == rebuilt.columns and rows(stored) == rows(rebuilt)
 
 

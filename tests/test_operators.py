@@ -79,7 +79,7 @@ def test_source_and_sink_entry_points(spark, data_root, tmp_path):
     import os
     from martkit.sources.reader import SourceSchemaError, scan_source
     from martkit.sources.schemas import SESSIONS
-    from martkit.sources.tables import TableStore, scan_model, write_table
+    from martkit.sources.tables import TableStore
     sessions = scan_source(spark, os.path.join(data_root, "sf0.001", "sessions.parquet"), SESSIONS)
     assert sessions.columns == [f.name for f in SESSIONS.fields]
     bad = T.StructType(list(SESSIONS.fields) + [T.StructField("not_there", T.StringType())])
@@ -89,5 +89,36 @@ def test_source_and_sink_entry_points(spark, data_root, tmp_path):
     except SourceSchemaError:
         pass
     store = TableStore(spark, str(tmp_path / "store"))
-    rows = write_table(sessions.select("_id"), "ids", store, schema=" analytics ")
-    assert rows == sessions.count() and scan_model(store, "ids", "analytics").count() == rows
+    rows = store.write("ids", sessions.select("_id"))
+    assert rows == sessions.count() and store.read("ids").count() == rows
+
+
+def test_merged_table_takes_more_buckets_as_it_grows(spark, tmp_path):
+    from martkit.operators.merge import current_buckets, merge_latest, read_state, replace_keys
+    path, schema = str(tmp_path / "state"), "id long, seen long, note string"
+    expected = {}
+    for version, (start, end) in enumerate([(0, 20), (10, 200), (190, 195), (0, 0)]):
+        batch = [(i, version, f"{i}-{version}") for i in range(start, end)]
+        expected |= {row[0]: row for row in batch}
+        merge_latest(spark, path, spark.createDataFrame(batch, schema), ["id"], ["seen"], rows_per_bucket=4)
+        state = read_state(spark, path, spark.createDataFrame([], schema).schema)
+        assert sorted(map(tuple, state.collect())) == sorted(expected.values())
+        if version == 0:
+            first = current_buckets(spark, path)[0]["buckets"]
+    entries = current_buckets(spark, path)
+    assert first == 16 and {e["buckets"] for e in entries} == {64} and sum(e["row_count"] for e in entries) == 200
+    # The small batch changed at most five buckets.
+    assert len({e["folder"].rsplit("/", 1)[0] for e in entries}) == 2
+    # Keys can be replaced by any number of rows, also those that are null.
+    changed = spark.createDataFrame([(None,), (3,), (4,)], "id long")
+    for rows in ([(None, 1, "a"), (None, 1, "a"), (3, 9, "b")], [(None, 2, "c")]):
+        replace_keys(spark, path, changed, spark.createDataFrame(rows, schema), "id", rows_per_bucket=4)
+        kept = [row for key, row in expected.items() if key not in (3, 4)]
+        got = read_state(spark, path, spark.createDataFrame([], schema).schema).collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, kept + rows))
+
+
+def test_versions_that_differ_in_where_a_null_stands_are_distinct(spark):
+    from martkit.operators.versions import duplicate_keys
+    rows = spark.createDataFrame([(1, None, "x"), (1, "x", None), (1, "x", None), (2, "x", "x")], "id int, a string, b string")
+    assert [tuple(r) for r in duplicate_keys(rows, F.col("id")).collect()] == [(1, 3, 2)]
