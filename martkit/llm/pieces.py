@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding of whole texts, giant ones in parallel chunks.
 
 The tokenizer merges pieces by rank, and its vocabulary has no piece that goes on past the end of a
-word into the space after it.  A text cut between a word and a space is therefore encoded part by
-part with the same result as in one go.  Texts longer than ``GIANT`` characters are cut at such
-places into chunks that any task can encode, and put together again by chunk number; within a task,
-every distinct word is encoded once.  The file is checked for such pieces when it is opened.
+word into the space after it, so every distinct word is encoded once within a task.  The file is
+checked for such pieces when it is opened.  Texts of more than ``GIANT`` characters are cut into chunks
+of equal length, wherever that falls.  A max-plus scan over the chunks finds the piece at each border
+(see ``piece_paths``), and any task can then encode any chunk, also those of a text without spaces.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
+from martkit.llm.piece_paths import SPACE, PiecePaths, borders
 from martkit.llm.tokens import WordRuns
 from martkit.llm.words import text_slices
 
 GIANT = 1 << 16
-SPACE = "▁"
+#: Put before a chunk, so that its first piece isn't merged with the space that the model puts before every text.
+#: No longer piece holds this character.
+MARK = "\x01"
 
 _WORD = re.compile(r" [ ]*[^ ]*")
 
@@ -36,6 +39,9 @@ class PieceEncoder:
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
             raise ValueError("a piece of this vocabulary crosses from a word into a space")
+        if any(MARK in piece and piece != MARK for piece in pieces):
+            raise ValueError("a piece of this vocabulary holds the character that marks a chunk")
+        self.paths = PiecePaths(self.model)
         self.runs = WordRuns(np.dtype(np.int32), self._encode_words)
         self.space = self.model.piece_to_id(SPACE)
 
@@ -70,23 +76,62 @@ def _encoded(texts: DataFrame, model: str) -> DataFrame:
     return texts.select([f.name for f in kept]).mapInArrow(encode, schema)
 
 
+def _chunks(giant: DataFrame, model: str) -> DataFrame:
+    """Chunks of at least ``GIANT`` characters, with the characters on either side that a piece may reach."""
+    size = GIANT
+
+    def cut(batches):
+        near = _encoder(model).paths.longest
+        for rows, _, _ in text_slices(batches):
+            for name, text in zip(rows.column("_text").to_pylist(), rows.column("text").to_pylist()):
+                text = " " + text  # as the model does
+                starts = range(0, len(text) - size + 1, size)
+                for number, start in enumerate(starts):
+                    end = start + size if number + 1 < len(starts) else len(text)
+                    yield pa.RecordBatch.from_pylist([{
+                        "_text": name, "_chunk": number, "before": text[max(start - near, 0):start], "text": text[start:end],
+                        "after": text[end:end + near]}])
+
+    return (giant.dropDuplicates(["_text"])
+            .mapInArrow(cut, "_text long, _chunk long, before string, text string, after string").repartition("_text", "_chunk"))
+
+
+def _borders(chunks: DataFrame, model: str) -> DataFrame:
+    """For each chunk, how far the pieces at its start and end reach over these borders."""
+
+    def measure(batches):
+        paths = _encoder(model).paths
+        for batch in batches:
+            sides = zip(*(batch.column(c).to_pylist() for c in ("before", "text", "after")))
+            enter, leave = zip(*(paths.matrix(*texts) for texts in sides)) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_text"), batch.column("_chunk"), *(pa.array(list(x), pa.list_(pa.int32())) for x in (enter, leave))],
+                ["_text", "_chunk", "enter", "leave"])
+
+    def combine(group: pa.Table) -> pa.Table:
+        # A text is at most 2 GB, so these are at most some 30,000 small matrices.
+        group = group.sort_by("_chunk")
+        reach = borders(list(zip(group.column("enter").to_pylist(), group.column("leave").to_pylist())))
+        return pa.table({"_text": group.column("_text"), "_chunk": group.column("_chunk"),
+                         "first": pa.array(reach[:-1], pa.int32()), "past": pa.array(reach[1:], pa.int32())})
+
+    matrices = chunks.mapInArrow(measure, "_text long, _chunk long, enter array<int>, leave array<int>")
+    return matrices.groupBy("_text").applyInArrow(combine, "_text long, _chunk long, first int, past int")
+
+
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` (``text`` and any other columns) with ``ids``, the token numbers of the whole text by the model
     file at ``model``.  A null or empty text has none."""
     long = F.coalesce(F.length("text") > GIANT, F.lit(False))
     short = _encoded(docs.where(~long), model)
-    # Each chunk runs on to the end of a word; the next begins with the spaces after it.  One space is left
-    # out there, as the model puts one before every text.
-    cut = rf"(?s).{{1,{GIANT}}}[ {SPACE}]*[^ {SPACE}]*"
-    giant = docs.where(long).withColumn("_text", F.xxhash64("text"))
-    chunks = (
-        giant.dropDuplicates(["_text"]).select("_text", F.posexplode(F.regexp_extract_all("text", F.lit(cut), F.lit(0))).alias("_chunk", "text"))
-        .withColumn("text", F.when(F.col("_chunk") > 0, F.expr("substr(text, 2)")).otherwise(F.col("text")))
-        .repartition("_text", "_chunk")
-    )
-    whole = (_encoded(chunks, model).groupBy(F.col("_text").alias("_whole"))
+    giant = docs.drop("ids").where(long).select(F.struct("*").alias("doc"), F.xxhash64("text").alias("_text"))
+    chunks = _chunks(giant.select("_text", "doc.text"), model)
+    own = F.concat(F.lit(MARK), F.expr("substr(text, first + 1)"), F.expr("left(after, past)"))
+    pieces = _encoded(chunks.join(_borders(chunks, model), ["_text", "_chunk"]).select("_text", "_chunk", own.alias("text")), model)
+    # The first two numbers of a chunk are those of the space before it and of the mark.
+    whole = (pieces.select("_text", "_chunk", F.expr("slice(ids, 3, size(ids))").alias("ids")).groupBy(F.col("_text").alias("_whole"))
              .agg(F.expr("flatten(transform(sort_array(collect_list(struct(_chunk, ids))), x -> x.ids))").alias("ids")))
-    return short.unionByName(giant.drop("ids").join(whole, F.col("_text") == F.col("_whole")).drop("_text", "_whole"))
+    return short.unionByName(giant.join(whole, F.col("_text") == F.col("_whole")).select("doc.*", "ids"))
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:

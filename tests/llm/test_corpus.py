@@ -345,6 +345,19 @@ def test_pieces_match_the_library_and_decode(docs, rows, empty, monkeypatch):
     assert pieces.encode_texts(empty, path).count() == 0
 
 
+def test_giant_texts_without_spaces_are_encoded_in_chunks(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    plain = SentencePieceProcessor(model_file=path)
+    monkeypatch.setattr(pieces, "GIANT", 50)
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(kind, k=draw.randint(45, 900))) for kind in (
+        "ab", "e▁ ", " ", "the", "=-", "étü漢字\x01🙂a", "\n\t {}();", ["represent", "ations", "Illegal", "s", "x"]) for _ in range(6)]
+    texts += ["x" * 50, "x" * 51, "x" * 99, "ing" * 400, texts[0]]
+    rows = spark.createDataFrame([(t, len(t)) for t in texts], "text string, _text long")
+    found = pieces.encode_texts(rows, path).collect()
+    assert sorted((r.text, r._text, list(r.ids)) for r in found) == sorted((t, len(t), plain.encode(t)) for t in texts)
+
+
 def test_near_vectors_match_all_pairs(spark):
     dice = np.random.default_rng(5)
     centres = dice.standard_normal((40, 24))
