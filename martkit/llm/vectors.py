@@ -7,7 +7,9 @@ stays below the threshold are dropped; all others are computed again in double p
 
 Signs of further rotations, taken a few at a time, are the keys under which vectors meet.  The number
 of signs in a key follows the number of vectors, so that groups stay small, and the number of keys
-follows from that, so that a pair just at the threshold is missed about once in 1,000.
+follows from that, so that a pair just at the threshold is missed about once in 1,000.  Groups are found with the
+keys alone.  Vectors then travel once for each group in which they have company, with the numbers that they
+came with (four bytes each if these are floats) and their signs as single bits.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from martkit.llm.blocks import in_blocks, runs
 from martkit.llm.components import connected_components
@@ -37,46 +40,58 @@ def _rotation(dims: int, number: int) -> np.ndarray:
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     scaled = vectors / np.abs(vectors).max(1, keepdims=True)  # keeps the squares in range
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _keys(signs: np.ndarray, tables: int, bits: int) -> np.ndarray:
+    return signs[:, :tables * bits].reshape(-1, tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
 def _codes(tables: int, bits: int):
-    """Rows of ``node``, ``weight`` and ``vector`` with unit vectors, code, factor and keys."""
+    """Rows of ``node``, ``weight`` and ``vector`` with code, factor, signs and keys."""
 
     def encode(batches):
         for batch in batches:
             lengths = batch.column("vector").value_lengths().to_numpy()
             for dims in np.unique(lengths):
                 rows = batch.filter(pa.array(lengths == dims))
-                units = _units(rows.column("vector").flatten().to_numpy().reshape(-1, dims))
+                vectors = rows.column("vector").flatten().to_numpy().reshape(-1, dims)
+                units = _units(vectors)
                 rotated = units @ _rotation(dims, 0)
                 factor = np.abs(rotated).sum(1) / math.sqrt(dims)
                 signs = np.hstack([units @ _rotation(dims, k + 1) > 0 for k in range(-(-tables * bits // dims))])
-                keys = signs[:, :tables * bits].reshape(-1, tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
-                keys = keys * 65536 + dims
                 yield pa.RecordBatch.from_arrays([
-                    rows.column("node"), rows.column("weight"),
-                    pa.array([u.tobytes() for u in units], pa.binary()),
-                    pa.array([c.tobytes() for c in np.packbits(rotated > 0, axis=1)], pa.binary()), pa.array(factor),
-                    pa.array(list(keys), pa.list_(pa.int64()))], ["node", "weight", "unit", "code", "factor", "keys"])
+                    rows.column("node"), rows.column("weight"), _packed(vectors), _packed(np.packbits(rotated > 0, axis=1)),
+                    pa.array(factor), _packed(np.packbits(signs[:, :tables * bits], axis=1)),
+                    pa.array(list(_keys(signs, tables, bits) * 65536 + dims), pa.list_(pa.int64()))],
+                    ["node", "weight", "vector", "code", "factor", "signs", "keys"])
 
     return encode
 
 
-def _count_links(threshold: float):
+def _unpacked(column: pa.ChunkedArray, count: int) -> np.ndarray:
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return np.unpackbits(rows, axis=1, count=count)
+
+
+def _count_links(threshold: float, tables: int, bits: int, kind: str):
     """For each run: every member's ``links`` to members that it meets here first, and ``root``, the
     smallest node that those links lead to."""
 
     def count(batches):
         for group in runs(batches):
-            units = np.frombuffer(b"".join(group.column("unit").to_pylist())).reshape(group.num_rows, -1)
+            units = _units(np.frombuffer(b"".join(group.column("vector").to_pylist()), kind).reshape(group.num_rows, -1))
             n, dims = units.shape
             node, weight, block = (group.column(c).to_numpy() for c in ("node", "weight", "block"))
-            code = np.unpackbits(np.frombuffer(b"".join(group.column("code").to_pylist()), np.uint8).reshape(n, -1),
-                                 axis=1, count=dims).astype(np.float32) * 2 - 1
+            code = _unpacked(group.column("code"), dims).astype(np.float32) * 2 - 1
             factor = group.column("factor").to_numpy()
-            keys = group.column("keys").combine_chunks().values.to_numpy().reshape(n, -1)
+            keys = _keys(_unpacked(group.column("signs"), tables * bits), tables, bits)
             table = group.column("table")[0].as_py()
             cross = group.column("i")[0].as_py() != group.column("j")[0].as_py()
             estimate = (units @ _rotation(dims, 0)).astype(np.float32) @ code.T / (math.sqrt(dims) * factor)
@@ -115,7 +130,8 @@ def near_vectors(table: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     of different lengths.  Equal vectors are compared once and counted as often as they occur.
     """
     spark, folder = table.sparkSession, new_folder(table.sparkSession, "vectors")
-    numbers = F.col("embedding").cast("array<double>")
+    floats = table.schema["embedding"].dataType == ArrayType(FloatType(), table.schema["embedding"].dataType.containsNull)
+    numbers = F.col("embedding") if floats else F.col("embedding").cast("array<double>")
     usable = F.expr("embedding is not null and exists(embedding, x -> x != 0)"
                     " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     rows = table.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("embedding")).alias("_hash"),
@@ -127,12 +143,13 @@ def near_vectors(table: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     agree = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
     codes = stored(distinct.select("node", "weight", "vector").mapInArrow(
-        _codes(tables, bits), "node long, weight long, unit binary, code binary, factor double, keys array<bigint>"),
+        _codes(tables, bits), "node long, weight long, vector binary, code binary, factor double, signs binary, keys array<bigint>"),
         f"{folder}/codes")
-    keyed = codes.select("*", F.posexplode("keys").alias("table", "_key")).withColumn("key", F.xxhash64("table", "_key"))
+    keyed = codes.select("node", F.posexplode("keys").alias("table", "_key")).select("node", "table", F.xxhash64("table", "_key").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = stored(in_blocks(keyed.drop("_key").join(sizes, "key"), "node")
-                 .mapInArrow(_count_links(threshold), "node long, links long, root long"), f"{folder}/links")
+    members = keyed.join(sizes, "key").join(codes.drop("keys"), "node")
+    met = stored(in_blocks(members, "node").mapInArrow(
+        _count_links(threshold, tables, bits, "f4" if floats else "f8"), "node long, links long, root long"), f"{folder}/links")
     classes = connected_components(met.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = met.groupBy("node").agg(F.sum("links").alias("links"))
     answers = (distinct.join(counts, "node", "left").join(classes, "node", "left")
