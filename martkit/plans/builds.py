@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.config import as_of_literal
+from martkit.functions.marks import text_marks
 from martkit.plans import checks as Q
 from martkit.plans import marts as M
 from martkit.plans import staging as STG
@@ -110,19 +111,14 @@ def declared_tests(product_mart: DataFrame | None, engineering_mart: DataFrame |
     return out
 
 
-def secret_leaks(tables: Mapping[str, DataFrame], secrets: DataFrame, min_length: int = 20,
-                 gram: int = 10) -> DataFrame:
+def secret_leaks(tables: Mapping[str, DataFrame], secrets: DataFrame, min_length: int = 20) -> DataFrame:
     """String cells of the given tables that equal or contain a secret of ``min_length`` or
     more characters; returns (table_name, column_name, leaks), never the secret.
 
-    An n-gram index avoids pairing every cell with every secret: if a secret of length L
-    occurs in a cell at offset p, the cell's ``gram``-wide window starting at the first
-    multiple of ``gram`` at or after p + L - 2*gram lies inside the secret's last 2*gram
-    characters.  So cells are cut into windows at multiples of ``gram``, secrets contribute
-    their windows at offsets L-2*gram .. L-gram (their most distinctive tail), the two are
-    equi-joined on the window and each candidate is confirmed with a substring test.
+    A cell that contains a secret also has the secret's marks (see :mod:`martkit.functions.marks`).
+    So only marks are shuffled: one for each secret, and the distinct ones of all cells.  Texts
+    are read again for the marks that both sides have, and confirmed with a substring test.
     """
-    assert min_length >= 2 * gram
     cells = None
     for table, df in tables.items():
         texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -135,14 +131,13 @@ def secret_leaks(tables: Mapping[str, DataFrame], secrets: DataFrame, min_length
     spark = secrets.sparkSession
     if cells is None:
         return spark.createDataFrame([], "table_name string, column_name string, leaks bigint")
-    windows = cells.select("table_name", "column_name", "cell", F.explode(
-        F.sequence(F.lit(0), F.length("cell") - gram, F.lit(gram))).alias("pos")) \
-        .select("table_name", "column_name", "cell", F.substring("cell", F.col("pos") + 1, gram).alias("w"))
-    s = (secrets.select(F.col("secret")).where(F.length("secret") >= min_length).distinct()
-         .select("secret", F.explode(F.sequence(F.length("secret") - 2 * gram, F.length("secret") - gram))
-                 .alias("off"))
-         .select("secret", F.substring("secret", F.col("off") + 1, gram).alias("w")))
-    hits = windows.join(s, "w").where(F.instr(F.col("cell"), F.col("secret")) > 0)
+    marks = text_marks(min_length)
+    marked = cells.select("*", F.explode(marks("cell")).alias("mark"))
+    s = (secrets.select("secret").where(F.length("secret") >= min_length)
+         .select("secret", F.get(marks(F.right("secret", F.lit(min_length))), F.lit(0)).alias("mark")))
+    shared = F.broadcast(s.select("mark").distinct().join(marked.select("mark").distinct(), "mark"))
+    hits = (marked.join(shared, "mark").join(s.join(shared, "mark").distinct(), "mark")
+            .where(F.instr(F.col("cell"), F.col("secret")) > 0))
     return (hits.select("table_name", "column_name", "cell").distinct()
             .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("leaks")))
 

@@ -1,12 +1,17 @@
 """Stored builds and incremental loaders: restarts, replays and refreshes end where one
 uninterrupted run ends."""
 
+import contextlib
 import datetime as dt
+import io
 import os
+import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.functions.marks import marks_of
 from martkit.jobs import builds as JB
 from martkit.operators.merge import merge_latest, read_state
 from martkit.plans import builds as B
@@ -190,6 +195,15 @@ def test_partitioned_write_replaces_only_present_months(spark, tmp_path):
     assert got == {("stg_feedback", "2023-01"): 1, ("stg_feedback", "2023-02"): 2, ("stg_feedback", None): 1}
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Spark joins small tables as if they were too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_secret_leak_scan_finds_embedded_tokens(spark):
     token = "eyJmadeup." + "k" * 25 + ".sig0123456789abcdef"  # invented for the test
     secrets = spark.createDataFrame([(token,), ("short",), (None,)], "secret string")
@@ -199,6 +213,31 @@ def test_secret_leak_scan_finds_embedded_tokens(spark):
     assert leaks == {("t", "c"): 2}
 
 
+def test_secret_leak_scan_shuffles_only_texts_with_a_secret(spark, large_tables):
+    """Texts and secrets of random hex digits, made up for the test."""
+    texts = spark.range(500).select(F.concat(*[F.sha2(F.concat("id", F.lit(f"t{k}")), 256) for k in range(20)]).alias("c"))
+    secrets = spark.range(500).select(F.concat(*[F.sha2(F.concat("id", F.lit(f"s{k}")), 256) for k in range(3)]).alias("secret"))
+    leaky = secrets.limit(1).select(F.concat(F.lit("found: "), "secret").alias("c"))
+    leaks = B.secret_leaks({"t": texts.union(leaky)}, secrets)
+    assert [tuple(r) for r in leaks.collect()] == [("t", "c", 1)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        leaks.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plan.getvalue())
+    unit = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
+    assert sizes and sum(float(n) * unit[u] for n, u in sizes) < 4 * 500 * 20 * 64
+
+
+def test_marks_of_a_text_hold_those_of_every_passage():
+    text = "an übermäßig long line, cut at every place: 0123456789 " * 2
+    texts = [text, None, "", text[3:30], "short", text]
+    whole, *_, again = marks = marks_of(pa.array(texts), 20).to_pylist()
+    assert marks[1:3] == [[], []] and marks[4] == [] and whole == again
+    for start in range(len(text) - 20):
+        passage = marks_of(pa.array([text[start:start + 20]]), 20).to_pylist()[0]
+        assert passage and set(passage) <= set(whole)
+
+
 def test_differences_pair_off_repeated_rows(spark):
     schema = "a int, b string, c double"
     before = spark.createDataFrame([(1, "x", 0.1), (1, "x", 0.1), (1, "x", 0.1), (2, None, None), (3, "y", 1.0)], schema)
