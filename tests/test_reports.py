@@ -73,3 +73,18 @@ def test_topics_count_comments_with_a_word_only(spark, tmp_path):
                                      "feedback_row_id int, comment string, has_comment boolean")
     topics = LRN.feedback_topic_clusters(feedback, str(tmp_path), topics=2, top_terms=3).collect()
     assert len(topics) == 2 and sum(t.comments for t in topics) == 3
+
+
+def test_topics_are_learned_in_even_parts_from_one_file(spark, tmp_path, monkeypatch):
+    parts, fit = [], LRN.LDA.fit
+
+    def watched(self, counts):
+        parts.extend(counts.rdd.glom().map(len).collect())
+        return fit(self, counts)
+
+    monkeypatch.setattr(LRN.LDA, "fit", watched)
+    monkeypatch.setattr(LRN, "COMMENTS_PER_TASK", 100, raising=False)
+    feedback = spark.range(400).coalesce(1).selectExpr(
+        "cast(id as int) feedback_row_id", "concat('screen van', id % 7) comment", "true has_comment")
+    LRN.feedback_topic_clusters(feedback, str(tmp_path), topics=2, top_terms=3).collect()
+    assert sum(parts) == 400 and max(parts) < 200
