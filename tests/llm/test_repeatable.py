@@ -49,3 +49,18 @@ def test_markers_in_a_text_are_single_tokens(monkeypatch):
         found, sizes = encoder.encode([text, "one two"])
         expected = plain.encode(text, add_special_tokens=False).ids
         assert found.tolist()[:sizes[0]] == expected and sizes[0] == len(expected)
+
+
+def test_tokens_are_made_without_their_places_in_the_text():
+    """Those places cost about as much as the tokens.  The texts are made up for the test."""
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain = encoder.tokenizer
+
+    class Fast:
+        encode_batch_fast = plain.encode_batch_fast
+
+    encoder.tokenizer = Fast()
+    texts = ["one zwei trois", "", "né à 東京 one", "one  two\n three", " ", "x"]
+    found, sizes = encoder.encode(texts)
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sizes.tolist() == list(map(len, expected)) and found.tolist() == sum(expected, [])
